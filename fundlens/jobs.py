@@ -11,8 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.plans import filings, holdings, ledger, prices, reports, workforce
-from fundlens.sources.tables import read_table
+from fundlens.plans import feed, filings, holdings, ledger, model, prices, quality, reports, run, workforce
+from fundlens.session import work_dir
+from fundlens.sources import ingest
+from fundlens.sources.tables import read_actual, read_table, table_path
+from fundlens.streaming import feed as feed_stream
+from fundlens.streaming import incremental
 
 REPORT_START = dt.date(2021, 1, 4)
 REPORT_END = dt.date(2024, 1, 1)
@@ -254,3 +258,154 @@ def pay_gap_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_gap_quartile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.pay_gap_quartile_profile(read_table(spark, data_dir, "pay_gap_returns"))
+
+
+# Ingestion ------------------------------------------------------------------------
+
+
+
+def investments_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    inv, funds, emp = _t(spark, data_dir, "investments", "funds", "employees")
+    return ingest.ingest_investments(inv, funds, emp, work_dir(spark, "investments_ingest"))
+
+
+def fund_prices_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_fund_prices(read_table(spark, data_dir, "fund_prices"), work_dir(spark, "fund_prices_ingest"))
+
+
+def employees_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_employees(read_table(spark, data_dir, "employees"), work_dir(spark, "employees_ingest"))
+
+
+def pay_gap_returns_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = ingest.ingest_pay_gap_returns(read_table(spark, data_dir, "pay_gap_returns"),
+                                           work_dir(spark, "pay_gap_returns_ingest"))
+    return latest.select("employer_id", "due_date", "date_submitted", "employer_name", "employer_size",
+                         "diff_mean_hourly_percent", "diff_median_hourly_percent")
+
+
+# Change feed ----------------------------------------------------------------------
+
+LEDGER_AS_OF = dt.datetime(2022, 6, 30, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+
+
+def trade_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into a stored ledger table and return the stored result."""
+    inv, upd = _t(spark, data_dir, "investments", "trade_updates")
+    path = work_dir(spark, "trade_updates_merge")
+    feed.trade_updates_merge(inv, upd).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ledger_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    inv, upd = _t(spark, data_dir, "investments", "trade_updates")
+    return feed.ledger_as_of(inv, upd, LEDGER_AS_OF)
+
+
+def _streamed_ledger(spark: SparkSession, data_dir: str, name: str) -> feed_stream.FeedLedger:
+    inv = read_table(spark, data_dir, "investments")
+    return feed_stream.run_feed(spark, inv, table_path(data_dir, "trade_updates"), work_dir(spark, name))
+
+
+def trade_updates_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_ledger(spark, data_dir, "trade_updates_stream_merge").ledger()
+
+
+def streaming_fund_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_ledger(spark, data_dir, "streaming_fund_flows").fund_flows()
+
+
+def streaming_trade_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_ledger(spark, data_dir, "streaming_trade_state_counts").state_counts()
+
+
+# Report run and checks ------------------------------------------------------------
+
+INPUT_TABLES = ("investments", "fund_prices", "funds", "employees")
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n) for n in INPUT_TABLES}
+
+
+def aum_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run.run_reports(spark, _inputs(spark, data_dir), REPORT_START, REPORT_END, work_dir(spark, "aum_report_run"))
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run.export_csv(spark, _inputs(spark, data_dir), REPORT_START, REPORT_END,
+                          work_dir(spark, "report_csv_export"))
+
+
+def input_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {n: read_actual(spark, data_dir, n) for n in INPUT_TABLES}
+    return quality.input_data_checks(spark, tables, REPORT_START, REPORT_END)
+
+
+def output_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    built = run.build_reports(spark, _inputs(spark, data_dir), REPORT_START, REPORT_END)
+    return quality.output_report_checks(spark, built["units_per_fund_per_employee"],
+                                        built["unit_price_per_fund_per_day"], built["aum_per_fund_per_day"],
+                                        REPORT_START, REPORT_END)
+
+
+def daily_aum_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the first days one at a time, then resume a month per run to the end."""
+    inv, funds = _t(spark, data_dir, "investments", "funds")
+    clean = _clean_prices(spark, data_dir)
+    store = work_dir(spark, "daily_aum_incremental_run")
+    incremental.resume(spark, inv, clean, funds, REPORT_START, REPORT_END, store, days_per_run=1, max_runs=2)
+    incremental.resume(spark, inv, clean, funds, REPORT_START, REPORT_END, store, days_per_run=31)
+    return incremental.read_store(spark, store)
+
+
+# Pay-gap model --------------------------------------------------------------------
+
+def _filings(spark, data_dir):
+    return read_table(spark, data_dir, "pay_gap_returns")
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.select_features(_filings(spark, data_dir))
+
+
+def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.ordinal_codes(_filings(spark, data_dir))
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.drop_incomplete(_filings(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.train_test_split(_filings(spark, data_dir))
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _filings(spark, data_dir)
+    return model.moments(model.drop_incomplete(f), model.feature_names(f.columns))
+
+
+def fit_pay_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _filings(spark, data_dir)
+    fitted = model.fit_least_absolute(model.drop_incomplete(f), model.feature_names(f.columns))
+    return spark.createDataFrame(fitted.coefficients(), "term string, coefficient double")
+
+
+def fit_pay_gap_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _filings(spark, data_dir)
+    rows = model.drop_incomplete(f)
+    fitted = model.fit_least_squares(rows, model.feature_names(f.columns))
+    return model.fit_summary(rows, fitted)
+
+
+def pay_gap_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.train(spark, _filings(spark, data_dir), work_dir(spark, "pay_gap_model"))
+
+
+def predict_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _filings(spark, data_dir)
+    path = work_dir(spark, "pay_gap_model")
+    model.train(spark, f, path)
+    fitted, codes = model.load_model(spark, path)
+    return model.predict(fitted, codes, f)

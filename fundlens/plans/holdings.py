@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.dates import as_date, day_count, month_ends
+from fundlens.functions.dates import as_date
 from fundlens.functions.text import gender_or_unknown
 from fundlens.functions.trades import exact_sum
 from fundlens.operators.asof import asof_lookup
@@ -146,6 +146,12 @@ def aum_by_gender(investments: DataFrame, prices: DataFrame, employees: DataFram
                     (F.col("units_held") * F.col("unit_price")).alias("aum")))
 
 
+def month_end(day: dt.date) -> dt.date:
+    """Last calendar day of the month holding ``day``."""
+    nxt = (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return nxt - dt.timedelta(days=1)
+
+
 def monthly_employee_statements(investments: DataFrame, prices: DataFrame, funds: DataFrame,
                                 spark: SparkSession, first_month, last_month) -> DataFrame:
     """Month-end lines per (employee, fund): units held, price used and value.
@@ -154,8 +160,7 @@ def monthly_employee_statements(investments: DataFrame, prices: DataFrame, funds
     first), then each position is expanded only over the months from its
     first flow to the last statement, and carried by a running sum.
     """
-    first_end = month_ends(spark, first_month, first_month).first()[0]
-    last_end = month_ends(spark, last_month, last_month).first()[0]
+    first_end, last_end = month_end(as_date(first_month)), month_end(as_date(last_month))
     f = settled_flows(investments).filter(F.col("trade_date") <= F.lit(last_end))
     month = F.greatest(F.last_day("trade_date"), F.lit(first_end))
     flows = (f.groupBy("employee_id", "fund_id", month.alias("statement_date"))
