@@ -11,13 +11,15 @@ from fundlens.sources.tables import PAY_GAP_RETURNS
 
 def latest_filings(pay_gap_returns: DataFrame) -> DataFrame:
     """Each employer's latest filing (by ``date_submitted``) per due date,
-    all columns kept. A grouped ``max_by`` over the whole row combines
-    map-side, so a prolific employer never sits whole in one task."""
+    all columns kept. Two different filings submitted at the same moment are
+    resolved by comparing the rest of the row in column order, so the choice
+    is repeatable. A grouped ``max`` over the row combines map-side, so a
+    prolific employer never sits whole in one task."""
     cols = [f.name for f in PAY_GAP_RETURNS.fields]
-    row = F.struct(*[F.col(c) for c in cols])
+    row = F.struct(F.col("date_submitted").alias("__at"), *[F.col(c) for c in cols])
     latest = (pay_gap_returns.select(*cols).distinct()
               .groupBy("employer_id", "due_date")
-              .agg(F.max_by(row, "date_submitted").alias("__row")))
+              .agg(F.max(row).alias("__row")))
     return latest.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
 
 
