@@ -350,11 +350,13 @@ def output_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_aum_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the first days one at a time, then resume a month per run to the end."""
+    """Run the first days one at a time, rerun the first (replacing it), then
+    resume at the first missing day, a month per run, to the end."""
     inv, funds = _t(spark, data_dir, "investments", "funds")
     clean = _clean_prices(spark, data_dir)
     store = work_dir(spark, "daily_aum_incremental_run")
     incremental.resume(spark, inv, clean, funds, REPORT_START, REPORT_END, store, days_per_run=1, max_runs=2)
+    incremental.run_day(inv, clean, funds, REPORT_START, store, REPORT_END)
     incremental.resume(spark, inv, clean, funds, REPORT_START, REPORT_END, store, days_per_run=31)
     return incremental.read_store(spark, store)
 

@@ -33,11 +33,20 @@ def _folded_flows(flows: DataFrame, keys: list[str], start, end) -> DataFrame:
     return f.groupBy(*keys, day.alias("day")).agg(exact_sum("signed_units").alias("flow"))
 
 
-def daily_fund_holdings(investments: DataFrame, start, end) -> DataFrame:
+def daily_fund_holdings(investments: DataFrame, start, end, report_end=None) -> DataFrame:
     """Units held per fund on every day of ``[start, end)``, accumulating all
-    earlier flows (including those before ``start``); 0 before the first."""
-    flows = _folded_flows(settled_flows(investments), ["fund_id"], start, end)
-    funds = flows.select("fund_id").distinct()
+    earlier flows (including those before ``start``); 0 before the first.
+
+    The funds listed are those with a flow before ``report_end`` (default
+    ``end``), so a slice of a longer report lists the same funds as the
+    whole report does.
+    """
+    settled = settled_flows(investments)
+    flows = _folded_flows(settled, ["fund_id"], start, end)
+    if report_end is None or as_date(report_end) == as_date(end):
+        funds = flows.select("fund_id").distinct()
+    else:
+        funds = settled.filter(F.col("trade_date") < F.lit(as_date(report_end))).select("fund_id").distinct()
     grid = fund_day_grid(funds, start, end, "holding_date")
     w = (Window.partitionBy("fund_id").orderBy("holding_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -183,10 +192,12 @@ def monthly_employee_statements(investments: DataFrame, prices: DataFrame, funds
                     (F.col("units_held") * F.col("unit_price")).alias("position_value")))
 
 
-def daily_fund_aum(investments: DataFrame, prices: DataFrame, funds: DataFrame, start, end) -> DataFrame:
+def daily_fund_aum(investments: DataFrame, prices: DataFrame, funds: DataFrame, start, end,
+                   report_end=None) -> DataFrame:
     """Per fund and day: name, units held, latest price on or before the day
-    (looking back before ``start``) and assets under management."""
-    h = daily_fund_holdings(investments, start, end)
+    (looking back before ``start``) and assets under management. ``report_end``
+    is as in ``daily_fund_holdings``."""
+    h = daily_fund_holdings(investments, start, end, report_end)
     valued = asof_lookup(h, prices, ["fund_id"], "holding_date", "price_date", ["unit_price"])
     return (valued.join(fund_names(funds), "fund_id", "left")
             .select("fund_id", "holding_date", "fund_name", "units_held", "unit_price",

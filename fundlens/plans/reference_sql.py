@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import os
 
+# Queries whose result is, by definition, another query's result.
+SAME_RESULT_AS = {"daily_aum_incremental_run": "daily_fund_aum"}
+
 _FOLDERS = [os.path.dirname(__file__), os.path.join(os.path.dirname(os.path.dirname(__file__)), "streaming")]
 
 
 def statement(name: str) -> str | None:
+    name = SAME_RESULT_AS.get(name, name)
     for folder in _FOLDERS:
         path = os.path.join(folder, f"{name}.sql")
         if os.path.exists(path):
@@ -28,4 +32,6 @@ def all_statements() -> dict[str, str]:
         for fn in sorted(os.listdir(folder)):
             if fn.endswith(".sql"):
                 out[fn[:-4]] = statement(fn[:-4])
+    for name in SAME_RESULT_AS:
+        out[name] = statement(name)
     return out

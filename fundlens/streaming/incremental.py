@@ -20,17 +20,19 @@ from fundlens.plans.holdings import daily_fund_aum
 from fundlens.sources import fs
 
 
-def run_days(investments: DataFrame, prices: DataFrame, funds: DataFrame, first_day, last_day, store: str) -> None:
-    """Compute and store the days ``first_day`` to ``last_day`` (inclusive),
-    each as its own replaced partition."""
+def run_days(investments: DataFrame, prices: DataFrame, funds: DataFrame, first_day, last_day, store: str,
+             report_end) -> None:
+    """Compute and store the days ``first_day`` to ``last_day`` (inclusive)
+    of the report ending before ``report_end``, each as its own replaced
+    partition."""
     first_day, last_day = as_date(first_day), as_date(last_day)
-    rows = daily_fund_aum(investments, prices, funds, first_day, last_day + dt.timedelta(days=1))
+    rows = daily_fund_aum(investments, prices, funds, first_day, last_day + dt.timedelta(days=1), report_end)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("holding_date").parquet(store))
 
 
-def run_day(investments: DataFrame, prices: DataFrame, funds: DataFrame, day, store: str) -> None:
-    run_days(investments, prices, funds, day, day, store)
+def run_day(investments: DataFrame, prices: DataFrame, funds: DataFrame, day, store: str, report_end) -> None:
+    run_days(investments, prices, funds, day, day, store, report_end)
 
 
 def stored_days(spark: SparkSession, store: str) -> set[dt.date]:
@@ -64,7 +66,7 @@ def resume(spark: SparkSession, investments: DataFrame, prices: DataFrame, funds
         if day is None:
             break
         last = min(day + dt.timedelta(days=days_per_run - 1), end - dt.timedelta(days=1))
-        run_days(investments, prices, funds, day, last, store)
+        run_days(investments, prices, funds, day, last, store, end)
         runs += 1
     return runs
 
