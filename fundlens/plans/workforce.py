@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.text import gender_or_unknown, normalise_gender
+from fundlens.operators.rank import positions_in_groups
 
 
 def unique_employees(employees: DataFrame) -> DataFrame:
@@ -114,8 +115,8 @@ def employer_pay_gap_return(employees: DataFrame) -> DataFrame:
 
     Quartile membership needs each row's position in (salary, id) order.
     Positions come from per-salary counts and a running total over distinct
-    salaries; only a salary group that straddles a quartile boundary is
-    ordered by id row by row.
+    salaries (one row per salary value); only a salary group that straddles a
+    quartile boundary is numbered by id, in bounded buckets.
     """
     e = _sex_salaries(employees).select("id", "salary", (F.col("gender") == "Female").alias("female"))
     stats = e.agg(F.count("*").alias("staff"),
@@ -143,9 +144,10 @@ def employer_pay_gap_return(employees: DataFrame) -> DataFrame:
 
     rows = e.join(groups, "salary")
     plain = rows.filter(~F.col("straddles")).withColumn("q", quartile(F.col("before") + 1))
-    wide = rows.filter(F.col("straddles"))
-    wide = wide.withColumn("q", quartile(F.col("before") + F.row_number().over(
-        Window.partitionBy("salary").orderBy("id"))))
+    # At most three salaries straddle a boundary, but one may hold much of
+    # the staff: their rows are numbered by id without a per-salary sort.
+    wide = positions_in_groups(rows.filter(F.col("straddles")), "salary", "id", "__pos")
+    wide = wide.withColumn("q", quartile(F.col("before") + F.col("__pos")))
     cols = ["q", "female"]
     qs = plain.select(*cols).unionByName(wide.select(*cols)).groupBy("q").agg(
         (F.avg(F.col("female").cast("double")) * 100).alias("share"))
