@@ -52,6 +52,11 @@ def monthly_fund_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.monthly_fund_flows(read_table(spark, data_dir, "investments"))
 
 
+def fund_flows_by_holder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    inv, emp = _t(spark, data_dir, "investments", "employees")
+    return ledger.fund_flows_by_holder_profile(inv, emp)
+
+
 def trade_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.trade_rejection_rate(read_table(spark, data_dir, "investments"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import is_weekend
+from fundlens.functions.text import gender_or_unknown
 from fundlens.functions.trades import (BUY_TYPES, SELL_TYPES, exact_sum, settled, settled_dated,
                                        signed_units)
 from fundlens.operators.asof import asof_lookup
@@ -95,6 +96,37 @@ def monthly_fund_flows(investments: DataFrame) -> DataFrame:
                       "pennies_in", "pennies_out", "trades", "investors")
 
 
+def fund_flows_by_holder_profile(investments: DataFrame, employees: DataFrame) -> DataFrame:
+    """Units into and out of each fund per calendar month, split by the
+    holders' gender ('Unknown' for missing or other) and industry ('Unknown'
+    when missing or the employee is not on file).
+
+    Trades are summed per (fund, month, employee) before the employee join,
+    so a very active employee reaches the join as one row per fund and
+    month, and each such row is one investor of its group.
+    """
+    t = settled_dated(unique_trades(investments))
+    units = F.coalesce(F.col("fund_units"), F.lit(0.0))
+    per_holder = (t.groupBy("fund_id", F.trunc("trade_date", "month").alias("flow_month"), "employee_id")
+                  .agg(F.sum(F.when(F.col("type").isin(*BUY_TYPES), units).otherwise(0.0)
+                             .cast("decimal(28,10)")).alias("units_in"),
+                       F.sum(F.when(F.col("type").isin(*SELL_TYPES), units).otherwise(0.0)
+                             .cast("decimal(28,10)")).alias("units_out"),
+                       F.count("*").alias("trades")))
+    e = (employees.select(F.col("id").alias("employee_id"), "gender", "industries")
+         .dropDuplicates(["employee_id"]))
+    j = per_holder.join(e, "employee_id", "left")
+    out = (j.groupBy("fund_id", "flow_month", gender_or_unknown("gender").alias("gender"),
+                     F.coalesce(F.col("industries"), F.lit("Unknown")).alias("industry"))
+           .agg(F.sum("units_in").alias("units_in"), F.sum("units_out").alias("units_out"),
+                F.sum("trades").alias("trades"), F.count("*").alias("investors")))
+    return out.select("fund_id", "flow_month", "gender", "industry",
+                      F.col("units_in").cast("double").alias("units_in"),
+                      F.col("units_out").cast("double").alias("units_out"),
+                      (F.col("units_in") - F.col("units_out")).cast("double").alias("net_units"),
+                      "trades", "investors")
+
+
 def trade_rejection_rate(investments: DataFrame) -> DataFrame:
     """Per fund, trades in each state and the rejected share of decided trades."""
     t = investments.select("id", "state", "fund_id").distinct()
