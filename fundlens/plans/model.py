@@ -27,6 +27,8 @@ DROPPED_BY_NAME = ["company_link_to_gpg_info", "responsible_person"]
 LEADING_DROPPED, TRAILING_DROPPED = 6, 4
 TRAIN_FRACTION, VALIDATION_FRACTION = 0.8, 0.2
 SPLIT_SEED, VALIDATION_SEED = 0, 1
+# Rows per task in each solver pass.
+ROWS_PER_TASK = 1_000_000
 
 
 def model_columns(columns: list[str]) -> list[str]:
@@ -223,6 +225,15 @@ def fit_least_absolute(rows: DataFrame, features: list[str], label: str = LABEL,
     try:
         k = len(features)
         xtx, xty, _ = _normal_equations(z, k, None, floor)
+        # Every round is one pass over the cached rows; size their partitions
+        # to the row count so small inputs do not pay for idle tasks.
+        n = int(round(xtx[0, 0]))
+        parts = max(1, -(-n // ROWS_PER_TASK))
+        if parts < z.rdd.getNumPartitions():
+            narrow = z.coalesce(parts).persist()
+            narrow.count()
+            z.unpersist()
+            z = narrow
         beta = _solve(xtx, xty)
         best, best_mae, last_mae = beta, None, None
         for _ in range(max_iter):

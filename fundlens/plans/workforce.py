@@ -31,9 +31,8 @@ def salary_by_gender(employees: DataFrame) -> DataFrame:
     """Salary total, mean and difference from the previous gender's mean, per
     exact gender text (null genders form no group).
 
-    As in the report this library reproduces, the column labelled
-    ``no_of_employee`` holds the salary total, not a headcount;
-    ``pay_gap_summary`` gives true headcounts.
+    By the report's layout the column labelled ``no_of_employee`` holds the
+    salary total, not a headcount; ``pay_gap_summary`` gives true headcounts.
     """
     e = unique_employees(employees).filter(F.col("gender").isNotNull())
     g = (e.groupBy(F.col("gender").alias("employee_gender"))
