@@ -87,6 +87,10 @@ def switch_leg_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.switch_leg_matching(read_table(spark, data_dir, "investments"), _clean_prices(spark, data_dir))
 
 
+def fund_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.fund_switch_matrix(read_table(spark, data_dir, "investments"), _clean_prices(spark, data_dir))
+
+
 def stratified_trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.stratified_trade_sample(read_table(spark, data_dir, "investments"), 0.01, 42)
 

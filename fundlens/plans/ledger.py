@@ -220,6 +220,21 @@ def switch_leg_matching(investments: DataFrame, prices: DataFrame) -> DataFrame:
     return sells.join(buys, ["employee_id", "trade_date", "pair_no"], "full")
 
 
+def fund_switch_matrix(investments: DataFrame, prices: DataFrame) -> DataFrame:
+    """Switches between each pair of funds per calendar month: the number of
+    paired legs, units and money out of the source fund and into the target,
+    and how many pairs lack a price on either side. Built on the leg pairing
+    of ``switch_leg_matching``; unpaired legs are left out."""
+    pairs = switch_leg_matching(investments, prices).filter(
+        F.col("sell_id").isNotNull() & F.col("buy_id").isNotNull())
+    unpriced = F.col("value_sold").isNull() | F.col("value_bought").isNull()
+    return (pairs.groupBy(F.trunc("trade_date", "month").alias("switch_month"), "from_fund_id", "to_fund_id")
+            .agg(F.count("*").alias("switches"),
+                 exact_sum("units_sold").alias("units_sold"), exact_sum("units_bought").alias("units_bought"),
+                 F.sum("value_sold").alias("value_sold"), F.sum("value_bought").alias("value_bought"),
+                 F.count_if(unpriced).alias("unpriced_switches")))
+
+
 def stratified_trade_sample(investments: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable sample of settled trades: each is kept with probability
     ``fraction``, decided by a hash of its id and the seed, so every fund is
