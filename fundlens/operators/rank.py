@@ -21,16 +21,7 @@ def positions_in_groups(rows: DataFrame, group: str, order: str, out: str = "pos
                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``rows`` with ``out``: the 1-based position of each row in its
     ``group`` by ``order``, whose values must be unique within a group."""
-    n = rows.count()
-    buckets = min(MAX_BUCKETS, max(1, -(-n // rows_per_bucket)))
-    cuts = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(rows.approxQuantile(order, probs, 1.0 / (4 * buckets))))
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + (F.col(order) > F.lit(c)).cast("int")
-    r = rows.withColumn("__bucket", bucket)
+    r = _with_buckets(rows, order, rows_per_bucket)
     counts = r.groupBy(group, "__bucket").agg(F.count("*").alias("__rows"))
     earlier = Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, "__bucket", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__off"))
@@ -43,3 +34,39 @@ def positions_in_groups(rows: DataFrame, group: str, order: str, out: str = "pos
     return (r.join(F.broadcast(offsets), cond)
             .withColumn(out, F.col("__off") + F.col("__inner"))
             .drop("__g", "__b", "__bucket", "__off", "__inner"))
+
+
+def running_totals(rows: DataFrame, order: str, value: str, out: str = "before",
+                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``rows`` with ``out``: the sum of ``value`` over all rows that come
+    strictly earlier in ``order`` (whose values must be unique).
+
+    The same bucketing as ``positions_in_groups``: a running sum inside each
+    bucket of about ``rows_per_bucket`` rows, plus the totals of the earlier
+    buckets from a table of at most MAX_BUCKETS rows.
+    """
+    r = _with_buckets(rows, order, rows_per_bucket)
+    totals = r.groupBy("__bucket").agg(F.sum(value).alias("__t"))
+    # One row per bucket: the only unpartitioned window, bounded by MAX_BUCKETS.
+    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("__bucket").alias("__b"), F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__off"))
+    inner = F.sum(value).over(Window.partitionBy("__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    r = r.withColumn("__inner", F.coalesce(inner, F.lit(0)))
+    return (r.join(F.broadcast(offsets), r["__bucket"] == offsets["__b"])
+            .withColumn(out, F.col("__off") + F.col("__inner"))
+            .drop("__b", "__bucket", "__off", "__inner"))
+
+
+def _with_buckets(rows: DataFrame, order: str, rows_per_bucket: int) -> DataFrame:
+    """``rows`` with ``__bucket``: the index of its ``order`` range, cut at
+    approximate quantiles into buckets of about ``rows_per_bucket`` rows."""
+    n = rows.count()
+    buckets = min(MAX_BUCKETS, max(1, -(-n // rows_per_bucket)))
+    cuts = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(rows.approxQuantile(order, probs, 1.0 / (4 * buckets))))
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + (F.col(order) > F.lit(c)).cast("int")
+    return rows.withColumn("__bucket", bucket)

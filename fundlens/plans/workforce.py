@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.text import gender_or_unknown, normalise_gender
-from fundlens.operators.rank import positions_in_groups
+from fundlens.operators.rank import positions_in_groups, running_totals
 
 
 def unique_employees(employees: DataFrame) -> DataFrame:
@@ -125,10 +125,9 @@ def employer_pay_gap_return(employees: DataFrame) -> DataFrame:
                   F.median(F.when(~F.col("female"), F.col("salary"))).alias("mmed"))
     groups = e.groupBy("salary").agg(F.count("*").alias("cnt"))
     # One row per distinct salary: the running total is over salaries, not staff.
-    w = Window.orderBy("salary").rowsBetween(Window.unboundedPreceding, -1)
-    total = Window.partitionBy(F.lit(1))
-    groups = (groups.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-              .withColumn("__n", F.sum("cnt").over(total)))
+    groups = running_totals(groups, "salary", "cnt", "before")
+    staff = groups.agg(F.sum("cnt").alias("__n")).withColumn("__k", F.lit(1))
+    groups = groups.withColumn("__k", F.lit(1)).join(F.broadcast(staff), "__k").drop("__k")
     n = F.col("__n")
     # Quartile q ends at position floor(q * n / 4).
     ends = [F.floor(q * n / 4) for q in (1, 2, 3)]

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fundlens.operators.rank import positions_in_groups
+from fundlens.operators.rank import positions_in_groups, running_totals
 
 
 def test_positions_match_row_number_with_tiny_buckets_and_a_hot_group(spark):
@@ -15,3 +15,15 @@ def test_positions_match_row_number_with_tiny_buckets_and_a_hot_group(spark):
     got = positions_in_groups(df, "grp", "id", rows_per_bucket=16)
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("grp").orderBy("id")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_running_totals_match_a_window_with_tiny_buckets(spark):
+    rng = random.Random(5)
+    keys = rng.sample(range(1, 50000), 300)
+    # Made-up weights, one very heavy.
+    rows = [(k, 10000 if i == 0 else rng.randint(1, 9)) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "salary long, cnt long").repartition(3)
+    got = running_totals(df, "salary", "cnt", "before", rows_per_bucket=16)
+    w = Window.orderBy("salary").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
