@@ -67,6 +67,15 @@ def fill_gaps(df: DataFrame, day: str, group: str, row_order: Sequence[str], col
     blocks = blocks.join(F.broadcast(days.select(day, *[x for x in carried if x.startswith("d_")])), day, "left")
     blocks = blocks.select(F.col(day).alias("__day"), F.col(group).alias("__group"), *carried)
 
+    complete = None
+    if not within_block:
+        # Without the in-block window a row with no empty cell comes out as it
+        # went in, so only rows with a gap meet the block table: the join
+        # touches the placeholders, not the whole report.
+        gap = F.lit(False)
+        for c in cols:
+            gap = gap | F.col(c).isNull()
+        complete, df = df.filter(~gap), df.filter(gap)
     out = df.join(blocks, df[day].eqNullSafe(blocks["__day"]) & df[group].eqNullSafe(blocks["__group"]), "left")
     out = out.drop("__day", "__group")
     if within_block:
@@ -83,4 +92,5 @@ def fill_gaps(df: DataFrame, day: str, group: str, row_order: Sequence[str], col
         filled[c] = F.coalesce(F.col(c), *above, *below)
     out = out.withColumns(filled)
     helpers = carried + ([f"r_{d}_{c}" for d in ("prev", "next") for c in cols] if within_block else [])
-    return out.drop(*helpers)
+    out = out.drop(*helpers)
+    return out if complete is None else complete.unionByName(out)
