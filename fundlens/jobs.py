@@ -174,6 +174,11 @@ def employee_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.employee_portfolio_value(inv, _clean_prices(spark, data_dir), VALUATION_DATE)
 
 
+def position_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    inv = read_table(spark, data_dir, "investments")
+    return holdings.position_cost_basis(inv, _clean_prices(spark, data_dir), VALUATION_DATE)
+
+
 def top_holders_per_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.top_holders_per_fund(read_table(spark, data_dir, "investments"), VALUATION_DATE, TOP_K)
 

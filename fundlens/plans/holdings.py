@@ -112,6 +112,32 @@ def employee_portfolio_value(investments: DataFrame, prices: DataFrame, valuatio
                  F.count_if(F.col("unit_price").isNull()).alias("unpriced_funds")))
 
 
+def position_cost_basis(investments: DataFrame, prices: DataFrame, valuation_date) -> DataFrame:
+    """Held positions on the date with their average purchase price and
+    unrealised gain.
+
+    The purchase price is the cash paid for plain buys (amount in pennies)
+    over the units they bought; switch legs carry no cash, so a position
+    built only from switches has no purchase price and no gain. The gain is
+    units held times the latest price on or before the date less that
+    purchase price.
+    """
+    vd = as_date(valuation_date)
+    t = settled_flows(investments).filter(F.col("trade_date") <= F.lit(vd))
+    buy = ((F.col("type") == "BuyInvestment") & (F.col("fund_units") > 0) & F.col("amount_pennies").isNotNull())
+    pos = (t.groupBy("employee_id", "fund_id")
+           .agg(exact_sum("signed_units").alias("units_held"),
+                exact_sum(F.when(buy, F.col("fund_units"))).alias("units_bought"),
+                F.sum(F.when(buy, F.col("amount_pennies"))).alias("cost_pennies"))
+           .filter(F.abs("units_held") > HELD_EPSILON))
+    px = price_on_or_before(prices, vd).select("fund_id", "unit_price")
+    avg = F.try_divide(F.col("cost_pennies") / F.lit(100.0), F.col("units_bought"))
+    j = pos.join(px, "fund_id", "left").withColumn("average_buy_price", avg)
+    return j.select("employee_id", "fund_id", "units_held", "units_bought", "cost_pennies", "average_buy_price",
+                    "unit_price", (F.col("units_held") * F.col("unit_price")).alias("market_value"),
+                    (F.col("units_held") * (F.col("unit_price") - F.col("average_buy_price"))).alias("unrealised_gain"))
+
+
 def _positive(investments: DataFrame, valuation_date) -> DataFrame:
     return balances_on(investments, valuation_date).filter(F.col("balance") > HELD_EPSILON)
 

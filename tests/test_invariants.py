@@ -57,7 +57,7 @@ def test_latest_price_equals_price_report_on_weekdays(spark, small_dir):
 
 PLAN_ONLY = ["net_trades", "units_per_fund_per_employee", "aum_per_fund_per_day", "unit_price_per_fund_per_day",
              "salary_by_gender", "industry_gender_headcount", "signed_flows", "daily_fund_holdings",
-             "holding_periods", "latest_price", "daily_fund_aum", "daily_scheme_aum", "employee_portfolio_value",
+             "holding_periods", "latest_price", "daily_fund_aum", "daily_scheme_aum", "employee_portfolio_value", "position_cost_basis",
              "top_holders_per_fund", "fund_holder_concentration", "aum_by_gender", "monthly_employee_statements",
              "monthly_fund_flows", "fund_flows_by_holder_profile", "fund_switch_matrix", "trade_updates_merge",
              "ledger_as_of", "pay_gap_summary", "industry_pay_gap", "employer_pay_gap_return",
