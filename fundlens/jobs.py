@@ -419,6 +419,14 @@ def pay_gap_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train(spark, _filings(spark, data_dir), work_dir(spark, "pay_gap_model"))
 
 
+def pay_gap_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _filings(spark, data_dir)
+    path = work_dir(spark, "pay_gap_model")
+    model.train(spark, f, path)
+    fitted, codes = model.load_model(spark, path)
+    return model.residuals_by_year_and_size(fitted, codes, f)
+
+
 def predict_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _filings(spark, data_dir)
     path = work_dir(spark, "pay_gap_model")

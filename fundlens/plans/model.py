@@ -299,6 +299,19 @@ def train(spark: SparkSession, pay_gap_returns: DataFrame, path: str | None = No
         rows.unpersist()
 
 
+def residuals_by_year_and_size(model: LinearModel, codes: DataFrame, pay_gap_returns: DataFrame) -> DataFrame:
+    """Held-out error of a fitted model per reporting year (of the due date)
+    and employer size band: test rows, mean absolute error and mean signed
+    error (label minus prediction), to show where the model fits badly."""
+    rows = with_split(complete_rows(pay_gap_returns, codes, strict=True)).filter(F.col("split_name") == "test")
+    err = F.col(LABEL) - model.prediction()
+    g = (rows.groupBy(F.year("due_date").alias("reporting_year"), F.col(CATEGORY).alias("__code"))
+         .agg(F.count("*").alias("test_rows"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("mean_error")))
+    bands = codes.select(F.col("code").alias("__code"), CATEGORY)
+    return (g.join(F.broadcast(bands), "__code", "left")
+            .select("reporting_year", CATEGORY, "test_rows", "mae", "mean_error"))
+
+
 def fit_summary(rows: DataFrame, fitted: LinearModel, label: str = LABEL) -> DataFrame:
     """Row count, root mean squared and mean absolute residual, and R squared."""
     r = F.col(label) - fitted.prediction()

@@ -114,3 +114,15 @@ def test_unknown_size_band_fails_prediction(spark, filings, tmp_out):
     odd = filings.withColumn("employer_size", F.lit("Made-up band"))
     with pytest.raises(PySparkException):
         model.predict(fitted, codes, odd).collect()
+
+
+def test_residuals_by_year_and_size_add_up_to_the_test_error(spark, filings, tmp_out):
+    path = os.path.join(tmp_out, "model")
+    scores = {r["split_name"]: r for r in model.train(spark, filings, path).collect()}
+    fitted, codes = model.load_model(spark, path)
+    groups = model.residuals_by_year_and_size(fitted, codes, filings).collect()
+    rows = sum(g["test_rows"] for g in groups)
+    assert rows == scores["test"]["row_count"]
+    weighted = sum(g["test_rows"] * g["mae"] for g in groups) / rows
+    assert weighted == pytest.approx(scores["test"]["mae"], rel=1e-9)
+    assert all(g["mae"] >= abs(g["mean_error"]) - 1e-9 for g in groups)
