@@ -26,9 +26,12 @@ LABELS = {
 }
 
 
-def build_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end) -> dict[str, DataFrame]:
+def build_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end,
+                  cached: list[DataFrame] | None = None) -> dict[str, DataFrame]:
     """The five reports as DataFrames (snake_case columns). Fails on an
-    empty range or on input tables whose columns differ from the expected."""
+    empty range or on input tables whose columns differ from the expected.
+    The persisted shared inputs are added to ``cached`` so the caller can
+    release them once the reports are written."""
     start, end = as_date(start), as_date(end)
     if end <= start:
         raise ValueError(f"empty report range: {start} to {end}")
@@ -37,6 +40,8 @@ def build_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end)
         raise ValueError("input columns differ: " + "; ".join(f"{r.table_name}: {r.detail}" for r in bad))
     net = ledger.net_trades(tables["investments"], tables["funds"]).persist()
     clean = prices.clean_prices(tables["fund_prices"]).persist()
+    if cached is not None:
+        cached.extend([net, clean])
     return {
         "units_per_fund_per_employee": reports.units_per_fund_per_employee(net, spark, start, end),
         "unit_price_per_fund_per_day": prices.unit_price_per_fund_per_day(clean, spark, start, end),
@@ -57,9 +62,14 @@ def _counts(spark: SparkSession, counted: list[tuple[str, DataFrame]]) -> DataFr
 def run_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> DataFrame:
     """Write the five reports as Parquet under ``out_dir/<report>`` and
     return one row per report with its written row count."""
-    built = build_reports(spark, tables, start, end)
-    for name, df in built.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    cached: list[DataFrame] = []
+    built = build_reports(spark, tables, start, end, cached)
+    try:
+        for name, df in built.items():
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    finally:
+        for df in cached:
+            df.unpersist()
     return _counts(spark, [(n, spark.read.parquet(f"{out_dir}/{n}")) for n in REPORT_NAMES])
 
 
@@ -67,7 +77,16 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, ou
     """Write the five reports as labelled CSV files, read each back with the
     same rules and check the round trip returns exactly the written rows.
     Returns one row per report with the number of data lines read back."""
-    built = build_reports(spark, tables, start, end)
+    cached: list[DataFrame] = []
+    built = build_reports(spark, tables, start, end, cached)
+    try:
+        return _export(spark, built, out_dir)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _export(spark: SparkSession, built: dict[str, DataFrame], out_dir: str) -> DataFrame:
     counted = []
     for name, df in built.items():
         labelled = reports.label(df, LABELS[name])
