@@ -72,3 +72,20 @@ def test_latest_price_carries_forward_and_looks_back_before_start(spark):
     assert got[(1, D(2021, 1, 4))] == (D(2020, 12, 31), 2.0)
     assert got[(1, D(2021, 1, 7))] == (D(2021, 1, 6), 3.0)
     assert got[(2, D(2021, 1, 5))] == (None, None)
+
+
+def test_unknown_first_fund_takes_its_name_from_below_and_the_leading_day_copies_it(spark):
+    inv = investments(spark, [
+        trade(1, fund=0, emp=3, date="2021-01-05", units=1.0),
+        trade(2, fund=1, emp=5, date="2021-01-05", units=3.0),
+    ])
+    net = ledger.net_trades(inv, funds(spark))
+    out = reports.units_per_fund_per_employee(net, spark, D(2021, 1, 4), D(2021, 1, 6))
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [
+        # Nothing above: every cell of the leading day comes from the rows below,
+        # units and employee from fund 0's row, the name from fund 1's.
+        (D(2021, 1, 4), "Alpha", 1.0, 3),
+        (D(2021, 1, 5), "Alpha", 1.0, 3),
+        (D(2021, 1, 5), "Alpha", 3.0, 5),
+    ]
