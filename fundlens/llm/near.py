@@ -1,6 +1,6 @@
 """Near-duplicate groups of texts through an LSH forest.
 
-A text is the set of its word shingles. Its signature holds minima of 64
+A text is the set of its word shingles. Its signature holds minima of 128
 random orders of that set, and two signatures agree in a place as often as the
 sets overlap. The forest is the same signatures sorted in several orders of
 their places: similar texts share a long prefix in some order and so lie side
@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from fundlens.llm.components import components
 from fundlens.llm.store import staged
 
-PLACES = 64  # of a signature
-ORDERS = 12  # of the places, each begins with other ones
+PLACES = 128  # of a signature
+ORDERS = 10  # of the places, each begins with other ones
+SORTED = 8  # places of an order that texts are sorted by
 PREFIX = 2  # places that neighbours share at least
 CROWDED = 512  # texts of a region to compare with before longer prefixes are asked for
-LIKELY = 0.58  # agreement from which a pair is confirmed on the full sets
+LIKELY = 0.7  # agreement from which a pair is confirmed on the full sets
+STRONG = 0.76  # agreement from which a text counts to a group within its region
+CLOSEST = 5  # members of such a group to link a text with
 SURE = 0.97  # agreement from which a text needs no place of its own in the region
 FACTORS = np.random.default_rng(7).integers(1, 2**63, PLACES, dtype=np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -79,57 +82,55 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
 
 
 def orders() -> np.ndarray:
-    """The orders of the places; no two begin with the same ones."""
-    start = np.random.default_rng(11).permutation(PLACES)
-    return np.array([np.roll(start, -(PLACES // ORDERS) * i) for i in range(ORDERS)])
+    """The places that each order sorts by; no two orders share one."""
+    return np.random.default_rng(11).permutation(PLACES)[:ORDERS * SORTED].reshape(ORDERS, SORTED)
 
 
 def forest(points: DataFrame) -> DataFrame:
-    """Each point (doc_id, signature) once for every order, its places in that order."""
+    """Each point once for every order: its sort key there, and a byte of each place."""
     def rearrange(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            places = np.frombuffer(b"".join(batch["signature"]), np.uint16).reshape(-1, PLACES).astype(">u2")
+            places = np.frombuffer(b"".join(batch["signature"]), "<u2").reshape(-1, PLACES)
+            marks = [row.tobytes() for row in places.astype(np.uint8)]
             for number, order in enumerate(orders()):
-                keys = places[:, order].tobytes()
-                step = 2 * PLACES
-                yield pd.DataFrame({"tree": number, "key": [keys[i:i + step] for i in range(0, len(keys), step)],
-                                    "doc_id": batch["doc_id"]})
+                keys = [row.tobytes() for row in places[:, order].astype(">u2")]
+                yield pd.DataFrame({"tree": number, "key": keys, "doc_id": batch["doc_id"],
+                                    "n_shingles": batch["n_shingles"], "marks": marks})
 
-    return points.mapInPandas(rearrange, "tree int, key binary, doc_id bigint")
+    return points.mapInPandas(rearrange, "tree int, key binary, doc_id bigint, n_shingles bigint, marks binary")
 
 
 class Region:
     """The texts met so far that share a prefix with the one at hand, and their local groups."""
 
     def __init__(self) -> None:
-        self.size = 0
-        self.keys = np.empty((CROWDED, PLACES), ">u2")
-        self.ids = np.empty(CROWDED, np.int64)
-        self.group = np.empty(CROWDED, np.int64)
-        self.groups = 0
+        self.size = self.groups = 0
+        self.columns = self.keys, self.marks, self.counts, self.ids, self.group = (
+            np.empty((CROWDED, SORTED), np.uint16), np.empty((CROWDED, PLACES), np.uint8),
+            np.empty(CROWDED, np.int64), np.empty(CROWDED, np.int64), np.empty(CROWDED, np.int64))
 
     def thin(self, key: np.ndarray) -> None:
-        """Keep the texts that share the most places with ``key``: the region's prefix grows."""
-        shared = np.cumprod(self.keys[:self.size] == key, axis=1).sum(axis=1)
-        keep = np.flatnonzero(shared > np.quantile(shared, 0.5, method="lower"))
-        for column in (self.keys, self.ids, self.group):
+        """Ask for a longer prefix: keep the half that shares most with ``key``, the latest of equals."""
+        shared = np.cumprod(self.keys == key, axis=1).sum(axis=1)
+        keep = np.sort(np.lexsort([np.arange(CROWDED), shared])[CROWDED // 2:])
+        for column in self.columns:
             column[:len(keep)] = column[keep]
         self.size = len(keep)
 
-    def add(self, key: np.ndarray, doc_id: int) -> list[tuple[int, int]]:
-        """Candidate links of a text: for each local group its closest member and its lowest strong one."""
-        links, alike = [], (self.keys[:self.size] == key).mean(axis=1)
+    def add(self, key: np.ndarray, marks: np.ndarray, count: int, doc_id: int, percent: int) -> list[tuple[int, int]]:
+        """Candidate links of a text: the closest member of each local group that it may belong to."""
+        links, group, here = [], -1, slice(self.size)
+        alike = (self.marks[here] == marks).mean(axis=1)
+        # Sets whose sizes differ more than the overlap allows can't be linked.
+        alike[100 * np.minimum(self.counts[here], count) < percent * np.maximum(self.counts[here], count)] = 0
         near = np.flatnonzero(alike >= LIKELY)
-        group = -1
         for number in dict.fromkeys(self.group[near]):
             members = near[self.group[near] == number]
-            closest = members[alike[members].argmax()]
-            links.append((doc_id, int(self.ids[closest])))
-            strong = self.ids[members[alike[members] >= 0.88]]
-            if len(strong):
-                links.append((doc_id, int(strong.min())))
+            closest = members[np.argsort(-alike[members], kind="stable")[:CLOSEST]]
+            links += [(doc_id, int(other)) for other in self.ids[closest]]
+            if alike[closest[0]] >= STRONG:
                 if group >= 0:
-                    self.group[:self.size][self.group[:self.size] == number] = group
+                    self.group[here][self.group[here] == number] = group
                 else:
                     group = number
         if group < 0:
@@ -137,27 +138,32 @@ class Region:
         if not (alike >= SURE).any():
             if self.size == CROWDED:
                 self.thin(key)
-            self.keys[self.size], self.ids[self.size], self.group[self.size] = key, doc_id, group
+            for column, value in zip(self.columns, (key, marks, count, doc_id, group), strict=True):
+                column[self.size] = value
             self.size += 1
         return links
 
 
-def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidate links (a, b) between texts that lie in one region of an order."""
-    last, region = None, Region()
-    for batch in batches:
-        keys = np.frombuffer(b"".join(batch["key"]), ">u2").reshape(-1, PLACES)
-        ids, trees = batch["doc_id"].to_numpy(), batch["tree"].to_numpy()
-        heads = np.column_stack([trees, keys[:, :PREFIX]]).astype(np.int64)
-        before = np.vstack([heads[:1] - 1 if last is None else last, heads[:-1]])
-        joined, last = (heads == before).all(axis=1), heads[-1:]
-        followed = np.append(joined[1:], True)
-        links: list[tuple[int, int]] = []
-        for i in np.flatnonzero(joined | followed):
-            if not joined[i]:
-                region = Region()
-            links += region.add(keys[i], int(ids[i]))
-        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+def neighbours(percent: int):
+    """Finds candidate links (a, b) between texts that lie in one region of an order."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, region = None, Region()
+        for batch in batches:
+            keys = np.frombuffer(b"".join(batch["key"]), ">u2").reshape(-1, SORTED).astype(np.uint16)
+            marks = np.frombuffer(b"".join(batch["marks"]), np.uint8).reshape(-1, PLACES)
+            ids, counts, trees = (batch[c].to_numpy() for c in ("doc_id", "n_shingles", "tree"))
+            heads = np.column_stack([trees, keys[:, :PREFIX]]).astype(np.int64)
+            before = np.vstack([heads[:1] - 1 if last is None else last, heads[:-1]])
+            joined, last = (heads == before).all(axis=1), heads[-1:]
+            followed = np.append(joined[1:], True)
+            links: list[tuple[int, int]] = []
+            for i in np.flatnonzero(joined | followed):
+                if not joined[i]:
+                    region = Region()
+                links += region.add(keys[i], marks[i], int(counts[i]), int(ids[i]), percent)
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return scan
 
 
 def overlap(width: int, percent: int):
@@ -186,15 +192,17 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     marks = staged(fingerprints(docs, width), "fingerprints")
     named = marks.where("words is not null and doc_id is not null")
-    points = staged(named.groupBy("words").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    points = staged(named.groupBy("words").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
                     .select("words", "first.*"), "points")
     tree = forest(points).repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
-    found = tree.mapInPandas(neighbours, "a bigint, b bigint")
+    found = tree.mapInPandas(neighbours(percent), "a bigint, b bigint")
     pairs = staged(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .where("a != b").distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = staged(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(wanted, "doc_id"), "wanted")
+    # The ids grow with the corpus, so they are never broadcast.
+    texts = staged(docs.select("doc_id", F.col("text").cast("string").alias("text"))
+                   .join(wanted.hint("merge"), "doc_id"), "wanted")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     links = pairs.join(first, "a").join(second, "b").mapInPandas(overlap(width, percent), "a bigint, b bigint")
