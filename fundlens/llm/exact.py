@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from fundlens.llm.store import SPACE, any_text, staged
 from fundlens.session import work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would otherwise each reserve megabytes of disk.
+    f"{STATE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(column: str = "text") -> Column:
@@ -45,9 +49,10 @@ def first_copies(digests: DataFrame) -> DataFrame:
 
     folder = digests.inputFiles()[0].rpartition("/")[0]
     keep = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "file"))
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
     try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         query = (spark.readStream.schema(digests.schema).parquet(folder)
                  .groupBy("digest")
                  .agg(F.min(keep).alias("keep"), F.count("*").alias("group_size"))
@@ -56,10 +61,11 @@ def first_copies(digests: DataFrame) -> DataFrame:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     state = "digest string, keep struct<doc_id: bigint, file: string>, group_size bigint"
     changes = spark.read.schema(state).parquet(f"{work}/states")
     last = changes.groupBy("digest").agg(F.min("keep").alias("keep"), F.max("group_size").alias("group_size"))
