@@ -191,7 +191,7 @@ def amount_units_mismatch(investments: DataFrame, prices: DataFrame, max_deviati
     j = t.join(p, ["fund_id", "trade_date"])
     implied = F.col("fund_units") * F.col("unit_price") * 100
     out = j.select("id", "amount_pennies", implied.alias("implied_pennies"))
-    out = out.withColumn("deviation", F.col("amount_pennies") / F.col("implied_pennies") - 1)
+    out = out.withColumn("deviation", F.try_divide("amount_pennies", "implied_pennies") - 1)
     return out.filter(F.abs("deviation") > max_deviation)
 
 

@@ -94,7 +94,7 @@ def daily_price_returns(prices: DataFrame) -> DataFrame:
             .withColumn("prev_date", F.lag("price_date").over(w))
             .withColumn("prev_price", F.lag("unit_price").over(w))
             .select("fund_id", "price_date", "unit_price", "prev_date",
-                    (F.col("unit_price") / F.col("prev_price") - 1).alias("daily_return")))
+                    (F.try_divide("unit_price", "prev_price") - 1).alias("daily_return")))
 
 
 def rolling_price_volatility(prices: DataFrame, window: int = 20) -> DataFrame:
@@ -119,7 +119,7 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     w = Window.partitionBy("fund_id").orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
     dd = (prices
           .withColumn("peak_price", F.max("unit_price").over(w))
-          .withColumn("drawdown", 1 - F.col("unit_price") / F.col("peak_price")))
+          .withColumn("drawdown", 1 - F.try_divide("unit_price", "peak_price")))
     # The earliest date reaching the largest drawdown.
     trough = (dd.groupBy("fund_id")
               .agg(F.max("drawdown").alias("max_drawdown"),

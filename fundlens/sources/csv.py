@@ -15,7 +15,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", mode="FAILFAST")
+# A header that differs from the declared names stops the read instead of filling wrong columns.
+READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", mode="FAILFAST", enforceSchema="false")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

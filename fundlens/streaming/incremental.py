@@ -7,78 +7,30 @@ second copy, and a day's rows are committed together, so a stopped run
 leaves the day either whole or absent; the next run resumes at the first
 missing day.
 
-When the day before a run is already stored, the run starts from it: the
-stored balances and prices are carried forward with only the run's own
-trades and prices, which a string range on the ISO trade date lets the
-Parquet scan skip to. Without a stored day before it, a run computes from
-the whole ledger.
+A trade booked late or a fund new to the ledger counts from the next run on,
+as each run sums the flows of the whole ledger. Days stored before it keep
+what they said until they are run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import as_date
-from fundlens.operators.asof import asof_lookup
 from fundlens.plans.holdings import daily_fund_aum
-from fundlens.plans.ledger import settled_flows
-from fundlens.plans.prices import fund_day_grid
 from fundlens.sources import fs
 
 
-def _stored_day(spark: SparkSession, store: str, day: dt.date) -> DataFrame | None:
-    """One stored day, read from its own folder so that the rest of the
-    store is never listed."""
-    folder = f"{store.rstrip('/')}/holding_date={day.isoformat()}"
-    # A day's folder appears only when the job writing it commits.
-    if not fs.is_dir(spark, folder):
-        return None
-    d = spark.read.option("basePath", store).parquet(folder)
-    return d.select("fund_id", F.col("holding_date").cast("date").alias("holding_date"), "fund_name",
-                    "units_held", "unit_price", "aum")
-
-
-def carry_forward(opening: DataFrame, investments: DataFrame, prices: DataFrame, first_day, last_day) -> DataFrame:
-    """Days ``first_day`` to ``last_day`` from the stored rows of the day
-    before (``opening``): its funds, names, balances and prices, plus the
-    flows and prices dated inside the run."""
-    first_day, last_day = as_date(first_day), as_date(last_day)
-    dated = investments.filter(F.col("fund_price_on").between(first_day.isoformat(), last_day.isoformat()))
-    flows = (settled_flows(dated)
-             .filter(F.col("trade_date").between(F.lit(first_day), F.lit(last_day)))
-             .groupBy("fund_id", F.col("trade_date").alias("holding_date"))
-             .agg(F.sum(F.col("signed_units").cast("decimal(38,10)")).alias("__flow")))
-    start = opening.select("fund_id", "fund_name", F.col("units_held").alias("__open"),
-                           F.col("unit_price").alias("__open_price"))
-    grid = fund_day_grid(start, first_day, last_day + dt.timedelta(days=1), "holding_date")
-    w = (Window.partitionBy("fund_id").orderBy("holding_date")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    moved = F.sum(F.coalesce(F.col("__flow"), F.lit(0).cast("decimal(38,10)"))).over(w)
-    held = (grid.join(flows, ["fund_id", "holding_date"], "left")
-            .withColumn("units_held", (F.col("__open").cast("decimal(28,10)")
-                                       + moved.cast("decimal(28,10)")).cast("double")))
-    in_run = prices.filter(F.col("price_date").between(F.lit(first_day), F.lit(last_day)))
-    valued = asof_lookup(held, in_run, ["fund_id"], "holding_date", "price_date", ["unit_price"])
-    price = F.coalesce(F.col("unit_price"), F.col("__open_price"))
-    return valued.select("fund_id", "holding_date", "fund_name", "units_held", price.alias("unit_price"),
-                         (F.col("units_held") * price).alias("aum"))
-
-
 def run_days(investments: DataFrame, prices: DataFrame, funds: DataFrame, first_day, last_day, store: str,
              report_end) -> None:
     """Compute and store the days ``first_day`` to ``last_day`` (inclusive)
     of the report ending before ``report_end``, each as its own replaced
     partition."""
     first_day, last_day = as_date(first_day), as_date(last_day)
-    spark = investments.sparkSession
-    opening = _stored_day(spark, store, first_day - dt.timedelta(days=1)) if fs.exists(spark, store) else None
-    if opening is not None:
-        rows = carry_forward(opening, investments, prices, first_day, last_day)
-    else:
-        rows = daily_fund_aum(investments, prices, funds, first_day, last_day + dt.timedelta(days=1), report_end)
+    rows = daily_fund_aum(investments, prices, funds, first_day, last_day + dt.timedelta(days=1), report_end)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("holding_date").parquet(store))
 

@@ -87,3 +87,21 @@ def test_incremental_run_replaces_reruns_resumes_and_equals_the_full_report(spar
     assert incremental.first_missing_day(spark, store, start, end) is None
     full = holdings.daily_fund_aum(inv, clean, funds, start, end)
     assert _rows(incremental.read_store(spark, store)) == _rows(full)
+
+
+def test_incremental_run_counts_late_trades_and_new_funds(spark, tmp_out):
+    # Made-up ledger: after the first day is stored, a trade dated before it and one in a new fund arrive.
+    day = dt.date(2021, 3, 2)
+    columns = ("id bigint, state string, fund_id bigint, fund_price_on string, type string, fund_units double, "
+               "amount_pennies bigint, employee_id bigint")
+    first = [(1, "completed", 1, "2021-03-01", "BuyInvestment", 10.0, 100, 1)]
+    late = [(2, "completed", 1, "2021-02-26", "BuyInvestment", 5.0, 50, 1),
+            (3, "completed", 2, "2021-02-26", "BuyInvestment", 7.0, 70, 1)]
+    funds = spark.createDataFrame([(1, "one"), (2, "two")], "id bigint, fund_name string")
+    prices = spark.createDataFrame([(1, dt.date(2021, 2, 26), 2.0), (2, dt.date(2021, 2, 26), 3.0)],
+                                   "fund_id bigint, price_date date, unit_price double")
+    store, end = tmp_out + "/store", dt.date(2021, 3, 5)
+    incremental.run_day(spark.createDataFrame(first, columns), prices, funds, day - dt.timedelta(days=1), store, end)
+    incremental.run_day(spark.createDataFrame(first + late, columns), prices, funds, day, store, end)
+    held = {r.fund_id: r.units_held for r in incremental.read_store(spark, store).where(f"holding_date = '{day}'").collect()}
+    assert held == {1: 15.0, 2: 7.0}
