@@ -118,19 +118,23 @@ def test_shards_are_gapless_and_grow_into_the_new_one(documents):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
-def test_backoff_scores_equal_plain_counts(documents):
-    texts = {1: "the cat sat", 2: "the cat ran off", 3: "The  dog sat", 4: None, 5: "the cat sat", 6: "on on on"}
+@pytest.mark.parametrize("limit", [2_000_000, 5], ids=["one block", "many blocks and parts"])
+def test_backoff_scores_equal_plain_counts(documents, monkeypatch, limit):
+    monkeypatch.setattr(scoring, "BLOCK_WORDS", limit)
+    monkeypatch.setattr(scoring, "PART_WORDS", limit)
+    texts = {1: "the cat sat", 2: "the cat ran off the mat", 3: "The  dog sat", 4: None, 5: "the cat sat", 6: "on on on",
+             7: " ", None: "the Éclair", 2**60 + 1: "the éclair sat"}
     found = {r.doc_id: r for r in scoring.backoff_scores(documents(list(texts.items()))).collect()}
-    pairs = {i: Counter(zip(["^", *w], w)) for i, t in texts.items() if (w := re.split(r"\s+", t.lower()) if t else []) is not None}
-    everything = sum(pairs.values(), Counter())
-    for i, own in pairs.items():
-        score = 0
-        for (head, tail), n in own.items():
-            known = everything[head, tail] - n
-            heads = sum(c for (h, _), c in everything.items() if h == head)
-            tails = sum(c for (_, t), c in everything.items() if t == tail)
-            score += n * math.log(known / (heads - n) if known else 0.4 * max(tails - n, 0.5) / sum(everything.values()))
-        assert found[i].log_score == pytest.approx(score) and found[i].words == sum(own.values())
+    words = {i: ["^", *re.findall(r"\S+", (t or "").lower())] for i, t in texts.items()}
+    assert found.keys() == words.keys()
+    for i, own in words.items():
+        others = [w for j, w in words.items() if j != i]
+        single, pairs = Counter(x for w in others for x in w), Counter(p for w in others for p in zip(w, w[1:]))
+        size = sum(len(w) - 1 for w in others)
+        score = sum(math.log(pairs[h, t] / single[h] if pairs[h, t] else 0.4 * max(single[t], 0.5) / size)
+                    for h, t in zip(own, own[1:]))
+        assert found[i].log_score == pytest.approx(score) and found[i].words == len(own) - 1
+        assert found[i].per_word == (pytest.approx(score / (len(own) - 1)) if len(own) > 1 else None)
 
 
 def test_nearest_equals_brute_force(spark):
