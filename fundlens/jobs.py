@@ -306,9 +306,10 @@ LEDGER_AS_OF = dt.datetime(2022, 6, 30, 23, 59, 59, 999999, tzinfo=dt.timezone.u
 def trade_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a stored ledger table and return the stored result."""
     inv, upd = _t(spark, data_dir, "investments", "trade_updates")
-    path = work_dir(spark, "trade_updates_merge")
-    feed.trade_updates_merge(inv, upd).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = feed_stream.FeedLedger(spark, work_dir(spark, "trade_updates_merge"))
+    stored.initialise(inv, totals=False)
+    stored.merge(upd, 0)
+    return stored.ledger()
 
 
 def ledger_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

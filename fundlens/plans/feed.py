@@ -43,6 +43,12 @@ def fold_updates(updates: DataFrame) -> DataFrame:
     return u.groupBy(F.col("investment_id").alias("id")).agg(*aggs)
 
 
+def fold_states(changes: DataFrame) -> DataFrame:
+    """One row per id from the folded updates of several batches, the newest version of each field."""
+    newest = [[F.max_by(f, f"{f}__v").alias(f), F.max(f"{f}__v").alias(f"{f}__v")] for f in FIELDS]
+    return changes.groupBy("id").agg(*[column for pair in newest for column in pair])
+
+
 def merge_states(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Full outer merge of two register states by id, newest version per field."""
     a, b = current.alias("a"), changes.alias("b")

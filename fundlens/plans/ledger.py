@@ -138,24 +138,27 @@ def trade_rejection_rate(investments: DataFrame) -> DataFrame:
 
 def join_trades_employees(investments: DataFrame, employees: DataFrame) -> DataFrame:
     """Each trade with its employee's gender, industries and salary as stored,
-    nulls when the employee is unknown. Employee repeats never multiply a
-    trade: the employee side is reduced to one row per id first."""
-    t = investments.select("id", "employee_id").distinct()
-    e = (employees.select(F.col("id").alias("employee_id"), "gender", "industries", "salary")
-         .dropDuplicates(["employee_id"]))
-    return t.join(e, "employee_id", "left").select("id", "employee_id", "gender", "industries", "salary")
+    nulls when the employee is unknown. Repeats on either side never multiply
+    a trade. They are removed after the join: both its inputs are then plain
+    shuffles, which Spark splits where one account has very many trades."""
+    e = employees.select(F.col("id").alias("employee_id"), "gender", "industries", "salary")
+    joined = investments.select("id", "employee_id").join(e, "employee_id", "left")
+    return joined.select("id", "employee_id", "gender", "industries", "salary").dropDuplicates(["id", "employee_id"])
 
 
 def orphan_trades(investments: DataFrame, funds: DataFrame, employees: DataFrame) -> DataFrame:
-    """Trades naming a fund or an employee that the dimension tables lack."""
-    t = investments.select("id", "fund_id", "employee_id", "state").distinct()
-    f = funds.select(F.col("id").alias("fund_id")).distinct().withColumn("__f", F.lit(True))
-    e = employees.select(F.col("id").alias("employee_id")).distinct().withColumn("__e", F.lit(True))
+    """Trades naming a fund or an employee that the dimension tables lack.
+
+    Repeated rows are removed from the few orphans, not before the joins, so
+    that Spark can split an account or fund with very many trades."""
+    t = investments.select("id", "fund_id", "employee_id", "state")
+    f = funds.select(F.col("id").alias("fund_id"), F.lit(True).alias("__f"))
+    e = employees.select(F.col("id").alias("employee_id"), F.lit(True).alias("__e"))
     j = t.join(f, "fund_id", "left").join(e, "employee_id", "left")
     no_f, no_e = F.col("__f").isNull(), F.col("__e").isNull()
     missing = F.when(no_f & no_e, "both").when(no_f, "fund").when(no_e, "employee")
     return (j.withColumn("missing", missing).filter(F.col("missing").isNotNull())
-            .select("id", "fund_id", "employee_id", "state", "missing"))
+            .select("id", "fund_id", "employee_id", "state", "missing").distinct())
 
 
 def weekend_dated_trades(investments: DataFrame) -> DataFrame:

@@ -19,13 +19,14 @@ TRADE_COLS = [f.name for f in INVESTMENTS.fields]
 def check_trades(investments: DataFrame, funds: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per distinct trade id with its first failing rule (or null),
     its status and its parsed trade date, plus the trade's columns."""
-    rows = investments.select(*TRADE_COLS).distinct()
-    per_id = rows.groupBy("id").agg(F.count("*").alias("__versions"),
-                                    F.min(F.struct(*[c for c in TRADE_COLS if c != "id"])).alias("__row"))
-    t = per_id.select("id", "__versions", *[F.col(f"__row.{c}").alias(c) for c in TRADE_COLS if c != "id"])
-    f = funds.select(F.col("id").alias("fund_id")).distinct().withColumn("__fund", F.lit(True))
-    e = employees.select(F.col("id").alias("employee_id")).distinct().withColumn("__emp", F.lit(True))
-    t = t.join(f, "fund_id", "left").join(e, "employee_id", "left").withColumn("trade_date", parse_iso("fund_price_on"))
+    # Joined before repeats are removed, so that Spark can split an account with very many trades.
+    f = funds.select(F.col("id").alias("fund_id"), F.lit(True).alias("__fund"))
+    e = employees.select(F.col("id").alias("employee_id"), F.lit(True).alias("__emp"))
+    known = investments.select(*TRADE_COLS).join(f, "fund_id", "left").join(e, "employee_id", "left")
+    columns = [*[c for c in TRADE_COLS if c != "id"], "__fund", "__emp"]
+    per_id = known.select("id", *columns).distinct().groupBy("id").agg(
+        F.count("*").alias("__versions"), F.min(F.struct(*columns)).alias("__row"))
+    t = per_id.select("id", "__versions", "__row.*").withColumn("trade_date", parse_iso("fund_price_on"))
     reason = (F.when(F.col("__versions") > 1, "duplicate_id")
               .when(~F.coalesce(F.col("state").isin(*STATES), F.lit(False)), "bad_state")
               .when(~F.coalesce(F.col("type").isin(*TRADE_TYPES), F.lit(False)), "bad_type")

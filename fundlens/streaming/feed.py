@@ -1,21 +1,16 @@
 """Keep the ledger, daily fund flows and trade-state counts current while
 the trade change feed streams in.
 
-Each micro-batch (``foreachBatch``):
-
-1. folds its updates per trade id (``fold_updates``);
-2. reads the stored ledger state of the id buckets the batch touches
-   (partition pruning on ``bucket``);
-3. computes, for the touched trades, the change their update makes to the
-   flow and state-count totals (new contribution minus old) and writes it as
-   this batch's delta, unless a committed delta for the batch id exists;
-4. merges and rewrites only the touched buckets (dynamic partition overwrite).
-
-The ledger merge is idempotent, and a replayed batch finds its delta already
-committed and keeps the one computed before its ledger write, so a stop at
-any point followed by a restart from the checkpoint applies every update
-exactly once. Totals are the sum of all deltas; keys whose trade count sums
-to zero disappear, so a cancelled or re-dated trade leaves no trace.
+Nothing is rewritten in place. Each micro-batch (``foreachBatch``) folds its
+updates per trade id and appends them to a folder of its own, then writes what
+it changes in the flow and state-count totals (new contribution minus old). The
+ledger is merged on read: the newest snapshot with the changes since. Every so
+many batches the merged ledger is written as a new snapshot.
+
+A folder counts only once its write is complete, and a repeated batch writes the
+missing ones again from the same earlier state. So a stop at any point followed
+by a restart from the checkpoint applies every update exactly once. Totals are
+the sum of all deltas; keys whose trade count sums to zero disappear.
 """
 
 from __future__ import annotations
@@ -27,91 +22,94 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import parse_iso
 from fundlens.functions.trades import BUY_TYPES, SELL_TYPES
-from fundlens.plans.feed import FIELDS, fold_updates, ledger_view, merge_states, snapshot_state
+from fundlens.plans.feed import fold_states, fold_updates, ledger_view, merge_states, snapshot_state
 from fundlens.sources import fs
 from fundlens.sources.tables import TRADE_UPDATES
 
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+START = -1  # stands for the batch before the first
 
 
 class FeedLedger:
     """A ledger table kept current from the change feed, plus its delta tables.
 
-    ``root`` holds ``ledger/`` (register state partitioned by id bucket),
-    ``deltas/flows/`` and ``deltas/states/`` (one folder per batch) and
-    ``checkpoint/`` for the streaming query.
+    ``root`` holds ``snapshots/`` (the whole ledger up to a batch), ``changes/``,
+    ``flows/`` and ``states/`` (one folder per batch) and ``checkpoint/`` for the
+    streaming query. Snapshots but the newest, and the changes that it includes,
+    are no longer read and may be archived.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
-        self.ledger_path = f"{self.root}/ledger"
-        self.flows_path = f"{self.root}/deltas/flows"
-        self.states_path = f"{self.root}/deltas/states"
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 50):
+        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
         self.checkpoint_path = f"{self.root}/checkpoint"
 
-    # Initial load ---------------------------------------------------------------
+    def _batches(self, table: str) -> list[int]:
+        """Batches whose folder in ``table`` is complete, in order."""
+        names = fs.list_dirs(self.spark, f"{self.root}/{table}")
+        return sorted(int(n.partition("=")[2]) for n in names if fs.committed(self.spark, f"{self.root}/{table}/{n}"))
+
+    def _write(self, df: DataFrame, table: str, batch: int) -> None:
+        if batch not in self._batches(table):
+            df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch}")
 
-    def initialise(self, investments: DataFrame) -> None:
-        """Write the starting ledger and its contributions, once."""
-        if fs.committed(self.spark, self.ledger_path):
-            return
-        state = snapshot_state(investments).withColumn("bucket", _bucket(self.buckets))
-        self._write_delta(None, state, "init")
-        state.write.mode("overwrite").partitionBy("bucket").parquet(self.ledger_path)
+    def _read(self, table: str, batches: list[int]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{table}/batch={b}" for b in batches])
 
-    # Micro-batch ----------------------------------------------------------------
+    # Writing --------------------------------------------------------------------
+
+    def initialise(self, investments: DataFrame, totals: bool = True) -> None:
+        """Write the starting ledger and, unless only the ledger is wanted, its totals, once."""
+        self._write(snapshot_state(investments), "snapshots", START)
+        if totals:
+            self._write_totals(None, self._read("snapshots", [START]), START)
+
+    def merge(self, updates: DataFrame, batch_id: int) -> None:
+        """Add updates to the ledger. Updates that it already has change nothing."""
+        self._write(fold_updates(updates), "changes", batch_id)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = fold_updates(batch).withColumn("bucket", _bucket(self.buckets))
-        changes = changes.checkpoint(eager=True)
-        touched = [r[0] for r in changes.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self.state().filter(F.col("bucket").isin(touched))
-        merged = merge_states(current.drop("bucket"), changes.drop("bucket")).withColumn("bucket", _bucket(self.buckets))
-        merged = merged.checkpoint(eager=True)
-        ids = changes.select("id")
-        before = current.join(ids, "id", "left_semi")
-        after = merged.join(ids, "id", "left_semi")
-        self._write_delta(before, after, str(batch_id))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.ledger_path))
-
-    def _write_delta(self, before: DataFrame | None, after: DataFrame, name: str) -> None:
-        for path, contrib in ((self.flows_path, flow_contributions), (self.states_path, state_contributions)):
-            target = f"{path}/batch={name}"
-            if fs.committed(self.spark, target):
-                continue
-            parts = contrib(after, 1)
+        """Add one batch of the feed to the ledger and the totals."""
+        self.merge(batch, batch_id)
+        changes = self._read("changes", [batch_id])
+        before = self.state(batch_id).join(changes.select("id"), "id", "left_semi").persist()
+        try:
+            self._write_totals(before, merge_states(before, changes), batch_id)
+        finally:
+            before.unpersist()
+        if batch_id - self._batches("snapshots")[-1] >= self.compact_every:
+            self._write(self.state(), "snapshots", batch_id)
+
+    def _write_totals(self, before: DataFrame | None, after: DataFrame, batch: int) -> None:
+        for table, contributions in (("flows", flow_contributions), ("states", state_contributions)):
+            parts = contributions(after, 1)
             if before is not None:
-                parts = parts.unionByName(contrib(before, -1))
-            keys = [c for c in parts.columns if c not in ("net_units", "trades")]
-            aggs = [F.sum("trades").alias("trades")]
-            if "net_units" in parts.columns:
-                aggs.insert(0, F.sum("net_units").alias("net_units"))
-            parts.groupBy(*keys).agg(*aggs).write.mode("overwrite").parquet(target)
+                parts = parts.unionByName(contributions(before, -1))
+            sums = [c for c in ("net_units", "trades") if c in parts.columns]
+            keys = [c for c in parts.columns if c not in sums]
+            self._write(parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]), table, batch)
 
     # Reading --------------------------------------------------------------------
 
-    def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.ledger_path)
+    def state(self, before: int | None = None) -> DataFrame:
+        """The ledger with field versions, on request as it was before a batch."""
+        def earlier(table: str) -> list[int]:
+            return [b for b in self._batches(table) if before is None or b < before]
+
+        newest = earlier("snapshots")[-1]
+        ledger, since = self._read("snapshots", [newest]), [b for b in earlier("changes") if b > newest]
+        return merge_states(ledger, fold_states(self._read("changes", since))) if since else ledger
 
     def ledger(self) -> DataFrame:
         return ledger_view(self.state())
 
     def fund_flows(self) -> DataFrame:
-        d = self.spark.read.parquet(self.flows_path)
+        d = self._read("flows", self._batches("flows"))
         out = d.groupBy("fund_id", "trade_date").agg(F.sum("net_units").alias("net_units"),
                                                      F.sum("trades").alias("trades"))
         return out.filter(F.col("trades") != 0).select(
             "fund_id", "trade_date", F.col("net_units").cast("double").alias("net_units"), "trades")
 
     def state_counts(self) -> DataFrame:
-        d = self.spark.read.parquet(self.states_path)
+        d = self._read("states", self._batches("states"))
         out = d.groupBy("state").agg(F.sum("trades").alias("trades"))
         return out.filter(F.col("trades") != 0)
 

@@ -46,15 +46,31 @@ def test_stream_restarts_from_checkpoint_without_loss_or_double_apply(spark, sma
     assert _rows(led.state_counts()) == _rows(whole.state_counts())
 
 
-def test_replayed_batch_applies_once(spark, small_dir, tmp_out):
+def test_a_stop_during_any_write_loses_and_repeats_nothing(spark, small_dir, tmp_out):
     inv = read_table(spark, small_dir, "investments")
     upd = read_table(spark, small_dir, "trade_updates")
-    led = feed_stream.FeedLedger(spark, os.path.join(tmp_out, "replay"), buckets=4)
+    led = feed_stream.FeedLedger(spark, os.path.join(tmp_out, "replay"), compact_every=2)
     led.initialise(inv)
-    led.apply_batch(upd, 0)
-    first = (_rows(led.ledger()), _rows(led.fund_flows()), _rows(led.state_counts()))
-    led.apply_batch(upd, 0)
-    assert (_rows(led.ledger()), _rows(led.fund_flows()), _rows(led.state_counts())) == first
+    first, second = upd.filter("update_id % 2 = 0"), upd.filter("update_id % 2 = 1")
+    led.apply_batch(first, 0)
+    led.apply_batch(second, 1)
+
+    def tables():
+        return _rows(led.ledger()), _rows(led.fund_flows()), _rows(led.state_counts())
+
+    whole = tables()
+    assert whole[0] == _rows(feed.trade_updates_merge(inv, upd))
+    for stopped in (["snapshots"], ["snapshots", "states"], ["snapshots", "states", "flows"],
+                    ["snapshots", "states", "flows", "changes"]):
+        for table in stopped:
+            # What a stop leaves behind: some files of the folder, without the mark of a complete write.
+            folder = os.path.join(led.root, table, "batch=1")
+            os.remove(os.path.join(folder, "_SUCCESS"))
+            os.remove(os.path.join(folder, min(n for n in os.listdir(folder) if n.startswith("part"))))
+        led.apply_batch(second, 1)
+        assert tables() == whole
+    led.merge(upd, 2)
+    assert _rows(led.ledger()) == whole[0]
 
 
 def test_late_update_does_not_override_a_newer_one(spark):
