@@ -52,6 +52,10 @@ def monthly_fund_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.monthly_fund_flows(read_table(spark, data_dir, "investments"))
 
 
+def fund_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdings.fund_turnover(read_table(spark, data_dir, "investments"), dt.date(2021, 1, 1), REPORT_END)
+
+
 def fund_flows_by_holder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inv, emp = _t(spark, data_dir, "investments", "employees")
     return ledger.fund_flows_by_holder_profile(inv, emp)
@@ -237,6 +241,11 @@ def employer_pay_gap_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.employer_pay_gap_return(read_table(spark, data_dir, "employees"))
 
 
+def savings_rate_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    emp, inv = _t(spark, data_dir, "employees", "investments")
+    return workforce.savings_rate_by_gender(emp, inv)
+
+
 def investment_participation_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     emp, inv = _t(spark, data_dir, "employees", "investments")
     return workforce.investment_participation_by_gender(emp, inv)
@@ -339,17 +348,18 @@ def streaming_trade_state_counts(spark: SparkSession, data_dir: str) -> DataFram
 INPUT_TABLES = ("investments", "fund_prices", "funds", "employees")
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in INPUT_TABLES}
-
-
-def aum_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run.run_reports(spark, _inputs(spark, data_dir), REPORT_START, REPORT_END, work_dir(spark, "aum_report_run"))
+def aum_report_run(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END,
+                   out_dir: str | None = None, file_format: str = "parquet") -> DataFrame:
+    """Write the five reports to ``out_dir``, replacing earlier ones there; by default to a new work folder."""
+    return run.run_reports(spark, run.read_inputs(spark, data_dir, file_format), start, end,
+                           out_dir or work_dir(spark, "aum_report_run"))
 
 
-def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run.export_csv(spark, _inputs(spark, data_dir), REPORT_START, REPORT_END,
-                          work_dir(spark, "report_csv_export"))
+def report_csv_export(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END,
+                      out_dir: str | None = None, file_format: str = "parquet") -> DataFrame:
+    """The same reports as CSV files, read back and compared."""
+    return run.export_csv(spark, run.read_inputs(spark, data_dir, file_format), start, end,
+                          out_dir or work_dir(spark, "report_csv_export"))
 
 
 def input_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +368,7 @@ def input_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    built = run.build_reports(spark, _inputs(spark, data_dir), REPORT_START, REPORT_END)
+    built = run.build_reports(spark, run.read_inputs(spark, data_dir), REPORT_START, REPORT_END)
     return quality.output_report_checks(spark, built["units_per_fund_per_employee"],
                                         built["unit_price_per_fund_per_day"], built["aum_per_fund_per_day"],
                                         REPORT_START, REPORT_END)

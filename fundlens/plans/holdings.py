@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.dates import as_date
 from fundlens.functions.text import gender_or_unknown
-from fundlens.functions.trades import exact_sum
+from fundlens.functions.trades import BUY_TYPES, SELL_TYPES, exact_sum
 from fundlens.operators.asof import asof_lookup
 from fundlens.plans.ledger import fund_names, settled_flows
 from fundlens.plans.prices import fund_day_grid, price_on_or_before
@@ -55,6 +55,39 @@ def daily_fund_holdings(investments: DataFrame, start, end, report_end=None) ->
     return j.select("fund_id", "holding_date", units.cast("double").alias("units_held"))
 
 
+def fund_turnover(investments: DataFrame, start, end) -> DataFrame:
+    """Units bought and sold per fund and month of ``[start, end)`` over the
+    average units held in the month, null when next to nothing was held.
+
+    ``start`` and ``end`` are the first days of months. The average counts every
+    day of the month: a trade's units weigh as many days as were left when it was
+    made, so no row per day is needed. Trades before ``start`` open the balance.
+    """
+    start, end = as_date(start), as_date(end)
+    inside = F.col("trade_date") >= F.lit(start)
+    day = F.greatest(F.col("trade_date"), F.lit(start))
+    exact, units = F.col("signed_units").cast("decimal(28,10)"), F.coalesce("fund_units", F.lit(0.0))
+    monthly = (settled_flows(investments).filter(F.col("trade_date") < F.lit(end))
+               .groupBy("fund_id", F.trunc(day, "month").alias("flow_month"))
+               .agg(exact_sum(F.when(inside & F.col("type").isin(*BUY_TYPES), units)).alias("bought"),
+                    exact_sum(F.when(inside & F.col("type").isin(*SELL_TYPES), units)).alias("sold"),
+                    F.sum(exact).alias("net"),
+                    F.sum(exact * (F.datediff(F.last_day(day), day) + 1)).alias("unit_days")))
+    # A fund has one row per month at most, so its months fit in one map.
+    sums = F.struct("bought", "sold", "net", "unit_days")
+    funds = monthly.groupBy("fund_id").agg(F.map_from_entries(F.collect_list(F.struct("flow_month", sums))).alias("of"))
+    months = F.sequence(F.lit(start), F.date_sub(F.lit(end), 1), F.expr("interval 1 month"))
+    grid = funds.select("fund_id", "of", F.explode(months).alias("flow_month")).select(
+        "fund_id", "flow_month", F.try_element_at("of", F.col("flow_month")).alias("m")).select("fund_id", "flow_month", "m.*")
+    earlier = Window.partitionBy("fund_id").orderBy("flow_month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum("net").over(earlier).cast("double"), F.lit(0.0))
+    within = F.coalesce(F.col("unit_days").cast("double"), F.lit(0.0)) / F.dayofmonth(F.last_day("flow_month"))
+    out = grid.select("fund_id", "flow_month", F.coalesce("bought", F.lit(0.0)).alias("units_bought"),
+                      F.coalesce("sold", F.lit(0.0)).alias("units_sold"), (opening + within).alias("average_units"))
+    return out.withColumn("turnover", F.when(F.col("average_units") > HELD_EPSILON, (
+        F.col("units_bought") + F.col("units_sold")) / F.col("average_units")))
+
+
 def holding_periods(investments: DataFrame, start, end) -> DataFrame:
     """Units held per (fund, employee) as periods of unchanged holding.
 

@@ -36,7 +36,9 @@ def missing_weekdays(spark: SparkSession, fund_prices: DataFrame, start, end) ->
 
 
 def input_data_checks(spark: SparkSession, tables: dict[str, DataFrame], start, end) -> DataFrame:
-    return column_violations(spark, tables).unionByName(missing_weekdays(spark, tables["fund_prices"], start, end))
+    """Both input checks. Prices without a date column are a column violation; their days can't be checked."""
+    found, prices = column_violations(spark, tables), tables["fund_prices"]
+    return found.unionByName(missing_weekdays(spark, prices, start, end)) if "amount_on" in prices.columns else found
 
 
 def missing_report_days(spark: SparkSession, report: DataFrame, name: str, start, end,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.dates import as_date
 from fundlens.plans import ledger, prices, quality, reports, workforce
 from fundlens.sources.csv import read_csv, write_csv
+from fundlens.sources.tables import SCHEMAS
 
 # Written report names and the labels of their columns.
 REPORT_NAMES = ["units_per_fund_per_employee", "unit_price_per_fund_per_day", "aum_per_fund_per_day",
@@ -26,6 +27,24 @@ LABELS = {
 }
 
 
+def read_inputs(spark: SparkSession, folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
+    """The four input tables, ``<table>.parquet`` or ``<table>.csv``, with declared
+    schemas. Fails if the columns in the files differ from the expected ones."""
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"unknown input format: {file_format}")
+    paths = {name: f"{folder}/{name}.{file_format}" for name in quality.EXPECTED_COLUMNS}
+    stop_on_other_columns(spark, {n: spark.read.format(file_format).options(header=True).load(p) for n, p in paths.items()})
+    if file_format == "csv":
+        return {name: read_csv(spark, path, SCHEMAS[name]) for name, path in paths.items()}
+    return {name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in paths.items()}
+
+
+def stop_on_other_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    bad = quality.column_violations(spark, tables).collect()
+    if bad:
+        raise ValueError("input columns differ: " + "; ".join(f"{r.table_name}: {r.detail}" for r in bad))
+
+
 def build_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end,
                   cached: list[DataFrame] | None = None) -> dict[str, DataFrame]:
     """The five reports as DataFrames (snake_case columns). Fails on an
@@ -35,9 +54,7 @@ def build_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end,
     start, end = as_date(start), as_date(end)
     if end <= start:
         raise ValueError(f"empty report range: {start} to {end}")
-    bad = quality.column_violations(spark, tables).collect()
-    if bad:
-        raise ValueError("input columns differ: " + "; ".join(f"{r.table_name}: {r.detail}" for r in bad))
+    stop_on_other_columns(spark, tables)
     net = ledger.net_trades(tables["investments"], tables["funds"]).persist()
     clean = prices.clean_prices(tables["fund_prices"]).persist()
     if cached is not None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.text import gender_or_unknown, normalise_gender
+from fundlens.functions.trades import settled_dated
 from fundlens.operators.rank import positions_in_groups, running_totals
 
 
@@ -170,6 +171,33 @@ def investment_participation_by_gender(employees: DataFrame, investments: DataFr
     return g.withColumn("participation", F.col("investors") / F.col("staff"))
 
 
+def savings_rate_by_gender(employees: DataFrame, investments: DataFrame) -> DataFrame:
+    """Money invested per calendar year over salary, per gender and industry.
+
+    Staff without a purchase in a year have a rate of 0 in it. Trades are summed
+    per employee and year before the join, and staff are counted once per group,
+    so no row per employee and year is made for those who save nothing.
+    """
+    staff = (unique_employees(employees).filter("salary > 0")
+             .select("id", "salary", gender_or_unknown("gender").alias("gender"), F.col("industries").alias("industry")))
+    buys = settled_dated(investments.filter("type = 'BuyInvestment'"))
+    invested = (buys.select(*investments.columns, "trade_date").distinct()
+                .groupBy(F.col("employee_id").alias("id"), F.year("trade_date").alias("year"))
+                .agg((F.coalesce(F.sum("amount_pennies"), F.lit(0)) / 100).alias("money")))
+    rates = staff.join(invested, "id").withColumn("rate", F.col("money") / F.col("salary"))
+    saver = F.when(F.col("rate") > 0, F.col("rate"))
+    saved = rates.groupBy("year", "gender", "industry").agg(
+        F.count(saver).alias("savers"), F.sum("rate").alias("rates"), F.median(saver).alias("median_saver_rate")).alias("s")
+    groups = staff.groupBy("gender", "industry").agg(F.count("*").alias("staff"), F.avg("salary").alias("mean_salary"))
+    years = [r.year for r in buys.select(F.year("trade_date").alias("year")).distinct().collect()]  # calendar years
+    g = groups.withColumn("year", F.explode(F.lit(years).cast("array<int>"))).alias("g")
+    same = ((F.col("g.year") == F.col("s.year")) & (F.col("g.gender") == F.col("s.gender"))
+            & F.col("g.industry").eqNullSafe(F.col("s.industry")))
+    return g.join(saved, same, "left").select(
+        "g.year", "g.gender", "g.industry", "staff", F.coalesce("savers", F.lit(0)).alias("savers"), "mean_salary",
+        (F.coalesce("rates", F.lit(0.0)) / F.col("staff")).alias("mean_rate"), "median_saver_rate")
+
+
 def approx_salary_quantiles(employees: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate salary deciles and quartiles per gender ('Unknown' for the rest)."""
     e = (unique_employees(employees).withColumn("gender", gender_or_unknown("gender"))

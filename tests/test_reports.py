@@ -1,8 +1,8 @@
 import datetime as dt
 
-from fundlens.plans import ledger, prices, reports
+from fundlens.plans import holdings, ledger, prices, reports, workforce
 
-from builders import funds, investments, prices as price_rows, trade
+from builders import employees, funds, investments, prices as price_rows, trade
 
 D = dt.date
 
@@ -89,3 +89,32 @@ def test_unknown_first_fund_takes_its_name_from_below_and_the_leading_day_copies
         (D(2021, 1, 5), "Alpha", 1.0, 3),
         (D(2021, 1, 5), "Alpha", 3.0, 5),
     ]
+
+
+def test_turnover_averages_units_over_every_day_of_the_month(spark):
+    inv = investments(spark, [
+        trade(1, date="2020-12-10", units=10.0),  # opens the balance
+        trade(2, date="2021-01-22", units=31.0), trade(2, date="2021-01-22", units=31.0),
+        trade(3, date="2021-03-31", units=41.0, type="SellInvestment"),
+        trade(4, fund=2, date="2021-02-15", units=14.0), trade(5, fund=2, date="2021-04-01", units=1.0)])
+    got = {(r.fund_id, r.flow_month.month): tuple(r)[2:] for r in
+           holdings.fund_turnover(inv, D(2021, 1, 1), D(2021, 4, 1)).collect()}
+    assert got == {
+        (1, 1): (31.0, 0.0, 20.0, 1.55),  # 10 held all month and 31 on 10 of its 31 days
+        (1, 2): (0.0, 0.0, 41.0, 0.0),
+        (1, 3): (0.0, 41.0, 41 * 30 / 31, 41 / (41 * 30 / 31)),
+        (2, 1): (0.0, 0.0, 0.0, None), (2, 2): (14.0, 0.0, 7.0, 2.0), (2, 3): (0.0, 0.0, 14.0, 0.0)}
+
+
+def test_savings_rate_counts_all_staff_each_year(spark):
+    staff = employees(spark, [(1, " female", None, 100, None, None), (2, "Female", None, 200, None, None),
+                              (2, "Female", None, 200, None, None), (3, "Male", None, 100, None, "IT"),
+                              (4, "Male", None, 0, None, "IT")])
+    inv = investments(spark, [
+        trade(1, emp=1, date="2021-02-01", pennies=1000), trade(2, emp=1, date="2021-03-01", pennies=1000),
+        trade(3, emp=4, date="2021-03-01", pennies=1000), trade(4, emp=3, date="2022-03-01", pennies=500),
+        trade(5, emp=3, date="2022-03-01", pennies=500, type="SellInvestment"),
+        trade(6, emp=3, date="2023-03-01", pennies=500, state="rejected")])
+    assert {tuple(r) for r in workforce.savings_rate_by_gender(staff, inv).collect()} == {
+        (2021, "Female", None, 2, 1, 150.0, 0.1, 0.2), (2021, "Male", "IT", 1, 0, 100.0, 0.0, None),
+        (2022, "Female", None, 2, 0, 150.0, 0.0, None), (2022, "Male", "IT", 1, 1, 100.0, 0.05, 0.05)}

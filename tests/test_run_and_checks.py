@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fundlens import jobs
 from fundlens.plans import quality, run
 from fundlens.sources.csv import read_csv, write_csv
 from fundlens.sources.tables import read_table
@@ -94,3 +95,23 @@ def test_csv_export_counts_rows_read_back(spark, inputs, tmp_out):
     assert counts == {n: built[n].count() for n in run.REPORT_NAMES}
     header = open(sorted(glob.glob(os.path.join(out, "aum_per_fund_per_day", "part-*")))[0]).readline()
     assert header.strip() == "Date,Fund Id,Fund Name,AUM(value of fund units)"
+
+
+def test_run_reads_csv_stops_on_a_renamed_column_and_replaces_its_reports(spark, small_dir, tmp_out):
+    tables = run.read_inputs(spark, small_dir)
+    for name, df in tables.items():
+        write_csv(df, f"{tmp_out}/csv/{name}.csv")
+        (df.withColumnRenamed("fund_name", "name") if name == "funds" else df).write.parquet(f"{tmp_out}/renamed/{name}.parquet")
+    start, end, out = dt.date(2021, 1, 4), dt.date(2021, 2, 1), f"{tmp_out}/reports"
+    first = jobs.aum_report_run(spark, small_dir, start, end, out).collect()
+    again = jobs.aum_report_run(spark, f"{tmp_out}/csv", start, end, out, file_format="csv").collect()
+    assert sorted(again) == sorted(first)
+    with pytest.raises(ValueError, match="funds: id,name"):
+        jobs.aum_report_run(spark, f"{tmp_out}/renamed", start, end, out)
+
+
+def test_a_missing_date_column_is_a_violation(spark, small_dir):
+    tables = run.read_inputs(spark, small_dir)
+    tables["fund_prices"] = tables["fund_prices"].drop("amount_on")
+    found = quality.input_data_checks(spark, tables, "2021-01-04", "2021-02-01").collect()
+    assert [tuple(r) for r in found] == [("fund_prices", "columns", "id,fund_id,unit_value_pounds")]
