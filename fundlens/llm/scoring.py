@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from fundlens.llm.store import staged
 
 BACKOFF = 0.4
-BLOCK_WORDS = 2_000_000  # of texts that are counted and scored together
-PART_WORDS = 4_000_000  # of the corpus for each part of the count table
+BLOCK_WORDS = 1_000_000  # of texts that are counted and scored together
+PART_WORDS = 2_000_000  # of the corpus for each part of the count table
 START = bytes(8)  # stands before a text's first word
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
