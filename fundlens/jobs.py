@@ -430,17 +430,19 @@ def pay_gap_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train(spark, _filings(spark, data_dir), work_dir(spark, "pay_gap_model"))
 
 
-def pay_gap_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _saved_model(spark: SparkSession, filings: DataFrame, path: str | None):
+    """The model at ``path``; without one, a model is first trained on the filings and saved."""
+    if not path:
+        path = work_dir(spark, "pay_gap_model")
+        model.train(spark, filings, path)
+    return model.load_model(spark, path)
+
+
+def pay_gap_model_residuals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     f = _filings(spark, data_dir)
-    path = work_dir(spark, "pay_gap_model")
-    model.train(spark, f, path)
-    fitted, codes = model.load_model(spark, path)
-    return model.residuals_by_year_and_size(fitted, codes, f)
+    return model.residuals_by_year_and_size(*_saved_model(spark, f, model_path), f)
 
 
-def predict_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_pay_gap(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     f = _filings(spark, data_dir)
-    path = work_dir(spark, "pay_gap_model")
-    model.train(spark, f, path)
-    fitted, codes = model.load_model(spark, path)
-    return model.predict(fitted, codes, f)
+    return model.predict(*_saved_model(spark, f, model_path), f)

@@ -9,6 +9,7 @@ The training rows stay partitioned and cached on the executors.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +28,6 @@ DROPPED_BY_NAME = ["company_link_to_gpg_info", "responsible_person"]
 LEADING_DROPPED, TRAILING_DROPPED = 6, 4
 TRAIN_FRACTION, VALIDATION_FRACTION = 0.8, 0.2
 SPLIT_SEED, VALIDATION_SEED = 0, 1
-# Rows per task in each solver pass.
-ROWS_PER_TASK = 1_000_000
 
 
 def model_columns(columns: list[str]) -> list[str]:
@@ -218,22 +217,14 @@ def fit_least_absolute(rows: DataFrame, features: list[str], label: str = LABEL,
     from least squares, each round refits with weights ``1 / max(|r|, floor)``
     from the previous residuals, which minimises the absolute error at
     convergence. Each round is one pass over the cached standardised rows;
-    the best fit seen (by mean absolute error) is returned.
+    the best fit seen (by mean absolute error) is returned. A fit that still
+    changes after ``max_iter`` rounds gives a warning.
     """
     means, sds = _moments_arrays(rows, features)
     z = _standardised_rows(rows, features, label, means, sds).persist()
     try:
         k = len(features)
         xtx, xty, _ = _normal_equations(z, k, None, floor)
-        # Every round is one pass over the cached rows; size their partitions
-        # to the row count so small inputs do not pay for idle tasks.
-        n = int(round(xtx[0, 0]))
-        parts = max(1, -(-n // ROWS_PER_TASK))
-        if parts < z.rdd.getNumPartitions():
-            narrow = z.coalesce(parts).persist()
-            narrow.count()
-            z.unpersist()
-            z = narrow
         beta = _solve(xtx, xty)
         best, best_mae, last_mae = beta, None, None
         for _ in range(max_iter):
@@ -247,6 +238,8 @@ def fit_least_absolute(rows: DataFrame, features: list[str], label: str = LABEL,
                 break
             last_mae = mae
             beta = _solve(xtx, xty)
+        else:
+            warnings.warn(f"the fit still changed after {max_iter} rounds; its error is {best_mae}", stacklevel=2)
         return LinearModel(features, means, sds, best[1:], float(best[0]))
     finally:
         z.unpersist()
@@ -284,7 +277,7 @@ def predict(model: LinearModel, codes: DataFrame, pay_gap_returns: DataFrame) ->
 
 def train(spark: SparkSession, pay_gap_returns: DataFrame, path: str | None = None) -> DataFrame:
     """Code, split, standardise on training rows, fit least absolute error,
-    score each split and (with ``path``) save the model and codes."""
+    score each split and (with ``path``) save the model, codes and errors."""
     codes = ordinal_codes(pay_gap_returns).persist()
     features = feature_names(pay_gap_returns.columns)
     rows = with_split(complete_rows(pay_gap_returns, codes)).persist()
@@ -294,9 +287,13 @@ def train(spark: SparkSession, pay_gap_returns: DataFrame, path: str | None = No
             save_model(spark, model, codes, path)
         scored = rows.withColumn("__err", F.abs(F.col(LABEL) - model.prediction()))
         out = scored.groupBy("split_name").agg(F.count("*").alias("row_count"), F.avg("__err").alias("mae"))
-        return spark.createDataFrame(out.collect(), out.schema)
+        errors = spark.createDataFrame(out.collect(), out.schema)  # a row per split
+        if path:
+            errors.coalesce(1).write.mode("overwrite").parquet(f"{path}/errors")
+        return errors
     finally:
         rows.unpersist()
+        codes.unpersist()
 
 
 def residuals_by_year_and_size(model: LinearModel, codes: DataFrame, pay_gap_returns: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fundlens import jobs
 from fundlens.plans import model
 from fundlens.sources.tables import read_table
 
@@ -126,3 +127,17 @@ def test_residuals_by_year_and_size_add_up_to_the_test_error(spark, filings, tmp
     weighted = sum(g["test_rows"] * g["mae"] for g in groups) / rows
     assert weighted == pytest.approx(scores["test"]["mae"], rel=1e-9)
     assert all(g["mae"] >= abs(g["mean_error"]) - 1e-9 for g in groups)
+
+
+def test_prediction_from_a_saved_model_trains_nothing(spark, filings, small_dir, tmp_out, monkeypatch):
+    errors = {tuple(r) for r in model.train(spark, filings, tmp_out + "/model").collect()}
+    assert {tuple(r) for r in spark.read.parquet(tmp_out + "/model/errors").collect()} == errors
+    monkeypatch.setattr(model, "train", None)
+    assert jobs.predict_pay_gap(spark, small_dir, tmp_out + "/model").count() > 0
+
+
+def test_a_fit_that_still_changes_gives_a_warning(spark):
+    x1, x2, _, y = _made_up_rows()
+    rows = spark.createDataFrame([tuple(map(float, r)) for r in zip(x1, x2, y)], "a double, b double, gap double")
+    with pytest.warns(UserWarning, match="still changed after 2 rounds"):
+        model.fit_least_absolute(rows, ["a", "b"], "gap", max_iter=2)
