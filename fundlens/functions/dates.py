@@ -72,11 +72,3 @@ def weekdays(spark: SparkSession, start, end, col: str = "date") -> DataFrame:
 
 def day_count(start, end) -> int:
     return max((as_date(end) - as_date(start)).days, 0)
-
-
-def month_ends(spark: SparkSession, first_month, last_month, col: str = "statement_date") -> DataFrame:
-    """Last calendar day of each month from ``first_month`` to ``last_month``."""
-    first, last = as_date(first_month).replace(day=1), as_date(last_month).replace(day=1)
-    months = (last.year - first.year) * 12 + last.month - first.month + 1
-    return spark.range(max(months, 0), numPartitions=1).select(
-        F.last_day(F.add_months(F.lit(first), F.col("id").cast("int"))).alias(col))

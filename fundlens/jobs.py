@@ -32,6 +32,14 @@ def _clean_prices(spark, data_dir):
     return prices.clean_prices(read_table(spark, data_dir, "fund_prices"))
 
 
+def _netted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Netted trades, written once: a report reads them in several steps, the ledger only here."""
+    path = work_dir(spark, "net_trades")
+    found = net_trades(spark, data_dir)
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 # Ledger ---------------------------------------------------------------------------
 
 def trade_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,13 +213,11 @@ def monthly_employee_statements(spark: SparkSession, data_dir: str) -> DataFrame
 # Daily reports --------------------------------------------------------------------
 
 def units_per_fund_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
-    inv, funds = _t(spark, data_dir, "investments", "funds")
-    return reports.units_per_fund_per_employee(ledger.net_trades(inv, funds), spark, REPORT_START, REPORT_END)
+    return reports.units_per_fund_per_employee(_netted(spark, data_dir), spark, REPORT_START, REPORT_END)
 
 
 def aum_per_fund_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    inv, funds = _t(spark, data_dir, "investments", "funds")
-    return reports.aum_per_fund_per_day(ledger.net_trades(inv, funds), _clean_prices(spark, data_dir), spark,
+    return reports.aum_per_fund_per_day(_netted(spark, data_dir), _clean_prices(spark, data_dir), spark,
                                         REPORT_START, REPORT_END)
 
 

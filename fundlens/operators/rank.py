@@ -1,72 +1,31 @@
-"""Exact row positions inside groups that may be very large.
-
-``row_number()`` over ``Window.partitionBy(group)`` sorts a whole group in
-one task. Here the ordering column is cut into buckets at approximate
-quantiles, rows are numbered inside each (group, bucket), and each bucket
-adds the row count of the group's earlier buckets. A bucket holds about
-``rows_per_bucket`` rows whatever the size of the group, and the offset
-table has one row per (group, bucket).
-"""
+"""The value at a position of a very large column, found by counting."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1 << 20
-MAX_BUCKETS = 4096
-
-
-def positions_in_groups(rows: DataFrame, group: str, order: str, out: str = "position",
-                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """``rows`` with ``out``: the 1-based position of each row in its
-    ``group`` by ``order``, whose values must be unique within a group."""
-    r = _with_buckets(rows, order, rows_per_bucket)
-    counts = r.groupBy(group, "__bucket").agg(F.count("*").alias("__rows"))
-    earlier = Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "__bucket", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__off"))
-    inner = F.row_number().over(Window.partitionBy(group, "__bucket").orderBy(order))
-    # At most MAX_BUCKETS rows per group: a bounded broadcast. A null group
-    # is a group of its own, so the keys match null-safely.
-    offsets = offsets.select(F.col(group).alias("__g"), F.col("__bucket").alias("__b"), "__off")
-    r = r.withColumn("__inner", inner)
-    cond = r[group].eqNullSafe(offsets["__g"]) & (r["__bucket"] == offsets["__b"])
-    return (r.join(F.broadcast(offsets), cond)
-            .withColumn(out, F.col("__off") + F.col("__inner"))
-            .drop("__g", "__b", "__bucket", "__off", "__inner"))
+RANGES = 1024
 
 
-def running_totals(rows: DataFrame, order: str, value: str, out: str = "before",
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """``rows`` with ``out``: the sum of ``value`` over all rows that come
-    strictly earlier in ``order`` (whose values must be unique).
+def value_at(rows: DataFrame, column: str, position: int) -> tuple[float, int]:
+    """The ``position``-th smallest value (from 1) of a numeric column without
+    nulls, and how many rows have a smaller one.
 
-    The same bucketing as ``positions_in_groups``: a running sum inside each
-    bucket of about ``rows_per_bucket`` rows, plus the totals of the earlier
-    buckets from a table of at most MAX_BUCKETS rows.
+    Each step counts the rows of 1024 equal ranges between the lowest and the
+    highest value, and goes on inside the range that holds the position. Nothing
+    is sorted, and only these counts reach the driver, however many rows there are.
     """
-    r = _with_buckets(rows, order, rows_per_bucket)
-    totals = r.groupBy("__bucket").agg(F.sum(value).alias("__t"))
-    # One row per bucket: the only unpartitioned window, bounded by MAX_BUCKETS.
-    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col("__bucket").alias("__b"), F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__off"))
-    inner = F.sum(value).over(Window.partitionBy("__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-    r = r.withColumn("__inner", F.coalesce(inner, F.lit(0)))
-    return (r.join(F.broadcast(offsets), r["__bucket"] == offsets["__b"])
-            .withColumn(out, F.col("__off") + F.col("__inner"))
-            .drop("__b", "__bucket", "__off", "__inner"))
-
-
-def _with_buckets(rows: DataFrame, order: str, rows_per_bucket: int) -> DataFrame:
-    """``rows`` with ``__bucket``: the index of its ``order`` range, cut at
-    approximate quantiles into buckets of about ``rows_per_bucket`` rows."""
-    n = rows.count()
-    buckets = min(MAX_BUCKETS, max(1, -(-n // rows_per_bucket)))
-    cuts = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(rows.approxQuantile(order, probs, 1.0 / (4 * buckets))))
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + (F.col(order) > F.lit(c)).cast("int")
-    return rows.withColumn("__bucket", bucket)
+    value, before = F.col(column), 0
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        part = F.least(F.floor((value - F.lit(low)) / F.lit((high - low) / RANGES)), F.lit(RANGES - 1))
+        ranges = (rows.filter(value.between(low, high)).groupBy(part.alias("part"))
+                  .agg(F.count("*").alias("count"), F.min(value).alias("low"), F.max(value).alias("high"))
+                  .orderBy("part").collect())
+        for found in ranges:
+            if before + found["count"] >= position:
+                break
+            before += found["count"]
+        low, high = found["low"], found["high"]
+    return low, before

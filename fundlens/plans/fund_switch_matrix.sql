@@ -13,7 +13,7 @@ clean AS (
   FROM usable WHERE price_date IS NOT NULL AND price IS NOT NULL GROUP BY fund_id, price_date),
 legs AS (
   SELECT l.id, l.employee_id, l.trade_date, l.type, l.fund_id, l.fund_units, l.fund_units * c.unit_price AS value,
-         row_number() OVER (PARTITION BY l.employee_id, l.trade_date, l.type ORDER BY l.id) AS pair_no
+         lead(l.id) OVER (PARTITION BY l.employee_id, l.trade_date ORDER BY l.id) AS next_id
   FROM settled l LEFT JOIN clean c ON c.fund_id = l.fund_id AND c.price_date = l.trade_date
   WHERE l.trade_date IS NOT NULL AND l.type IN ('SwitchSellInvestment', 'SwitchBuyInvestment')),
 s AS (SELECT * FROM legs WHERE type = 'SwitchSellInvestment'),
@@ -23,5 +23,5 @@ SELECT CAST(date_trunc('month', s.trade_date) AS DATE) AS switch_month, s.fund_i
        SUM(s.fund_units) AS units_sold, SUM(b.fund_units) AS units_bought,
        SUM(s.value) AS value_sold, SUM(b.value) AS value_bought,
        COUNT(*) FILTER (WHERE s.value IS NULL OR b.value IS NULL) AS unpriced_switches
-FROM s JOIN b ON s.employee_id = b.employee_id AND s.trade_date = b.trade_date AND s.pair_no = b.pair_no
+FROM s JOIN b ON s.employee_id = b.employee_id AND s.trade_date = b.trade_date AND s.next_id = b.id
 GROUP BY ALL

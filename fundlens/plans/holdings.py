@@ -18,21 +18,43 @@ from fundlens.functions.text import gender_or_unknown
 from fundlens.functions.trades import BUY_TYPES, SELL_TYPES, exact_sum
 from fundlens.operators.asof import asof_lookup
 from fundlens.plans.ledger import fund_names, settled_flows
-from fundlens.plans.prices import fund_day_grid, price_on_or_before
+from fundlens.plans.prices import price_on_or_before
 
 # Balances closer to zero than this count as no position.
 HELD_EPSILON = 0.000001
 
 
-def _folded_flows(flows: DataFrame, keys: list[str], start, end) -> DataFrame:
-    """Net signed units per (keys, day) for days before ``end``; flows before
-    ``start`` are folded onto ``start`` as the opening balance."""
-    start, end = as_date(start), as_date(end)
-    f = flows.filter(F.col("trade_date") < F.lit(end))
-    day = F.greatest(F.col("trade_date"), F.lit(start))
+def _folded_flows(flows: DataFrame, keys: list[str], start, end, report_end=None) -> DataFrame:
+    """Net signed units per (keys, day) for days before ``end``. Flows before
+    ``start`` are folded onto ``start`` as the opening balance, and those from
+    ``end`` up to ``report_end`` onto ``end``, where they name a key but count for no day."""
+    start, end, upto = as_date(start), as_date(end), as_date(report_end or end)
+    f = flows.filter(F.col("trade_date") < F.lit(upto))
+    day = F.least(F.greatest(F.col("trade_date"), F.lit(start)), F.lit(end))
     return f.groupBy(*keys, day.alias("day")).agg(exact_sum("signed_units").alias("flow"))
 
 
+def _balances(flows: DataFrame, keys: list[str], start, end) -> DataFrame:
+    """Periods of unchanged balance per key in ``[start, end)``, from flows that
+    ``_folded_flows`` folded. A key's days before its first flow are a period of 0.
+
+    Each flow opens the period up to the next one, so neither a list of keys nor
+    a second read of the ledger is needed.
+    """
+    start, last = as_date(start), as_date(end) - dt.timedelta(days=1)
+    w = Window.partitionBy(*keys).orderBy("day")
+    flow = F.coalesce(F.col("flow").cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))
+    units = F.sum(flow).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
+    own = F.struct(F.col("day").alias("valid_from"),
+                   F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(last)).alias("valid_to"),
+                   units.alias("units_held"))
+    before = F.struct(F.lit(start).alias("valid_from"), F.date_sub("day", 1).alias("valid_to"),
+                      F.lit(0.0).alias("units_held"))
+    late = F.lag("day").over(w).isNull() & (F.col("day") > F.lit(start))
+    periods = flows.select(*keys, F.when(late, F.array(before, own)).otherwise(F.array(own)).alias("periods"))
+    return periods.select(*keys, F.inline("periods")).filter("valid_from <= valid_to")
+
+
 def daily_fund_holdings(investments: DataFrame, start, end, report_end=None) -> DataFrame:
     """Units held per fund on every day of ``[start, end)``, accumulating all
     earlier flows (including those before ``start``); 0 before the first.
@@ -41,18 +63,10 @@ def daily_fund_holdings(investments: DataFrame, start, end, report_end=None) ->
     ``end``), so a slice of a longer report lists the same funds as the
     whole report does.
     """
-    settled = settled_flows(investments)
-    flows = _folded_flows(settled, ["fund_id"], start, end)
-    if report_end is None or as_date(report_end) == as_date(end):
-        funds = flows.select("fund_id").distinct()
-    else:
-        funds = settled.filter(F.col("trade_date") < F.lit(as_date(report_end))).select("fund_id").distinct()
-    grid = fund_day_grid(funds, start, end, "holding_date")
-    w = (Window.partitionBy("fund_id").orderBy("holding_date")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    j = grid.join(flows.withColumnRenamed("day", "holding_date"), ["fund_id", "holding_date"], "left")
-    units = F.sum(F.coalesce(F.col("flow").cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))).over(w)
-    return j.select("fund_id", "holding_date", units.cast("double").alias("units_held"))
+    flows = _folded_flows(settled_flows(investments), ["fund_id"], start, end, report_end)
+    days = F.sequence("valid_from", "valid_to", F.expr("interval 1 day"))
+    return _balances(flows, ["fund_id"], start, end).select(
+        "fund_id", F.explode(days).alias("holding_date"), "units_held")
 
 
 def fund_turnover(investments: DataFrame, start, end) -> DataFrame:
@@ -95,19 +109,8 @@ def holding_periods(investments: DataFrame, start, end) -> DataFrame:
     flow; it ends the day before the next one starts, or on the range's last
     day. Flows before the range form the opening balance.
     """
-    start, end = as_date(start), as_date(end)
-    flows = _folded_flows(settled_flows(investments), ["fund_id", "employee_id"], start, end)
-    # Every position opens a period on the first day, even with no flow then.
-    opening = flows.select("fund_id", "employee_id").distinct() \
-        .withColumn("day", F.lit(start)).withColumn("flow", F.lit(0.0))
-    days = (flows.unionByName(opening).groupBy("fund_id", "employee_id", "day")
-            .agg(exact_sum("flow").alias("flow")))
-    w = Window.partitionBy("fund_id", "employee_id").orderBy("day")
-    units = F.sum(F.col("flow").cast("decimal(38,10)")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    last_day = end - dt.timedelta(days=1)
-    valid_to = F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(last_day))
-    return days.select("fund_id", "employee_id", F.col("day").alias("valid_from"), valid_to.alias("valid_to"),
-                       units.cast("double").alias("units_held"))
+    keys = ["fund_id", "employee_id"]
+    return _balances(_folded_flows(settled_flows(investments), keys, start, end), keys, start, end)
 
 
 def negative_holdings(investments: DataFrame) -> DataFrame:
@@ -149,24 +152,35 @@ def position_cost_basis(investments: DataFrame, prices: DataFrame, valuation_dat
     """Held positions on the date with their average purchase price and
     unrealised gain.
 
-    The purchase price is the cash paid for plain buys (amount in pennies)
-    over the units they bought; switch legs carry no cash, so a position
-    built only from switches has no purchase price and no gain. The gain is
-    units held times the latest price on or before the date less that
-    purchase price.
+    Units come in by plain buys, at the cash paid (amount in pennies), and by
+    switches from other funds, which carry no cash and cost the fund's price of
+    that day. Switched-in units without a price that day are left out of the
+    average. The gain is units held times the latest price on or before the date
+    less the average.
     """
     vd = as_date(valuation_date)
     t = settled_flows(investments).filter(F.col("trade_date") <= F.lit(vd))
     buy = ((F.col("type") == "BuyInvestment") & (F.col("fund_units") > 0) & F.col("amount_pennies").isNotNull())
-    pos = (t.groupBy("employee_id", "fund_id")
-           .agg(exact_sum("signed_units").alias("units_held"),
-                exact_sum(F.when(buy, F.col("fund_units"))).alias("units_bought"),
-                F.sum(F.when(buy, F.col("amount_pennies"))).alias("cost_pennies"))
+    switch = (F.col("type") == "SwitchBuyInvestment") & (F.col("fund_units") > 0)
+    # Summed per day first: a busy account meets the prices as one row per fund and day.
+    daily = (t.groupBy("employee_id", "fund_id", "trade_date")
+             .agg(exact_sum("signed_units").alias("flow"), exact_sum(F.when(buy, F.col("fund_units"))).alias("bought"),
+                  F.sum(F.when(buy, F.col("amount_pennies"))).alias("cost"),
+                  exact_sum(F.when(switch, F.col("fund_units"))).alias("switched")))
+    day_price = prices.select("fund_id", F.col("price_date").alias("trade_date"), F.col("unit_price").alias("day_price"))
+    pos = (daily.join(day_price, ["fund_id", "trade_date"], "left").groupBy("employee_id", "fund_id")
+           .agg(exact_sum("flow").alias("units_held"), exact_sum("bought").alias("units_bought"),
+                F.sum("cost").alias("cost_pennies"),
+                exact_sum(F.when(F.col("day_price").isNotNull(), F.col("switched"))).alias("units_switched_in"),
+                exact_sum(F.col("switched") * F.col("day_price")).alias("value_switched_in"))
            .filter(F.abs("units_held") > HELD_EPSILON))
     px = price_on_or_before(prices, vd).select("fund_id", "unit_price")
-    avg = F.try_divide(F.col("cost_pennies") / F.lit(100.0), F.col("units_bought"))
+    none = F.lit(0.0)
+    avg = F.try_divide(F.coalesce(F.col("cost_pennies") / 100, none) + F.coalesce("value_switched_in", none),
+                       F.coalesce("units_bought", none) + F.coalesce("units_switched_in", none))
     j = pos.join(px, "fund_id", "left").withColumn("average_buy_price", avg)
-    return j.select("employee_id", "fund_id", "units_held", "units_bought", "cost_pennies", "average_buy_price",
+    return j.select("employee_id", "fund_id", "units_held", "units_bought", "cost_pennies", "units_switched_in",
+                    "value_switched_in", "average_buy_price",
                     "unit_price", (F.col("units_held") * F.col("unit_price")).alias("market_value"),
                     (F.col("units_held") * (F.col("unit_price") - F.col("average_buy_price"))).alias("unrealised_gain"))
 
@@ -225,25 +239,28 @@ def monthly_employee_statements(investments: DataFrame, prices: DataFrame, funds
     """Month-end lines per (employee, fund): units held, price used and value.
 
     Flows are folded onto their statement month end (earlier ones onto the
-    first), then each position is expanded only over the months from its
-    first flow to the last statement, and carried by a running sum.
+    first) and summed up; each balance is then repeated for the months until the
+    next flow.
     """
     first_end, last_end = month_end(as_date(first_month)), month_end(as_date(last_month))
     f = settled_flows(investments).filter(F.col("trade_date") <= F.lit(last_end))
     month = F.greatest(F.last_day("trade_date"), F.lit(first_end))
     flows = (f.groupBy("employee_id", "fund_id", month.alias("statement_date"))
              .agg(F.sum(F.col("signed_units").cast("decimal(28,10)")).alias("flow")))
-    span = flows.groupBy("employee_id", "fund_id").agg(F.min("statement_date").alias("__first"))
-    months = F.sequence(F.trunc("__first", "month"), F.trunc(F.lit(last_end), "month"), F.expr("INTERVAL 1 MONTH"))
-    grid = (span.select("employee_id", "fund_id", F.explode(months).alias("__month"))
-            .select("employee_id", "fund_id", F.last_day("__month").alias("statement_date")))
-    w = (Window.partitionBy("employee_id", "fund_id").orderBy("statement_date")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    held = (grid.join(flows, ["employee_id", "fund_id", "statement_date"], "left")
-            .withColumn("units_held", F.sum(F.coalesce("flow", F.lit(0).cast("decimal(28,10)"))).over(w).cast("double"))
-            .filter(F.abs("units_held") > HELD_EPSILON))
-    # Prices: an as-of lookup on the small (fund, month end) grid.
-    fm = held.select("fund_id", "statement_date").distinct()
+    # Each balance holds for the months up to the next flow's.
+    w = Window.partitionBy("employee_id", "fund_id").orderBy("statement_date")
+    following = F.coalesce(F.lead("statement_date").over(w), F.date_add(F.lit(last_end), 1))
+    units = F.sum("flow").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
+    month, until = F.trunc("statement_date", "month"), F.add_months(F.trunc("following", "month"), -1)
+    held = (flows.withColumns({"units_held": units, "following": following})
+            .filter(F.abs("units_held") > HELD_EPSILON)
+            .select("employee_id", "fund_id", "units_held",
+                    F.explode(F.sequence(month, until, F.expr("interval 1 month"))).alias("month"))
+            .select("employee_id", "fund_id", F.last_day("month").alias("statement_date"), "units_held"))
+    # Prices: an as-of lookup on the small (priced fund, month end) grid.
+    months = F.sequence(F.trunc(F.lit(first_end), "month"), F.trunc(F.lit(last_end), "month"), F.expr("interval 1 month"))
+    fm = (prices.select("fund_id").distinct().select("fund_id", F.explode(months).alias("month"))
+          .select("fund_id", F.last_day("month").alias("statement_date")))
     px = asof_lookup(fm, prices, ["fund_id"], "statement_date", "price_date", ["unit_price"])
     return (held.join(px, ["fund_id", "statement_date"], "left")
             .join(fund_names(funds), "fund_id", "left")

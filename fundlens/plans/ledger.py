@@ -201,26 +201,30 @@ def amount_units_mismatch(investments: DataFrame, prices: DataFrame, max_deviati
 def switch_leg_matching(investments: DataFrame, prices: DataFrame) -> DataFrame:
     """Pair switch-sell legs with switch-buy legs to show money moved between funds.
 
-    A switch has no linking key: its legs share the employee and the date.
-    Within one (employee, date) the n-th sell leg by id is paired with the
-    n-th buy leg by id, an equi-join on (employee, date, n); unmatched legs
-    are kept with nulls on the other side. Values use each leg's fund price
-    on the date, null when the fund is unpriced that day.
+    A switch has no linking key: its legs share the employee and the date, and
+    the buy is booked after the sell. A sell is paired with the employee's next
+    leg of that date by id, if that is a buy, so a missing leg leaves only its own
+    partner alone. Unmatched legs are kept with nulls on the other side; ``pair_no``
+    counts an employee's switches of the date. Values use each leg's fund price on
+    the date, null when the fund is unpriced that day.
     """
     t = settled_dated(unique_trades(investments)).filter(
         F.col("type").isin("SwitchSellInvestment", "SwitchBuyInvestment"))
     p = prices.select("fund_id", F.col("price_date").alias("trade_date"), "unit_price")
-    t = t.join(p, ["fund_id", "trade_date"], "left")
-    w = Window.partitionBy("employee_id", "trade_date", "type").orderBy("id")
-    t = t.withColumn("pair_no", F.row_number().over(w))
-    value = F.col("fund_units") * F.col("unit_price")
-    sells = t.filter(F.col("type") == "SwitchSellInvestment").select(
-        "employee_id", "trade_date", "pair_no", F.col("id").alias("sell_id"), F.col("fund_id").alias("from_fund_id"),
-        F.col("fund_units").alias("units_sold"), value.alias("value_sold"))
-    buys = t.filter(F.col("type") == "SwitchBuyInvestment").select(
-        "employee_id", "trade_date", "pair_no", F.col("id").alias("buy_id"), F.col("fund_id").alias("to_fund_id"),
-        F.col("fund_units").alias("units_bought"), value.alias("value_bought"))
-    return sells.join(buys, ["employee_id", "trade_date", "pair_no"], "full")
+    leg = F.struct("id", "fund_id", "fund_units", (F.col("fund_units") * F.col("unit_price")).alias("value"))
+    legs = t.join(p, ["fund_id", "trade_date"], "left").select(
+        "employee_id", "trade_date", "id", (F.col("type") == "SwitchSellInvestment").alias("sells"), leg.alias("leg"))
+    w = Window.partitionBy("employee_id", "trade_date").orderBy("id")
+    bought = F.when(~F.lead("sells").over(w), F.lead("leg").over(w))
+    legs = legs.withColumn("opens", F.col("sells") | ~F.coalesce(F.lag("sells").over(w), F.lit(False))) \
+        .withColumn("next_buy", bought)
+    legs = legs.withColumn("pair_no", F.count_if("opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    sell = F.when(F.col("sells"), F.col("leg"))
+    buy = F.when(F.col("sells"), F.col("next_buy")).otherwise(F.col("leg"))
+    return legs.filter("opens").select(
+        "employee_id", "trade_date", "pair_no", sell["id"].alias("sell_id"), sell["fund_id"].alias("from_fund_id"),
+        sell["fund_units"].alias("units_sold"), sell["value"].alias("value_sold"), buy["id"].alias("buy_id"),
+        buy["fund_id"].alias("to_fund_id"), buy["fund_units"].alias("units_bought"), buy["value"].alias("value_bought"))
 
 
 def fund_switch_matrix(investments: DataFrame, prices: DataFrame) -> DataFrame:

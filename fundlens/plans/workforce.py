@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.text import gender_or_unknown, normalise_gender
 from fundlens.functions.trades import settled_dated
-from fundlens.operators.rank import positions_in_groups, running_totals
+from fundlens.operators.rank import value_at
 
 
 def unique_employees(employees: DataFrame) -> DataFrame:
@@ -113,51 +113,31 @@ def employer_pay_gap_return(employees: DataFrame) -> DataFrame:
     """The employer's own figures in the form of a public pay-gap filing,
     with annual salary standing in for hourly pay.
 
-    Quartile membership needs each row's position in (salary, id) order.
-    Positions come from per-salary counts and a running total over distinct
-    salaries (one row per salary value); only a salary group that straddles a
-    quartile boundary is numbered by id, in bounded buckets.
+    Staff are divided into quartiles by (salary, id). Only the last employee of
+    each of the first three quartiles is looked up; everyone else's quartile
+    follows by comparison.
     """
-    e = _sex_salaries(employees).select("id", "salary", (F.col("gender") == "Female").alias("female"))
-    stats = e.agg(F.count("*").alias("staff"),
-                  F.avg(F.when(F.col("female"), F.col("salary"))).alias("fmean"),
-                  F.avg(F.when(~F.col("female"), F.col("salary"))).alias("mmean"),
-                  F.median(F.when(F.col("female"), F.col("salary"))).alias("fmed"),
-                  F.median(F.when(~F.col("female"), F.col("salary"))).alias("mmed"))
-    groups = e.groupBy("salary").agg(F.count("*").alias("cnt"))
-    # One row per distinct salary: the running total is over salaries, not staff.
-    groups = running_totals(groups, "salary", "cnt", "before")
-    staff = groups.agg(F.sum("cnt").alias("__n")).withColumn("__k", F.lit(1))
-    groups = groups.withColumn("__k", F.lit(1)).join(F.broadcast(staff), "__k").drop("__k")
-    n = F.col("__n")
-    # Quartile q ends at position floor(q * n / 4).
-    ends = [F.floor(q * n / 4) for q in (1, 2, 3)]
-    first, last = F.col("before") + 1, F.col("before") + F.col("cnt")
-    straddles = F.lit(False)
-    for b in ends:
-        straddles = straddles | ((b >= first) & (b < last))
-    groups = groups.withColumn("straddles", straddles)
-
-    def quartile(pos):
-        return (F.when(pos <= ends[0], 1).when(pos <= ends[1], 2).when(pos <= ends[2], 3).otherwise(4))
-
-    rows = e.join(groups, "salary")
-    plain = rows.filter(~F.col("straddles")).withColumn("q", quartile(F.col("before") + 1))
-    # At most three salaries straddle a boundary, but one may hold much of
-    # the staff: their rows are numbered by id without a per-salary sort.
-    wide = positions_in_groups(rows.filter(F.col("straddles")), "salary", "id", "__pos")
-    wide = wide.withColumn("q", quartile(F.col("before") + F.col("__pos")))
-    cols = ["q", "female"]
-    qs = plain.select(*cols).unionByName(wide.select(*cols)).groupBy("q").agg(
-        (F.avg(F.col("female").cast("double")) * 100).alias("share"))
-    shares = qs.agg(*[F.max(F.when(F.col("q") == i, F.col("share"))).alias(name) for i, name in
-                      ((1, "female_lower_quartile"), (2, "female_lower_middle_quartile"),
-                       (3, "female_upper_middle_quartile"), (4, "female_top_quartile"))])
-    out = stats.withColumn("__k", F.lit(1)).join(shares.withColumn("__k", F.lit(1)), "__k", "left")
+    e = _sex_salaries(employees).select("id", "salary", (F.col("gender") == "Female").alias("female")).persist()
+    staff, quartile = e.count(), F.lit(1)
+    for q in (1, 2, 3):
+        last = q * staff // 4
+        if last:
+            salary, before = value_at(e, "salary", last)
+            last_id, _ = value_at(e.filter(F.col("salary") == salary), "id", last - before)
+            above = (F.col("salary") > salary) | ((F.col("salary") == salary) & (F.col("id") > last_id))
+        else:
+            above = F.lit(True)
+        quartile = quartile + above.cast("int")
+    e.unpersist()
+    women, men = (F.when(F.col("female") == sex, F.col("salary")) for sex in (True, False))
+    names = ("female_lower_quartile", "female_lower_middle_quartile", "female_upper_middle_quartile", "female_top_quartile")
+    share = F.col("female").cast("double") * 100
+    out = e.withColumn("quartile", quartile).agg(
+        F.count("*").alias("staff"), F.avg(women).alias("fmean"), F.avg(men).alias("mmean"),
+        F.median(women).alias("fmed"), F.median(men).alias("mmed"),
+        *[F.avg(F.when(F.col("quartile") == i, share)).alias(name) for i, name in enumerate(names, 1)])
     return out.select("staff", _gap_percent("mmean", "fmean").alias("diff_mean_percent"),
-                      _gap_percent("mmed", "fmed").alias("diff_median_percent"),
-                      "female_lower_quartile", "female_lower_middle_quartile",
-                      "female_upper_middle_quartile", "female_top_quartile")
+                      _gap_percent("mmed", "fmed").alias("diff_median_percent"), *names)
 
 
 def investment_participation_by_gender(employees: DataFrame, investments: DataFrame) -> DataFrame:

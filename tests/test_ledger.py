@@ -96,6 +96,17 @@ def test_switch_legs_pair_by_order_within_employee_and_day(spark):
     assert got == [(1, 1, 2, 20.0, 20.0), (2, 3, None, None, None)]
 
 
+def test_a_missing_switch_leg_leaves_other_pairs_alone(spark):
+    sell, buy = "SwitchSellInvestment", "SwitchBuyInvestment"
+    made = [(1, sell), (4, sell), (6, buy), (8, buy), (9, sell), (12, buy)]  # 1 and 8 lack their partner
+    inv = investments(spark, [trade(i, fund=i, type=t, units=2.0) for i, t in made])
+    from builders import prices
+    out = ledger.switch_leg_matching(inv, prices(spark, []).selectExpr(
+        "fund_id", "cast(null as date) price_date", "unit_value_pounds unit_price"))
+    assert rows(out, "pair_no", "sell_id", "buy_id", "to_fund_id", "units_bought") == [
+        (1, 1, None, None, None), (2, 4, 6, 6, 2.0), (3, None, 8, 8, 2.0), (4, 9, 12, 12, 2.0)]
+
+
 def test_stratified_sample_is_repeatable_and_near_fraction(spark):
     inv = investments(spark, [trade(i, fund=1 + i % 4) for i in range(1, 20001)])
     a = ledger.stratified_trade_sample(inv, 0.05, 42)

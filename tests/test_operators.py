@@ -1,29 +1,20 @@
 import random
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
+import pytest
 
-from fundlens.operators.rank import positions_in_groups, running_totals
+from fundlens.operators.rank import value_at
 
 
-def test_positions_match_row_number_with_tiny_buckets_and_a_hot_group(spark):
+@pytest.mark.parametrize("made", ["spread", "one heavy value", "fractions"])
+def test_value_at_a_position_equals_the_sorted_column(spark, made):
     rng = random.Random(3)
-    ids = rng.sample(range(1, 100000), 400)
-    # Made-up groups: one hot group holding most rows, a few small ones, a null group.
-    rows = [(("hot" if i % 5 else ("g%d" % (i % 7))) if i % 37 else None, v) for i, v in enumerate(ids)]
-    df = spark.createDataFrame(rows, "grp string, id long").repartition(4)
-    got = positions_in_groups(df, "grp", "id", rows_per_bucket=16)
-    want = df.withColumn("position", F.row_number().over(Window.partitionBy("grp").orderBy("id")))
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # Made-up columns of 400 rows.
+    values = {"spread": [rng.randrange(-10**12, 10**12) for _ in range(400)],
+              "one heavy value": [7 if i % 3 else rng.randrange(20) for i in range(400)],
+              "fractions": [rng.choice([0.1, 0.1 + 1e-9, 3.5, 1e9]) for _ in range(400)]}[made]
+    df = spark.createDataFrame([(v,) for v in values], "x double" if made == "fractions" else "x long")
+    ordered = sorted(values)
+    for position in (1, 100, 267, 400):
+        value = ordered[position - 1]
+        assert value_at(df, "x", position) == (value, ordered.index(value))
 
-
-def test_running_totals_match_a_window_with_tiny_buckets(spark):
-    rng = random.Random(5)
-    keys = rng.sample(range(1, 50000), 300)
-    # Made-up weights, one very heavy.
-    rows = [(k, 10000 if i == 0 else rng.randint(1, 9)) for i, k in enumerate(keys)]
-    df = spark.createDataFrame(rows, "salary long, cnt long").repartition(3)
-    got = running_totals(df, "salary", "cnt", "before", rows_per_bucket=16)
-    w = Window.orderBy("salary").rowsBetween(Window.unboundedPreceding, -1)
-    want = df.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
