@@ -78,8 +78,8 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
 
     ``keep_id`` is the smallest doc_id among equal texts. Rows that repeat a
     doc_id are one document and share its verdict, while each counts in
-    group_size. A row without doc_id counts in its group and is always kept. An empty table gives an empty result; other columns
-    are not used.
+    group_size. A row without doc_id counts in its group and is always kept. An
+    empty table gives an empty result; other columns are not used.
     """
     rows = staged(docs.select("doc_id", digest(normalised()).cast("string").alias("digest"),
                               F.input_file_name().alias("file")), "texts")
@@ -87,7 +87,9 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
 
     # A repeated digest is a hit: all its whole texts must be the same.
     hits = members.where("group_size > 1 and doc_id is not null").select("doc_id", "digest").distinct()
-    texts = docs.select("doc_id", normalised().alias("whole")).join(hits, "doc_id")
+    # A repeated doc_id may have several texts, each with a digest of its own.
+    texts = docs.select("doc_id", normalised().alias("whole")).join(hits, "doc_id") \
+        .where(digest(F.col("whole")).cast("string") == F.col("digest"))
     apart = staged(texts.groupBy("digest").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
                    .where("low != high").select("digest"), "apart")
     verdict = members
@@ -105,6 +107,10 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, that of the smallest doc_id."""
-    dropped = exact_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of equal texts, that of the smallest doc_id.
+
+    Of rows that share a doc_id but not their text, only those with a dropped text go.
+    """
+    dropped = exact_groups(docs).where("not kept").select(F.col("doc_id").alias("gone"), "digest").distinct()
+    same = (docs["doc_id"] == dropped["gone"]) & (sha256(normalised()) == dropped["digest"])
+    return docs.join(dropped, same, "left_anti")

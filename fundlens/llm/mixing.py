@@ -1,7 +1,8 @@
 """Mixing sources to target weights.
 
 Each source's documents are dealt by a seeded hash into blocks of about 65,000
-words. How many blocks the mix draws from a source follows from its target, in
+words, or into 65,536 larger ones where the source is very large, so the plan of
+the mix stays small whatever the corpus. How many blocks the mix draws from a source follows from its target, in
 whole passes over the source and a last partial one. A splitting tree then
 deals these quotas to the output shards: at every node the blocks of all
 sources are split between two halves as a random draw without replacement, so
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from fundlens.llm.store import SPACE, any_text, staged
 
 BLOCK_WORDS = 65_536
+BLOCKS = 65_536  # of a source at most
 MAX_PASSES = 3
 SHARDS = 16
 
@@ -112,7 +114,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], shards: int, seed: int)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     planned = staged(planned.withColumn("passes", F.floor(share + 1e-12).cast("int"))
                      .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size")))
-                     .withColumn("blocks", F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / BLOCK_WORDS)), "targets")
+                     .withColumn("blocks", F.least(F.lit(BLOCKS), F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / BLOCK_WORDS))), "targets")
 
     same = F.col("sized.source").eqNullSafe(F.col("plan.source"))
     dealt = sized.alias("sized").join(planned.alias("plan"), same).select(

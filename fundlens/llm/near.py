@@ -218,6 +218,9 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that of the smallest doc_id."""
-    dropped = near_groups(docs, width, percent).where("not kept").select("doc_id").distinct()
+    """``docs`` with one document of each near-duplicate group, that of the smallest doc_id.
+
+    Rows that share a doc_id go only if none of them is to stay.
+    """
+    dropped = near_groups(docs, width, percent).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -52,6 +52,15 @@ def test_dropping_exact_copies_keeps_columns(documents):
     assert Counter(r.doc_id for r in kept.collect()) == {1: 1, 2: 1, 4: 1, 6: 2, None: 1}
 
 
+def test_repeated_ids_lose_only_the_copied_text(documents):
+    docs = documents([(1, "a b"), (5, "a  b"), (5, "own text"), (6, "own text"), (7, "a b")])
+    groups = exact.exact_groups(docs).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in groups) == [(1, 1, 3), (5, 1, 3), (5, 5, 2), (6, 5, 2), (7, 1, 3)]
+    assert sorted((r.doc_id, r.text) for r in exact.drop_exact_copies(docs).collect()) == [(1, "a b"), (5, "own text")]
+    near_kept = {(r.doc_id, r.text) for r in near.drop_near_copies(docs).collect()}
+    assert near_kept == {(1, "a b"), (5, "a  b"), (5, "own text")}
+
+
 def test_near_groups_equal_all_pairs(documents):
     made = np.random.default_rng(4)
     rows, words = [], [f"w{i}" for i in range(3000)]
