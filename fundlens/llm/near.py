@@ -8,6 +8,10 @@ by side. Texts that share a prefix form a region; where a region is crowded,
 longer prefixes are asked for. Candidates are confirmed on the full sets, and
 confirmed links are closed to groups.
 
+That first search is quick but leaves pairs out. A second one therefore compares
+every two texts of a region that are not yet in one group, however many they are:
+a large region is cut into blocks, and each pair of blocks is a task's work.
+
 Texts with the same words are one point throughout, so thousands of copies cost
 no more than one, and a region of mutual near copies gives each member a few
 links, not all pairs.
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,10 +36,11 @@ PLACES = 128  # of a signature
 ORDERS = 10  # of the places, each begins with other ones
 SORTED = 8  # places of an order that texts are sorted by
 PREFIX = 2  # places that neighbours share at least
-CROWDED = 512  # texts of a region to compare with before longer prefixes are asked for
+CROWDED = 512  # texts of a region to compare with at first, before longer prefixes are asked for
+BLOCK = 512  # texts of a region that are compared with another block at a time
 LIKELY = 0.7  # agreement from which a pair is confirmed on the full sets
 STRONG = 0.76  # agreement from which a text counts to a group within its region
-CLOSEST = 5  # members of such a group to link a text with
+CLOSEST = 5  # members of such a group to link a text with at first
 SURE = 0.97  # agreement from which a text needs no place of its own in the region
 FACTORS = np.random.default_rng(7).integers(1, 2**63, PLACES, dtype=np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -166,13 +172,79 @@ def neighbours(percent: int):
     return scan
 
 
+def region_pairs(points: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts of each pair of blocks to compare: cell, doc_id, component, n_shingles and signature.
+
+    A group with more than a block of texts in a region has blocks of its own, which
+    are not compared with each other. The other texts of the region share blocks.
+    """
+    heads = F.array(*[F.concat(*[F.substring("signature", 2 * int(place) + 1, 2) for place in order[:PREFIX]])
+                      for order in orders()])
+    placed = points.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), F.posexplode(heads).alias("tree", "head"))
+    sizes = placed.groupBy("tree", "head", "component").agg(F.count("*").alias("texts"))
+    regions = sizes.groupBy("tree", "head").agg(
+        F.count("*").alias("groups"), F.sum(F.when(F.col("texts") <= BLOCK, F.col("texts")).otherwise(0)).alias("others"),
+        F.collect_list(F.when(F.col("texts") > BLOCK, F.struct("component", "texts"))).alias("large")).where("groups > 1")
+    blocks = F.expr(f"""concat(
+        transform(sequence(0L, others div {BLOCK}), i -> struct(cast(null as bigint) as owner, i as part)),
+        flatten(transform(large, x -> transform(sequence(0L, x.texts div {BLOCK}), i -> struct(x.component as owner, i as part)))))""")
+    own = F.expr("filter(blocks, x -> x.owner = component)")
+    own = F.when(F.size(own) > 0, own).otherwise(F.expr("filter(blocks, x -> x.owner is null)"))
+    met = F.expr("filter(blocks, x -> x.owner is null or own.owner is null or x.owner != own.owner)")
+    cells = (placed.join(regions.select("tree", "head", blocks.alias("blocks")), ["tree", "head"])
+             .withColumn("own", F.get(own, F.pmod(F.xxhash64("doc_id"), F.size(own)).cast("int")))
+             .withColumn("other", F.explode(met))
+             .select("doc_id", "component", F.xxhash64("tree", "head", F.least("own", "other"), F.greatest("own", "other"))
+                     .alias("cell")))
+    return cells.join(points.select("doc_id", "n_shingles", "signature"), "doc_id")
+
+
+def compare_all(percent: int):
+    """Finds the candidate links (a, b) among all texts of a cell that are in different groups."""
+    def links(ids: np.ndarray, component: np.ndarray, counts: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+        found = []
+        for i in range(len(ids) - 1):
+            later = i + 1 + np.flatnonzero((component[i + 1:] != component[i]) & (
+                100 * np.minimum(counts[i + 1:], counts[i]) >= percent * np.maximum(counts[i + 1:], counts[i])))
+            alike = later[(places[later] == places[i]).mean(axis=1) >= LIKELY] if len(later) else later
+            if len(alike):
+                found.append(np.column_stack([np.full(len(alike), ids[i]), ids[alike]]))
+        return found
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            # The last cell may go on in the next batch.
+            whole = int(np.searchsorted(rows["cell"].to_numpy(), rows["cell"].iloc[-1]))
+            yield compare(rows.iloc[:whole])
+            rest = rows.iloc[whole:]
+        if rest is not None:
+            yield compare(rest)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), np.int64)]
+        if len(rows):
+            places = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, PLACES)
+            cell, *columns = (rows[c].to_numpy() for c in ("cell", "doc_id", "component", "n_shingles"))
+            cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(rows)]
+            for start, end in zip(cuts, cuts[1:]):
+                found += links(*(c[start:end] for c in (*columns, places)))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return scan
+
+
 def overlap(width: int, percent: int):
     """Keeps the pairs whose full sets overlap by ``percent`` of their union at least."""
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Pairs come sorted by one of their texts, which is then looked up again and again.
+        known = lru_cache(maxsize=64)(lambda text: shingles(text, width)[0])
         for batch in batches:
             same = []
             for one, other in zip(batch["text_a"], batch["text_b"], strict=True):
-                first, second = shingles(one, width)[0], shingles(other, width)[0]
+                first, second = known(one), known(other)
                 both = len(np.intersect1d(first, second, assume_unique=True))
                 same.append(100 * both >= percent * (len(first) + len(second) - both))
             yield batch.loc[same, ["a", "b"]]
@@ -180,6 +252,22 @@ def overlap(width: int, percent: int):
     return confirm
 
 
+def distinct_pairs(found: DataFrame) -> DataFrame:
+    """Each pair once, the smaller id as ``a``."""
+    return staged(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "pairs")
+
+
+def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The links among candidate ``pairs`` (a, b), by their full sets."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids grow with the corpus, so they are never broadcast.
+    texts = staged(docs.select("doc_id", F.col("text").cast("string").alias("text"))
+                   .join(wanted.hint("merge"), "doc_id"), "wanted")
+    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(first, "a").join(second, "b").mapInPandas(overlap(width, percent), "a bigint, b bigint")
+
+
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """For every row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -195,19 +283,14 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     points = staged(named.groupBy("words").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
                     .select("words", "first.*"), "points")
     tree = forest(points).repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
-    found = tree.mapInPandas(neighbours(percent), "a bigint, b bigint")
-    pairs = staged(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                   .where("a != b").distinct(), "pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids grow with the corpus, so they are never broadcast.
-    texts = staged(docs.select("doc_id", F.col("text").cast("string").alias("text"))
-                   .join(wanted.hint("merge"), "doc_id"), "wanted")
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    links = pairs.join(first, "a").join(second, "b").mapInPandas(overlap(width, percent), "a bigint, b bigint")
-
-    groups = staged(components(links), "components")
+    pairs = distinct_pairs(tree.mapInPandas(neighbours(percent), "a bigint, b bigint"))
+    first = staged(components(confirmed(docs, pairs, width, percent)), "components")
+
+    cells = region_pairs(points, first).repartition("cell").sortWithinPartitions("cell")
+    others = distinct_pairs(cells.mapInPandas(compare_all(percent), "a bigint, b bigint"))
+    links = confirmed(docs, others.join(pairs, ["a", "b"], "left_anti"), width, percent)
+    groups = staged(components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)),
+                    "components")
     classes = points.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "words", F.coalesce("component", "doc_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

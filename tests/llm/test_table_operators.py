@@ -88,6 +88,17 @@ def test_near_groups_equal_all_pairs(documents):
     assert near.drop_near_copies(docs).columns == docs.columns
 
 
+def test_near_copies_are_found_among_very_many_similar_pages(documents, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 90)
+    # Two pages share 77 % of their runs of four words, which is the template's part; a page and its copy share 82 %.
+    template = [f"t{i}" for i in range(175)]
+    pages = [[*template, *[f"p{page}x{i}" for i in range(25)]] for page in range(700)]
+    copies = {10_000 + i: [*pages[i][:181], *[f"c{i}x{k}" for k in range(19)]] for i in range(0, 700, 5)}
+    docs = documents([(i, " ".join(words)) for i, words in [*enumerate(pages), *copies.items()]])
+    component = {r.doc_id: r.component_id for r in near.near_groups(docs, width=4).collect()}
+    assert component == {i: i % 10_000 for i in component}
+
+
 def test_mix_comes_near_its_targets(documents):
     made = np.random.default_rng(5)
     rows = [(i, "w " * int(made.integers(0, 60)), [None, "a", "b", "big", "big", "big"][i % 6]) for i in range(900)]
