@@ -106,11 +106,25 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     return verdict.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "keep_file")
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, of the smallest doc_id or without one if none has any."""
+    digest = sha256(normalised())
+    repeated = staged(docs.groupBy(digest.alias("repeated")).count().where("count > 1").select("repeated"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    again = digest == F.col("repeated")
+    # Partial minima leave one row of a text in each task before the shuffle.
+    chosen = docs.join(repeated, again, "left_semi").groupBy(normalised().alias("whole")).agg(
+        F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row"))
+    return staged(docs.join(repeated, again, "left_anti").unionByName(chosen.select("row.*")), "single")
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, that of the smallest doc_id.
+    """``docs`` with one row of each group of equal texts, that of the smallest doc_id.
 
-    Of rows that share a doc_id but not their text, only those with a dropped text go.
+    This holds also for rows that share their doc_id or have none. Of rows that
+    share a doc_id but not their text, only those with a dropped text go.
     """
     dropped = exact_groups(docs).where("not kept").select(F.col("doc_id").alias("gone"), "digest").distinct()
     same = (docs["doc_id"] == dropped["gone"]) & (sha256(normalised()) == dropped["digest"])
-    return docs.join(dropped, same, "left_anti")
+    return one_row_each(docs.join(dropped, same, "left_anti"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.components import components
+from fundlens.llm.exact import one_row_each
 from fundlens.llm.store import staged
 
 PLACES = 128  # of a signature
@@ -303,7 +304,9 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest doc_id.
 
-    Rows that share a doc_id go only if none of them is to stay.
+    Of equal texts one row stays, also where rows share their doc_id or have none.
+    Other rows that share a doc_id go only if none of them is to stay.
     """
+    docs = one_row_each(docs)
     dropped = near_groups(docs, width, percent).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -49,7 +49,13 @@ def test_dropping_exact_copies_keeps_columns(documents):
     docs = documents(COPIES)
     kept = exact.drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert Counter(r.doc_id for r in kept.collect()) == {1: 1, 2: 1, 4: 1, 6: 2, None: 1}
+    assert Counter(r.doc_id for r in kept.collect()) == {1: 1, 2: 1, 4: 1, 6: 1}
+
+
+def test_a_table_loaded_twice_loses_its_second_copy(documents):
+    docs = documents([(1, "a b"), (2, "c d"), (None, "no id"), (None, "c  d")] * 2)
+    for drop in (exact.drop_exact_copies, near.drop_near_copies):
+        assert sorted((r.doc_id or 0, r.text) for r in drop(docs).collect()) == [(0, "no id"), (1, "a b"), (2, "c d")]
 
 
 def test_repeated_ids_lose_only_the_copied_text(documents):
@@ -57,8 +63,7 @@ def test_repeated_ids_lose_only_the_copied_text(documents):
     groups = exact.exact_groups(docs).collect()
     assert sorted((r.doc_id, r.keep_id, r.group_size) for r in groups) == [(1, 1, 3), (5, 1, 3), (5, 5, 2), (6, 5, 2), (7, 1, 3)]
     assert sorted((r.doc_id, r.text) for r in exact.drop_exact_copies(docs).collect()) == [(1, "a b"), (5, "own text")]
-    near_kept = {(r.doc_id, r.text) for r in near.drop_near_copies(docs).collect()}
-    assert near_kept == {(1, "a b"), (5, "a  b"), (5, "own text")}
+    assert sorted((r.doc_id, r.text) for r in near.drop_near_copies(docs).collect()) == [(1, "a b"), (5, "own text")]
 
 
 def test_near_groups_equal_all_pairs(documents):
