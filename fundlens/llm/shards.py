@@ -1,7 +1,8 @@
 """Shuffling a corpus into shards in two passes.
 
 The first pass scatters rows by seeded hashes: to a shard, and within it to a
-bucket that fits in memory. The second shuffles each bucket and writes it. A
+bucket that fits in memory; rows of a key that would fill a bucket alone are
+spread over many. The second shuffles each bucket and writes it. A
 row's shard follows from its key and the number of shards alone, and with one
 shard more, rows move into the new one only (rendezvous hashing).
 """
@@ -36,9 +37,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 23,
     key = F.coalesce("doc_id", F.xxhash64("text"))
     bytes_in_all = docs.agg(F.sum(F.octet_length(any_text()) + 1)).first()[0] or 0
     buckets = max(1, -(-bytes_in_all // (shards * bucket_bytes)))
-    scattered = docs.select(shard_of(key, shards, seed).alias("shard"),
-                            F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), key), F.lit(buckets)).alias("bucket"),
-                            F.struct(*own, shard_of(key, shards + 1, seed).alias("grown_shard")).alias("row"))
+    rows = docs.select(key.alias("key"), F.lit(0).cast("bigint").alias("salt"), F.struct(*own).alias("row"))
+    hot = staged(docs.groupBy(key.alias("key")).agg(F.sum(F.octet_length(any_text()) + 1).alias("bytes"))
+                 .where(F.col("bytes") > bucket_bytes).select("key"), "hot-keys")
+    if not hot.isEmpty():
+        # The salt is written before rows are dealt by it, so a repeated task can't deal a row elsewhere.
+        salted = staged(rows.join(hot, "key", "left_semi").withColumn("salt", F.monotonically_increasing_id()), "salted")
+        rows = rows.join(hot, "key", "left_anti").unionByName(salted)
+    scattered = rows.select(shard_of(F.col("key"), shards, seed).alias("shard"),
+                            F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), "key", "salt"), F.lit(buckets)).alias("bucket"),
+                            F.struct("row.*", shard_of(F.col("key"), shards + 1, seed).alias("grown_shard")).alias("row"))
     gathered = scattered.groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows"))
     written = staged(gathered.select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
                      .select("shard", "bucket", "place", "row.*"), "shards")

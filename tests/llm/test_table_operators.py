@@ -143,6 +143,21 @@ def test_shards_are_gapless_and_grow_into_the_new_one(documents):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_rows_of_one_key_spread_over_buckets_of_their_shard(documents, monkeypatch):
+    written = {}
+
+    def keep(df, name, write=shards.staged):
+        written[name] = write(df, name)
+        return written[name]
+
+    monkeypatch.setattr(shards, "staged", keep)
+    docs = documents([*[(i, f"text {i}") for i in range(300)], *[(7, "same text")] * 300, *[(None, None)] * 700])
+    found = shards.shuffle_into_shards(docs, shards=3, bucket_bytes=200).collect()
+    assert len(found) == 1300 and len({(r.shard, r.slot) for r in found}) == 1300
+    assert len({r.shard for r in found if r.doc_id == 7}) == len({r.shard for r in found if r.doc_id is None}) == 1
+    assert max(r["count"] for r in written["shards"].groupBy("shard", "bucket").count().collect()) < 200
+
+
 @pytest.mark.parametrize("limit", [2_000_000, 5], ids=["one block", "many blocks and parts"])
 def test_backoff_scores_equal_plain_counts(documents, monkeypatch, limit):
     monkeypatch.setattr(scoring, "BLOCK_WORDS", limit)
