@@ -1,8 +1,8 @@
 """Text quality by a hashed word n-gram logistic regression.
 
 A text's features are its words, their shapes (case, digits and punctuation),
-pairs and triples of neighbouring shapes, and repeats of a word, each hashed to
-one of 2^18 places. The weights are learned in one pass after another with
+pairs and triples of neighbouring words and of neighbouring shapes, and repeats
+of a word, each hashed to one of 2^18 places. The weights are learned in one pass after another with
 follow-the-regularised-leader updates, which keep rare features at zero. A score
 is the sum of the weights that a text's features pick out.
 """
@@ -55,10 +55,12 @@ def features(text: str | None) -> np.ndarray:
         return np.zeros(1, np.int64)
     both = np.frombuffer(b"".join(map(word_places().__getitem__, words)), "<u4").reshape(-1, 2).astype(np.uint64)
     word, shape = both[:, 0], both[:, 1]
-    pair = shape[:-1] * np.uint64(0x9E3779B1) + shape[1:]
-    triple = pair[:-1] * np.uint64(0x85EBCA77) + shape[2:]
+    runs = []
+    for unit, sign in ((shape, 0), (word, 0x27D4EB2F165667C5)):
+        pair = unit[:-1] * np.uint64(0x9E3779B1) + unit[1:]
+        runs += [pair + np.uint64(sign), pair[:-1] * np.uint64(0x85EBCA77) + unit[2:] + np.uint64(sign)]
     again = shape[1:][word[1:] == word[:-1]] * np.uint64(0xC2B2AE3D)
-    mixed = np.concatenate([word, shape * np.uint64(31), pair, triple, again]) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = np.concatenate([word, shape * np.uint64(31), *runs, again]) * np.uint64(0x9E3779B97F4A7C15)
     seen = np.zeros(PLACES, bool)
     seen[mixed >> np.uint64(64 - 18)] = True
     seen[0] = True

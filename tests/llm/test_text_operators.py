@@ -104,6 +104,19 @@ def test_quality_learns_and_scores_every_text(spark, documents):
     assert quality.keep_good(docs, weights).columns == docs.columns
 
 
+def test_quality_tells_the_order_of_plain_words():
+    made = np.random.default_rng(8)
+    phrases = ["the river runs below", "a green light over", "seven stones under every", "we walk home before"]
+    texts = [" ".join(made.permutation(phrases)) for _ in range(400)]
+    mixed = [" ".join(made.permutation(t.split())) for t in texts]
+    found = [quality.features(t) for t in [*texts, *mixed]]
+    labels = np.repeat([1, 0], 400)
+    known = np.arange(800) % 4 > 0
+    weights = quality.learn([f for f, k in zip(found, known) if k], labels[known])
+    right = [(quality.probability(weights, f) >= 0.5) == label for f, label, k in zip(found, labels, known) if not k]
+    assert np.mean(right) > 0.95
+
+
 def test_empty_tables(spark, documents):
     none = documents([(1, "x")]).where("doc_id = 2")
     path = tokenizer_path(os.environ.get("TOKENIZER_DIR"))
