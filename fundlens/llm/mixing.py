@@ -103,9 +103,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], shards: int, seed: int)
     """One row per source: its size, target, blocks, and where its draw ends.
 
     ``passes`` whole passes are drawn, then the blocks before ``last_block``, and
-    of that block the documents whose key is at most ``last_key`` and the one at
-    ``extra_key``. ``bounds`` says
-    which of the drawn blocks go to which shard.
+    of that block the documents whose key is in ``last_keys``. ``bounds`` says which of the drawn blocks go to which shard.
     """
     sized = docs.select("source", word_count().alias("size"), document_key(seed).alias("key"))
     sized = staged(sized, "sizes")
@@ -124,24 +122,24 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], shards: int, seed: int)
     reached = blocks.withColumn("before", F.sum("size").over(in_order) - F.col("size"))
     cut = staged(reached.where("before <= rest and rest < before + size")
                  .select("source", F.col("block").alias("last_block"), F.col("before")), "cuts")
-    # Within the block where the draw ends, documents follow each other by key.
+    # Within the block where the draw ends, each document by key is taken if it fits what is still missing.
     edge = dealt.alias("d").join(cut.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source"))
                                  & (F.col("d.block") == F.col("c.last_block")))
-    by_key = Window.partitionBy("d.source").orderBy("key")
-    ends = edge.select("d.source", "key", "rest", F.col("before").alias("start"), F.col("size").alias("own"),
-                       (F.col("before") + F.sum("size").over(by_key)).alias("upto"))
-    fits = F.col("upto") <= F.col("rest")
-    reached = F.coalesce(F.max(F.when(fits, F.col("upto"))).over(Window.partitionBy("source")), "start")
-    ends = ends.withColumn("missing", F.col("rest") - reached)
-    # Of the documents that follow, the one whose size is closest to what is missing tops it up.
-    off = F.when(~fits & (F.col("own") < 2 * F.col("missing")) & (F.col("own") > 0), F.abs(F.col("missing") - F.col("own")))
-    inside = ends.groupBy("source").agg(F.max(F.when(fits, F.col("key"))).alias("last_key"),
-                                        F.min_by("key", off).alias("extra_key"))
+    texts = edge.groupBy("d.source", "key").agg(F.sum("size").alias("own"), F.first(F.col("rest") - F.col("before")).alias("open"))
+    filled = texts.where("own > 0").groupBy("source").agg(
+        F.sort_array(F.collect_list(F.struct("key", "own"))).alias("texts"), F.first("open").alias("open"))
+    fill = F.expr("""aggregate(texts, struct(open as missing, cast(array() as array<bigint>) as keys), (s, x) -> if(
+        x.own <= s.missing, struct(s.missing - x.own as missing, concat(s.keys, array(x.key)) as keys), s))""")
+    # Of the documents left, the one whose size is closest to what is missing tops it up.
+    extra = F.expr("""array_min(transform(filter(texts, x -> x.own < 2 * fill.missing and not array_contains(fill.keys, x.key)),
+        x -> struct(abs(fill.missing - x.own) as off, x.key as key))).key""")
+    inside = filled.withColumn("fill", fill).withColumn("extra", extra).select(
+        "source", F.expr("if(extra is null, fill.keys, concat(fill.keys, array(extra)))").alias("last_keys"))
     ended = planned.alias("p").join(cut.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left") \
         .join(inside.alias("i"), F.col("p.source").eqNullSafe(F.col("i.source")), "left") \
         .select("p.source", "source_size", "target", "passes", "blocks",
-                F.coalesce("last_block", F.lit(0)).alias("last_block"), "last_key", "extra_key")
-    drawn = F.col("passes") * F.col("blocks") + F.col("last_block") + F.coalesce("last_key", "extra_key").isNotNull().cast("int")
+                F.coalesce("last_block", F.lit(0)).alias("last_block"), "last_keys")
+    drawn = F.col("passes") * F.col("blocks") + F.col("last_block") + F.coalesce(F.size("last_keys") > 0, F.lit(False)).cast("int")
     ended = staged(ended.withColumn("drawn", drawn.cast("bigint")), "ends")
 
     listed = ended.agg(F.sort_array(F.collect_list(F.struct("source", "drawn"))).alias("all"))
@@ -177,8 +175,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shards: int = SHA
     joined = docs.withColumn("mix_key", document_key(seed)).join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
     joined = joined.withColumn("mix_block", block_of("mix_key", "mix_blocks"))
     once_more = F.coalesce((F.col("mix_block") < F.col("mix_last_block")) | (
-        (F.col("mix_block") == F.col("mix_last_block")) & (F.coalesce(
-            F.col("mix_key") <= F.col("mix_last_key"), F.lit(False)) | (F.col("mix_key") == F.col("mix_extra_key")))), F.lit(False))
+        (F.col("mix_block") == F.col("mix_last_block")) & F.array_contains("mix_last_keys", F.col("mix_key"))), F.lit(False))
     joined = joined.withColumn("mix_copies", F.col("mix_passes") + once_more.cast("int"))
     shard = F.expr("""transform(if(mix_copies > 0, sequence(0, mix_copies - 1), cast(array() as array<int>)),
         pass -> size(filter(mix_bounds, upto -> upto <= pass * mix_blocks + mix_block)))""")

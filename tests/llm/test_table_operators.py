@@ -124,6 +124,13 @@ def test_mix_comes_near_its_targets(documents):
     assert mixing.mixed_documents(docs).count() == sum(mixing.mix(docs).select("mix_copies").toPandas()["mix_copies"])
 
 
+def test_a_long_text_does_not_end_the_draw_of_its_source(documents):
+    rows = [(0, "w " * 9000, "a"), *[(i, "w " * 20, "a" if i <= 400 else "b") for i in range(1, 1251)]]
+    found = mixing.mix(documents(rows), weights=(1, 3)).where("source = 'a'").collect()
+    assert found[0].mix_target == 8500
+    assert sum(r.mix_size * r.mix_copies for r in found) == 8000  # all short texts
+
+
 def test_split_quotas_add_up(spark):
     quotas = spark.createDataFrame([([500, 0, 37, 1],)], "quotas array<bigint>")
     split = {r.shard: r.quotas for r in mixing.split_quotas(quotas, 6, seed=1).collect()}
