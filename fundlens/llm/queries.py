@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import exact, lengths, mixing, near, packing, quality, scoring, secrets, shards, topk
+from fundlens.llm import exact, lengths, mixing, near, packing, phrases, quality, scoring, secrets, shards, topk
 from fundlens.llm.store import any_text, read_texts
 from fundlens.llm.tokens import tokenizer_path
 
@@ -81,3 +81,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its near-duplicate group, by four-word shingles."""
     return near.near_groups(read_texts(spark, data_dir), width=4, percent=80)
+
+
+def word_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_texts(spark, data_dir))
