@@ -29,6 +29,7 @@ from fundlens.llm.streams import in_batches, records
 DEPTH = 3  # words of the longest phrase
 TREE = 500_000  # suffixes that one task holds as a tree
 GATHERED = 400_000  # different phrases that a task sums up before it sends them on
+PARTS = 64  # of a language's phrases that are ranked apart at first
 # A to Z in lower case; what ends a piece of text becomes a line break.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 
@@ -186,7 +187,10 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, within: int
     inner = inner.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = (scored.join(inner, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < within * F.col("a"))))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each part first, so that a language's phrases are never sorted in one task.
+    best = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r",
                                             "n", "cut.score")
