@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.plans import feed, filings, holdings, ledger, model, prices, quality, reports, run, workforce
+from fundlens.plans import feed, filings, gains, holdings, ledger, model, prices, quality, reports, run, workforce
 from fundlens.session import work_dir
 from fundlens.sources import ingest
 from fundlens.sources.tables import read_actual, read_table, table_path
@@ -64,6 +64,15 @@ def fund_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.fund_turnover(read_table(spark, data_dir, "investments"), dt.date(2021, 1, 1), REPORT_END)
 
 
+def fund_aum_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    inv = read_table(spark, data_dir, "investments")
+    return holdings.fund_aum_bridge(inv, _clean_prices(spark, data_dir), dt.date(2021, 1, 1), REPORT_END)
+
+
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gains.realised_gains(read_table(spark, data_dir, "investments"), _clean_prices(spark, data_dir))
+
+
 def fund_flows_by_holder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inv, emp = _t(spark, data_dir, "investments", "employees")
     return ledger.fund_flows_by_holder_profile(inv, emp)
@@ -235,6 +244,10 @@ def pay_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.pay_gap_summary(read_table(spark, data_dir, "employees"))
 
 
+def pay_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workforce.pay_gap_decomposition(read_table(spark, data_dir, "employees"))
+
+
 def female_majority_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.female_majority_sectors(read_table(spark, data_dir, "employees"))
 
@@ -285,6 +298,10 @@ def pay_gap_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.pay_gap_year_over_year(read_table(spark, data_dir, "pay_gap_returns"))
 
 
+def pay_gap_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filings.pay_gap_peer_benchmark(read_table(spark, data_dir, "pay_gap_returns"))
+
+
 def pay_gap_quartile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.pay_gap_quartile_profile(read_table(spark, data_dir, "pay_gap_returns"))
 

@@ -3,7 +3,7 @@ and summaries by year, size band and employer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.sources.tables import PAY_GAP_RETURNS
@@ -67,3 +67,27 @@ def pay_gap_quartile_profile(pay_gap_returns: DataFrame) -> DataFrame:
                  F.avg("female_lower_middle_quartile").alias("female_lower_middle"),
                  F.avg("female_upper_middle_quartile").alias("female_upper_middle"),
                  F.avg("female_top_quartile").alias("female_top")))
+
+
+def pay_gap_peer_benchmark(pay_gap_returns: DataFrame) -> DataFrame:
+    """Where each employer's mean hourly gap stands among its sector's filings of the year.
+
+    A sector is named by the first two digits of a five-digit business code; a
+    filing counts once in each of its sectors, and one without a gap not at all.
+    ``share_lower`` is the share of the sector's filings with a lower gap. Filings
+    are counted per gap first, so even a very large sector is ranked as its
+    different gaps, of which percentages have few.
+    """
+    code = r"^\s*([0-9]{5})\s*$"
+    codes = F.transform(F.split("sic_codes", ","), lambda entry: F.substring(F.regexp_extract(entry, code, 1), 1, 2))
+    f = with_year(latest_filings(pay_gap_returns)).where("diff_mean_hourly_percent is not null")
+    members = f.select("employer_id", "reporting_year", F.explode(F.array_distinct(codes)).alias("sector"),
+                       F.col("diff_mean_hourly_percent").alias("gap")).where("sector != ''")
+    group = ["reporting_year", "sector"]
+    counts = members.groupBy(*group, "gap").agg(F.count("*").alias("n"))
+    lower = Window.partitionBy(*group).orderBy("gap").rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.withColumn("lower", F.coalesce(F.sum("n").over(lower), F.lit(0)))
+    sectors = counts.groupBy(*group).agg(F.sum("n").alias("filers"), F.percentile("gap", 0.5, F.col("n")).alias("sector_median"))
+    return (members.join(places.join(sectors, group), [*group, "gap"])
+            .select("employer_id", "reporting_year", "sector", "gap", "filers", "sector_median",
+                    (F.col("lower") / F.col("filers")).alias("share_lower")))

@@ -69,6 +69,19 @@ def daily_fund_holdings(investments: DataFrame, start, end, report_end=None) ->
         "fund_id", F.explode(days).alias("holding_date"), "units_held")
 
 
+def _every_month(monthly: DataFrame, first, last) -> DataFrame:
+    """``monthly`` (fund_id, flow_month and sums) with a row for every month from
+    ``first`` to ``last`` of each fund, null where the fund had none."""
+    sums = [c for c in monthly.columns if c not in ("fund_id", "flow_month")]
+    # A fund has one row per month at most, so its months fit in one map.
+    funds = monthly.groupBy("fund_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("flow_month", F.struct(*sums)))).alias("of"))
+    months = F.sequence(F.lit(first), F.trunc(last, "month"), F.expr("interval 1 month"))
+    return (funds.select("fund_id", "of", F.explode(months).alias("flow_month"))
+            .select("fund_id", "flow_month", F.try_element_at("of", F.col("flow_month")).alias("m"))
+            .select("fund_id", "flow_month", "m.*"))
+
+
 def fund_turnover(investments: DataFrame, start, end) -> DataFrame:
     """Units bought and sold per fund and month of ``[start, end)`` over the
     average units held in the month, null when next to nothing was held.
@@ -87,12 +100,7 @@ def fund_turnover(investments: DataFrame, start, end) -> DataFrame:
                     exact_sum(F.when(inside & F.col("type").isin(*SELL_TYPES), units)).alias("sold"),
                     F.sum(exact).alias("net"),
                     F.sum(exact * (F.datediff(F.last_day(day), day) + 1)).alias("unit_days")))
-    # A fund has one row per month at most, so its months fit in one map.
-    sums = F.struct("bought", "sold", "net", "unit_days")
-    funds = monthly.groupBy("fund_id").agg(F.map_from_entries(F.collect_list(F.struct("flow_month", sums))).alias("of"))
-    months = F.sequence(F.lit(start), F.date_sub(F.lit(end), 1), F.expr("interval 1 month"))
-    grid = funds.select("fund_id", "of", F.explode(months).alias("flow_month")).select(
-        "fund_id", "flow_month", F.try_element_at("of", F.col("flow_month")).alias("m")).select("fund_id", "flow_month", "m.*")
+    grid = _every_month(monthly, start, F.date_sub(F.lit(end), 1))
     earlier = Window.partitionBy("fund_id").orderBy("flow_month").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.coalesce(F.sum("net").over(earlier).cast("double"), F.lit(0.0))
     within = F.coalesce(F.col("unit_days").cast("double"), F.lit(0.0)) / F.dayofmonth(F.last_day("flow_month"))
@@ -102,6 +110,41 @@ def fund_turnover(investments: DataFrame, start, end) -> DataFrame:
         F.col("units_bought") + F.col("units_sold")) / F.col("average_units")))
 
 
+def fund_aum_bridge(investments: DataFrame, prices: DataFrame, start, end) -> DataFrame:
+    """Each fund's assets at the start and end of every month of ``[start, end)``,
+    and what changed them: units bought and sold, at the prices of their days, and
+    the market.
+
+    ``start`` and ``end`` are the first days of months. Trades before ``start`` open
+    the balance. Until its first price a fund is worth nothing. Trades meet prices as
+    one row per fund and day.
+    """
+    start, end = as_date(start), as_date(end)
+    before = (start - dt.timedelta(days=1)).replace(day=1)  # this month holds what came earlier
+    inside = F.col("trade_date") >= F.lit(start)
+    daily = (settled_flows(investments).where(F.col("trade_date") < F.lit(end))
+             .groupBy("fund_id", F.greatest("trade_date", F.lit(before)).alias("day"))
+             .agg(exact_sum(F.when(inside & F.col("type").isin(*BUY_TYPES), F.col("fund_units"))).alias("bought"),
+                  exact_sum(F.when(inside & F.col("type").isin(*SELL_TYPES), F.col("fund_units"))).alias("sold"),
+                  F.sum(F.col("signed_units").cast("decimal(28,10)")).alias("net")))
+    price = F.coalesce("unit_price", F.lit(0.0))
+    monthly = (asof_lookup(daily, prices, ["fund_id"], "day", "price_date", ["unit_price"])
+               .groupBy("fund_id", F.trunc("day", "month").alias("flow_month"))
+               .agg(exact_sum(F.col("bought") * price).alias("inflow"), exact_sum(F.col("sold") * price).alias("outflow"),
+                    F.sum("net").alias("net")))
+    ends = _every_month(monthly, before, F.lit(end - dt.timedelta(days=1))).withColumn("month_end", F.last_day("flow_month"))
+    months = Window.partitionBy("fund_id").orderBy("flow_month")
+    units = F.coalesce(F.sum("net").over(months.rowsBetween(Window.unboundedPreceding, 0)).cast("double"), F.lit(0.0))
+    closing = (asof_lookup(ends, prices, ["fund_id"], "month_end", "price_date", ["unit_price"])
+               .withColumn("closing", units * price).withColumn("opening", F.lag("closing").over(months)))
+    flows = {c: F.coalesce(c, F.lit(0.0)) for c in ("inflow", "outflow")}
+    market = F.col("closing") - F.col("opening") - F.col("inflow") + F.col("outflow")
+    figures = {"opening_aum": F.col("opening"), "inflow_value": F.col("inflow"), "outflow_value": F.col("outflow"),
+               "market_change": market, "closing_aum": F.col("closing")}
+    return (closing.where(F.col("flow_month") >= F.lit(start)).withColumns(flows)
+            .select("fund_id", "flow_month", *[F.round(value, 2).alias(name) for name, value in figures.items()]))
+
+
 def holding_periods(investments: DataFrame, start, end) -> DataFrame:
     """Units held per (fund, employee) as periods of unchanged holding.
 

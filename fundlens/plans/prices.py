@@ -75,6 +75,16 @@ def fund_day_grid(fund_ids: DataFrame, start, end, col: str = "date") -> DataFra
     return fund_ids.withColumn(col, F.explode(days))
 
 
+def price_each_day(prices: DataFrame) -> DataFrame:
+    """fund_id, price_day and the fund's latest price then, for every day from a
+    fund's first price to the last price date of any fund."""
+    last = prices.agg(F.max("price_date")).scalar()
+    following = F.lead("price_date").over(Window.partitionBy("fund_id").orderBy("price_date"))
+    until = F.coalesce(F.date_sub(following, 1), last)
+    return prices.withColumn("until", until).select(
+        "fund_id", "unit_price", F.explode(F.sequence("price_date", "until", F.expr("interval 1 day"))).alias("price_day"))
+
+
 def price_on_or_before(prices: DataFrame, day) -> DataFrame:
     """Per fund, the latest clean price dated on or before ``day``."""
     return (prices.filter(F.col("price_date") <= F.lit(day))

@@ -72,6 +72,34 @@ def pay_gap_summary(employees: DataFrame, baseline: str = "Male") -> DataFrame:
                     .alias("median_gap_percent"))
 
 
+def pay_gap_decomposition(employees: DataFrame) -> DataFrame:
+    """The gap between men's and women's mean salary, split by industry into
+    ``mix_effect`` (women and men work in different industries) and ``pay_effect``
+    (they are paid differently in the same one).
+
+    Over all industries both add up to the whole gap, rounding aside. Where an
+    industry lacks one sex, the other's mean stands in for it. Only women and men
+    with a salary count; without any of either there are no rows.
+    """
+    e = unique_employees(employees).where("salary is not null").withColumn("gender", normalise_gender("gender"))
+    sums = []
+    for sex in ("Female", "Male"):
+        own = F.when(F.col("gender") == sex, F.col("salary"))
+        sums += [F.count(own).alias(f"{sex}_n"), F.sum(own).alias(f"{sex}_pay")]
+    counted = e.where(F.col("gender").isin("Female", "Male"))
+    per = counted.groupBy(F.col("industries").alias("industry")).agg(*sums)
+    whole = counted.agg(F.struct(*sums)).scalar()
+    women, men = F.col("Female_n") / F.col("whole.Female_n"), F.col("Male_n") / F.col("whole.Male_n")
+    female, male = F.try_divide("Female_pay", "Female_n"), F.try_divide("Male_pay", "Male_n")
+    out = per.withColumn("whole", whole).where("whole.Female_n > 0 and whole.Male_n > 0").select(
+        "industry", women.alias("women_share"), men.alias("men_share"), female.alias("female_mean"), male.alias("male_mean"),
+        (F.col("whole.Male_pay") / F.col("whole.Male_n")).alias("all_men"))
+    male = F.coalesce("male_mean", "female_mean")
+    mix = (F.col("men_share") - F.col("women_share")) * (male - F.col("all_men"))
+    pay = F.col("women_share") * (male - F.coalesce("female_mean", "male_mean"))
+    return out.withColumns({"mix_effect": F.round(mix, 2), "pay_effect": F.round(pay, 2)}).drop("all_men")
+
+
 def female_majority_sectors(employees: DataFrame) -> DataFrame:
     """Women, men and the female share per industry, flagged where women lead."""
     e = unique_employees(employees).filter(F.col("industries").isNotNull()) \
