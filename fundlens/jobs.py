@@ -11,8 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.plans import feed, filings, gains, holdings, ledger, model, prices, quality, reports, run, workforce
-from fundlens.session import work_dir
+from fundlens.plans import feed, filings, forecast, gains, holdings, ledger, model, prices, quality, reports, restatement, run, workforce
+from fundlens.session import report_dir, work_dir
 from fundlens.sources import ingest
 from fundlens.sources.tables import read_actual, read_table, table_path
 from fundlens.streaming import feed as feed_stream
@@ -373,16 +373,23 @@ INPUT_TABLES = ("investments", "fund_prices", "funds", "employees")
 
 def aum_report_run(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END,
                    out_dir: str | None = None, file_format: str = "parquet") -> DataFrame:
-    """Write the five reports to ``out_dir``, replacing earlier ones there; by default to a new work folder."""
+    """Publish the five reports in ``out_dir``, in place of earlier ones there; by default in the session's report folder."""
     return run.run_reports(spark, run.read_inputs(spark, data_dir, file_format), start, end,
-                           out_dir or work_dir(spark, "aum_report_run"))
+                           out_dir or report_dir(spark, "aum_report_run"))
+
+
+def aum_restatement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The daily fund report before and after the change feed, published side by side and compared."""
+    inv, upd, funds = _t(spark, data_dir, "investments", "trade_updates", "funds")
+    return restatement.restate(inv, feed.trade_updates_merge(inv, upd), _clean_prices(spark, data_dir), funds, REPORT_START,
+                               REPORT_END, out_dir or report_dir(spark, "aum_restatement"))
 
 
 def report_csv_export(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END,
                       out_dir: str | None = None, file_format: str = "parquet") -> DataFrame:
     """The same reports as CSV files, read back and compared."""
     return run.export_csv(spark, run.read_inputs(spark, data_dir, file_format), start, end,
-                          out_dir or work_dir(spark, "report_csv_export"))
+                          out_dir or report_dir(spark, "report_csv_export"))
 
 
 def input_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,6 +473,11 @@ def pay_gap_model_residuals(spark: SparkSession, data_dir: str, model_path: str
     return model.residuals_by_year_and_size(*_saved_model(spark, f, model_path), f)
 
 
+def pay_gap_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each employer's gap in 2023 and 2024 as foreseen from the year before; models and error are published."""
+    return forecast.forecast(spark, _filings(spark, data_dir), (2023, 2024), out_dir or report_dir(spark, "pay_gap_forecast"))
+
+
 def predict_pay_gap(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     f = _filings(spark, data_dir)
     return model.predict(*_saved_model(spark, f, model_path), f)

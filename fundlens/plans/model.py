@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import warnings
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -152,44 +153,41 @@ def _standardised_rows(rows: DataFrame, features: list[str], label: str, means,
     return rows.select(F.col(label).cast("double").alias("y"), *zs)
 
 
-def _normal_equations(rows: DataFrame, k: int, beta: np.ndarray | None, floor: float):
-    """One pass over the standardised rows: X'WX, X'Wy and the absolute error
-    of ``beta`` (weights ``1 / max(|r|, floor)``, or 1 when ``beta`` is None).
+def _totals(rows: DataFrame, k: int, terms, largest: bool = False) -> list[np.ndarray]:
+    """``terms(x, y)`` added up over all standardised rows, in one pass.
 
-    Each partition reduces its Arrow batches with NumPy to one row of
-    partial sums, so only one small row per partition reaches the driver.
+    ``terms`` gets a batch's features, with a leading column of ones, and labels,
+    and returns arrays; with ``largest``, the last one's greatest values are kept
+    in place of its sum. Each partition reduces its Arrow batches to one row, so only
+    one small row per partition reaches the driver. No rows, no totals.
     """
     zcols = [f"z{i}" for i in range(k)]
 
+    def merged(a: list[np.ndarray] | None, b: list[np.ndarray]) -> list[np.ndarray]:
+        if a is None:
+            return b
+        sums = [left + right for left, right in zip(a, b)]
+        return [*sums[:-1], np.maximum(a[-1], b[-1])] if largest else sums
+
     def partials(batches):
         import pandas as pd
-        xtx = np.zeros((k + 1, k + 1))
-        xty = np.zeros(k + 1)
-        abs_err, n = 0.0, 0
+        total = None
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.column_stack([np.ones(len(pdf)), pdf[zcols].to_numpy(dtype=float)])
-            y = pdf["y"].to_numpy(dtype=float)
-            if beta is None:
-                w = np.ones(len(pdf))
-            else:
-                r = np.abs(y - x @ beta)
-                abs_err += float(r.sum())
-                w = 1.0 / np.maximum(r, floor)
-            xw = x * w[:, None]
-            xtx += xw.T @ x
-            xty += xw.T @ y
-            n += len(pdf)
-        yield pd.DataFrame({"xtx": [xtx.ravel().tolist()], "xty": [xty.tolist()],
-                            "abs_err": [abs_err], "n": [n]})
-
-    out = rows.mapInPandas(partials, "xtx array<double>, xty array<double>, abs_err double, n long").collect()
-    xtx = sum(np.array(r["xtx"]) for r in out).reshape(k + 1, k + 1)
-    xty = sum(np.array(r["xty"]) for r in out)
-    n = sum(r["n"] for r in out)
-    mae = sum(r["abs_err"] for r in out) / n if n else None
-    return xtx, xty, mae
+            if len(pdf):
+                x = np.column_stack([np.ones(len(pdf)), pdf[zcols].to_numpy(dtype=float)])
+                total = merged(total, [np.asarray(t, dtype=float) for t in terms(x, pdf["y"].to_numpy(dtype=float))])
+        if total is not None:
+            yield pd.DataFrame({"shapes": [[list(t.shape) for t in total]], "totals": [[t.ravel().tolist() for t in total]]})
+
+    total = None
+    for part in rows.mapInPandas(partials, "shapes array<array<int>>, totals array<array<double>>").collect():
+        total = merged(total, [np.array(t).reshape(shape) for t, shape in zip(part["totals"], part["shapes"])])
+    return total or []
+
+
+def _products(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> list[np.ndarray]:
+    """X'WX and X'Wy."""
+    return [(x * w[:, None]).T @ x, x.T @ (w * y)]
 
 
 def _solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
@@ -204,42 +202,78 @@ def mean_absolute_error(rows: DataFrame, prediction, label: str = LABEL) -> floa
 def fit_least_squares(rows: DataFrame, features: list[str], label: str = LABEL) -> LinearModel:
     means, sds = _moments_arrays(rows, features)
     z = _standardised_rows(rows, features, label, means, sds)
-    xtx, xty, _ = _normal_equations(z, len(features), None, 1.0)
-    beta = _solve(xtx, xty)
+    beta = _solve(*_totals(z, len(features), lambda x, y: _products(x, y, np.ones(len(y)))))
     return LinearModel(features, means, sds, beta[1:], float(beta[0]))
 
 
-def fit_least_absolute(rows: DataFrame, features: list[str], label: str = LABEL, max_iter: int = 50,
-                       tol: float = 1e-6, floor: float = 1e-6) -> LinearModel:
-    """Least-absolute-error fit by iteratively reweighted least squares.
+class _Step(NamedTuple):
+    """A refit: the fit whose residuals gave the weights, the least residual counted, and the new fit."""
+
+    old: np.ndarray
+    floor: float
+    new: np.ndarray
+
+    def multipliers(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Weighted residuals of the new fit, within -1 and 1. At the optimum they balance every feature."""
+        return np.clip((y - x @ self.new) / np.maximum(np.abs(y - x @ self.old), self.floor), -1, 1)
+
+
+def _slack(multipliers: np.ndarray) -> np.ndarray:
+    """How far each multiplier may still move."""
+    return 1 - np.abs(multipliers) + 1e-9
+
 
-    MLlib's linear regression offers squared and Huber loss only. Starting
-    from least squares, each round refits with weights ``1 / max(|r|, floor)``
-    from the previous residuals, which minimises the absolute error at
-    convergence. Each round is one pass over the cached standardised rows;
-    the best fit seen (by mean absolute error) is returned. A fit that still
-    changes after ``max_iter`` rounds gives a warning.
+def fit_least_absolute(rows: DataFrame, features: list[str], label: str = LABEL, max_iter: int = 100,
+                       within: float = 1.001) -> LinearModel:
+    """Linear fit whose mean absolute error is at most ``within`` times the least possible one.
+
+    MLlib's linear regression offers squared and Huber loss only. Starting from
+    least squares, each round refits with weights ``1 / |residual|`` from the fit
+    before. The weighted residuals, corrected so that they balance every feature,
+    solve the dual problem and so bound the least error from below. The fit ends when
+    the best error seen is close enough to the best bound; without that proof after
+    ``max_iter`` rounds it gives a warning.
+
+    Each round is one pass over the cached standardised rows, which takes the sums for
+    the next fit, for the correction of the last multipliers and for the bound of those
+    before.
     """
     means, sds = _moments_arrays(rows, features)
     z = _standardised_rows(rows, features, label, means, sds).persist()
+    k = len(features)
     try:
-        k = len(features)
-        xtx, xty, _ = _normal_equations(z, k, None, floor)
-        beta = _solve(xtx, xty)
-        best, best_mae, last_mae = beta, None, None
+        beta = _solve(*_totals(z, k, lambda x, y: _products(x, y, np.ones(len(y)))))
+        n, error, size = _totals(z, k, lambda x, y: [len(y), np.abs(y - x @ beta).sum(), np.abs(y).sum()])
+        best, least, bound, floor = beta, error, 0.0, error / n / 10
+        step = balance = checked = None
         for _ in range(max_iter):
-            # Weights from this fit's residuals; its error comes from the same pass.
-            xtx, xty, mae = _normal_equations(z, k, beta, floor)
-            if mae is None:
+            if least <= within * bound or least <= 1e-9 * size:
                 break
-            if best_mae is None or mae < best_mae:
-                best, best_mae = beta, mae
-            if last_mae is not None and abs(last_mae - mae) <= tol * max(abs(mae), 1e-12):
-                break
-            last_mae = mae
-            beta = _solve(xtx, xty)
+
+            def terms(x, y, beta=beta, floor=floor, step=step, checked=checked, balance=balance):
+                residual = np.abs(y - x @ beta)
+                found = [residual.sum(), *_products(x, y, 1 / np.maximum(residual, floor))]
+                if step:
+                    u = step.multipliers(x, y)
+                    found += _products(x, u / _slack(u), _slack(u))
+                if checked:
+                    u = checked.multipliers(x, y)
+                    u = u - _slack(u) * (x @ balance)
+                    found += [y @ u, np.abs(u).max()]
+                return found
+
+            error, xtx, xty, *dual = _totals(z, k, terms, largest=checked is not None)
+            if error < least:
+                best, least = beta, error
+            if checked:
+                value, largest = dual[-2:]
+                bound = max(bound, value / max(1.0, largest))
+            checked, balance = step, _solve(*dual[:2]) if step else None
+            step = _Step(beta, floor, _solve(xtx, xty))
+            beta, floor = step.new, error / n / 1000
         else:
-            warnings.warn(f"the fit still changed after {max_iter} rounds; its error is {best_mae}", stacklevel=2)
+            warnings.warn(f"after {max_iter} rounds the fit's error is {least / n}, not proven to be within "
+                          f"{within} times the least", stacklevel=2)
         return LinearModel(features, means, sds, best[1:], float(best[0]))
     finally:
         z.unpersist()
@@ -247,13 +281,18 @@ def fit_least_absolute(rows: DataFrame, features: list[str], label: str = LABEL,
 
 # Saving and loading ------------------------------------------------------------------
 
-def save_model(spark: SparkSession, model: LinearModel, codes: DataFrame, path: str) -> None:
-    """Write the standardisation, weights and size codes as Parquet tables."""
+def save_parameters(spark: SparkSession, model: LinearModel, path: str) -> None:
+    """Write a model's standardisation and weights as a Parquet table."""
     rows = [("__intercept__", 0.0, 0.0, float(model.intercept))]
     rows += [(f, float(m), float(s), float(w)) for f, m, s, w in
              zip(model.features, model.means, model.stddevs, model.weights)]
     params = spark.createDataFrame(rows, "feature string, mean double, stddev double, weight double")
-    params.coalesce(1).write.mode("overwrite").parquet(f"{path}/parameters")
+    params.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def save_model(spark: SparkSession, model: LinearModel, codes: DataFrame, path: str) -> None:
+    """Write a model's parameters and its size codes."""
+    save_parameters(spark, model, f"{path}/parameters")
     codes.coalesce(1).write.mode("overwrite").parquet(f"{path}/codes")
 
 

@@ -1,19 +1,22 @@
 """The report run: four input tables and a date range in, five reports out.
 
 Netted trades feed two reports, so they are persisted once for the run.
-Each report is written whole (replacing earlier output) and counted from
-what was written.
+The reports are published together: until all five are written, readers see
+those of the run before. They are counted from what was written.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import as_date
 from fundlens.plans import ledger, prices, quality, reports, workforce
-from fundlens.sources.csv import read_csv, write_csv
+from fundlens.sources.csv import read_csv, read_csv_by_name, write_csv
 from fundlens.sources.tables import SCHEMAS
+from fundlens.sources.versions import current_version, new_version, publish
 
 # Written report names and the labels of their columns.
 REPORT_NAMES = ["units_per_fund_per_employee", "unit_price_per_fund_per_day", "aum_per_fund_per_day",
@@ -25,6 +28,10 @@ LABELS = {
     "employee_gender_mean_salary": reports.SALARY_LABELS,
     "industries_employing_gender": reports.INDUSTRY_LABELS,
 }
+# The scheme's own export files, their headers that differ from the tables', and whether fields may hold line breaks.
+EXPORT_FILES = {"investments": ("Investments.csv", False), "fund_prices": ("Fund prices.csv", False),
+                "funds": ("Funds.csv", True), "employees": ("Employees.csv", True)}
+EXPORT_HEADERS = {"DOB": "dob", "Fund Name": "fund_name"}
 
 
 def read_inputs(spark: SparkSession, folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
@@ -39,6 +46,12 @@ def read_inputs(spark: SparkSession, folder: str, file_format: str = "parquet")
     return {name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in paths.items()}
 
 
+def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four input tables from the scheme's export files. Fails if a file lacks a column."""
+    return {name: read_csv_by_name(spark, f"{folder}/{file}", SCHEMAS[name], EXPORT_HEADERS, multi_line)
+            for name, (file, multi_line) in EXPORT_FILES.items()}
+
+
 def stop_on_other_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     bad = quality.column_violations(spark, tables).collect()
     if bad:
@@ -76,42 +89,69 @@ def _counts(spark: SparkSession, counted: list[tuple[str, DataFrame]]) -> DataFr
     return out
 
 
+def report_path(spark: SparkSession, out_dir: str, name: str) -> str:
+    """Where the newest published report of that name lies."""
+    return f"{current_version(spark, out_dir)}/{name}"
+
+
 def run_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> DataFrame:
-    """Write the five reports as Parquet under ``out_dir/<report>`` and
-    return one row per report with its written row count."""
+    """Publish the five reports as Parquet in ``out_dir`` and return one row
+    per report with its written row count."""
     cached: list[DataFrame] = []
     built = build_reports(spark, tables, start, end, cached)
+    version = new_version(spark, out_dir)
     try:
         for name, df in built.items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            df.write.parquet(f"{version}/{name}")
     finally:
         for df in cached:
             df.unpersist()
-    return _counts(spark, [(n, spark.read.parquet(f"{out_dir}/{n}")) for n in REPORT_NAMES])
+    publish(spark, version)
+    return _counts(spark, [(n, spark.read.parquet(f"{version}/{n}")) for n in REPORT_NAMES])
 
 
-def export_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> DataFrame:
-    """Write the five reports as labelled CSV files, read each back with the
-    same rules and check the round trip returns exactly the written rows.
-    Returns one row per report with the number of data lines read back."""
+def _publish_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> dict[str, DataFrame]:
+    """Publish the five reports as labelled CSV files and return them as read back.
+    A report that reads back other rows than were written stops the run."""
     cached: list[DataFrame] = []
     built = build_reports(spark, tables, start, end, cached)
+    version, read = new_version(spark, out_dir), {}
     try:
-        return _export(spark, built, out_dir)
+        for name, df in built.items():
+            labelled = reports.label(df, LABELS[name])
+            write_csv(labelled.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in labelled.columns]), f"{version}/{name}")
+            read[name] = back = read_csv(spark, f"{version}/{name}", labelled.schema)
+            if labelled.exceptAll(back).limit(1).count() + back.exceptAll(labelled).limit(1).count():
+                raise ValueError(f"CSV round trip changed rows of {name}")
     finally:
         for df in cached:
             df.unpersist()
+    publish(spark, version)
+    return read
 
 
-def _export(spark: SparkSession, built: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    counted = []
-    for name, df in built.items():
-        labelled = reports.label(df, LABELS[name])
-        path = f"{out_dir}/{name}"
-        write_csv(labelled.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in labelled.columns]), path)
-        back = read_csv(spark, path, labelled.schema)
-        diff = labelled.exceptAll(back).limit(1).count() + back.exceptAll(labelled).limit(1).count()
-        if diff:
-            raise ValueError(f"CSV round trip changed rows of {name}")
-        counted.append((name, back))
-    return _counts(spark, counted)
+def export_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> DataFrame:
+    """Publish the five reports as CSV files in ``out_dir``. Returns one row per
+    report with the number of data lines read back."""
+    return _counts(spark, list(_publish_csv(spark, tables, start, end, out_dir).items()))
+
+
+def run_csv_reports(spark: SparkSession, in_dir: str, out_dir: str, start, end,
+                    stop_on_unpriced_day: bool = False) -> DataFrame:
+    """The whole run from the scheme's export files in ``in_dir`` to report files in ``out_dir``.
+
+    Returns report, row_count, first_date and last_date (null for reports without
+    dates), as read back. A day whose working day has no price for any fund has no
+    rows in the price report or, on request, stops the run before it writes.
+    """
+    tables = read_exports(spark, in_dir)
+    if stop_on_unpriced_day:
+        gap = prices.missing_price_days(prices.clean_prices(tables["fund_prices"]), spark, start, end).orderBy("calendar_day").first()
+        if gap:
+            raise ValueError(f"no fund has a price for {gap.calendar_day}")
+    summaries = []
+    for name, report in _publish_csv(spark, tables, start, end, out_dir).items():
+        day = F.col("Date") if "Date" in report.columns else F.lit(None).cast("date")
+        summaries.append(report.agg(F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+                         .select(F.lit(name).alias("report"), "row_count", "first_date", "last_date"))
+    return reduce(DataFrame.unionByName, summaries)

@@ -52,3 +52,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     path = os.path.join(checkpoint_root(spark), "fundlens-work", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def report_dir(spark: SparkSession, name: str) -> str:
+    """The folder under the checkpoint root where all runs of one report publish."""
+    return os.path.join(checkpoint_root(spark), "fundlens-reports", name)

@@ -3,6 +3,9 @@ rejected rows kept in quarantine tables together with the reason."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from fundlens.functions.trades import STATES, TRADE_TYPES
 from fundlens.plans.filings import latest_filings
 from fundlens.plans.prices import clean_prices
 from fundlens.plans.workforce import clean_employees
-from fundlens.sources.tables import INVESTMENTS
+from fundlens.sources.csv import read_csv_by_name
+from fundlens.sources.tables import INVESTMENTS, PAY_GAP_RETURNS
 
 TRADE_COLS = [f.name for f in INVESTMENTS.fields]
 
@@ -83,8 +87,20 @@ def ingest_pay_gap_returns(pay_gap_returns: DataFrame, out_dir: str) -> DataFram
     return pay_gap_returns.sparkSession.read.parquet(f"{out_dir}/latest")
 
 
-def read_filings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read filings published as CSV: declared schema, quoted multi-line text."""
-    from fundlens.sources.tables import PAY_GAP_RETURNS
-    return (spark.read.schema(PAY_GAP_RETURNS).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("mode", "FAILFAST").csv(path))
+# Header names of the published pay-gap files that differ from the table's.
+FILING_HEADERS = {"DiffMeanHourlyPercent": "diff_mean_hourly_percent", "EmployerSize": "employer_size",
+                  "CompanyLinkToGPGInfo": "company_link_to_gpg_info", "ResponsiblePerson": "responsible_person"}
+
+
+def load_filing_files(spark: SparkSession, files: Mapping[int, str], table: str) -> DataFrame:
+    """Load yearly pay-gap files (year -> path) into the table at ``table`` and return the whole table.
+
+    Columns are found by their header. All files are checked before anything is
+    written. A year's rows replace those that an earlier load of the year wrote;
+    other years stay. Repeated rows are kept, empty fields are null.
+    """
+    years = [read_csv_by_name(spark, path, PAY_GAP_RETURNS, FILING_HEADERS).withColumn("file_year", F.lit(year))
+             for year, path in sorted(files.items())]
+    (reduce(DataFrame.unionByName, years).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_year").parquet(table))
+    return spark.read.parquet(table).select("file_year", *PAY_GAP_RETURNS.names)

@@ -107,10 +107,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, ...]:
-    return tuple(read_table(spark, data_dir, n) for n in names)
-
-
 def read_actual(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the schema stored in its files (for column checks)."""
     return spark.read.parquet(table_path(data_dir, name))

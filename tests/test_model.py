@@ -136,8 +136,16 @@ def test_prediction_from_a_saved_model_trains_nothing(spark, filings, small_dir,
     assert jobs.predict_pay_gap(spark, small_dir, tmp_out + "/model").count() > 0
 
 
-def test_a_fit_that_still_changes_gives_a_warning(spark):
+def test_an_unproven_fit_gives_a_warning_and_a_proven_one_none(spark, filings, recwarn):
     x1, x2, _, y = _made_up_rows()
     rows = spark.createDataFrame([tuple(map(float, r)) for r in zip(x1, x2, y)], "a double, b double, gap double")
-    with pytest.warns(UserWarning, match="still changed after 2 rounds"):
+    model.fit_least_absolute(model.drop_incomplete(filings), model.feature_names(filings.columns))
+    model.fit_least_absolute(rows, ["a", "b"], "gap")
+    assert not [w for w in recwarn if "not proven" in str(w.message)]
+    with pytest.warns(UserWarning, match="after 2 rounds"):
         model.fit_least_absolute(rows, ["a", "b"], "gap", max_iter=2)
+
+
+def test_a_perfect_fit_needs_no_proof(spark):
+    rows = spark.createDataFrame([(float(i), 2.0 * i + 1) for i in range(9)], "a double, gap double")
+    assert dict(model.fit_least_absolute(rows, ["a"], "gap").coefficients()) == pytest.approx({"intercept": 1.0, "a": 2.0})

@@ -78,7 +78,7 @@ def test_report_run_replaces_on_rerun_and_fails_on_empty_range_or_bad_columns(sp
     again = _rows(run.run_reports(spark, inputs, start, end, out))
     assert first == again
     assert [r[0] for r in sorted(first)] == sorted(run.REPORT_NAMES)
-    price_rows = spark.read.parquet(os.path.join(out, "unit_price_per_fund_per_day"))
+    price_rows = spark.read.parquet(run.report_path(spark, out, "unit_price_per_fund_per_day"))
     assert price_rows.select("date").distinct().count() <= 31
     with pytest.raises(ValueError):
         run.run_reports(spark, inputs, end, start, out)
@@ -93,7 +93,7 @@ def test_csv_export_counts_rows_read_back(spark, inputs, tmp_out):
     counts = dict(tuple(r) for r in run.export_csv(spark, inputs, start, end, out).collect())
     built = run.build_reports(spark, inputs, start, end)
     assert counts == {n: built[n].count() for n in run.REPORT_NAMES}
-    header = open(sorted(glob.glob(os.path.join(out, "aum_per_fund_per_day", "part-*")))[0]).readline()
+    header = open(sorted(glob.glob(os.path.join(run.report_path(spark, out, "aum_per_fund_per_day"), "part-*")))[0]).readline()
     assert header.strip() == "Date,Fund Id,Fund Name,AUM(value of fund units)"
 
 
@@ -115,3 +115,57 @@ def test_a_missing_date_column_is_a_violation(spark, small_dir):
     tables["fund_prices"] = tables["fund_prices"].drop("amount_on")
     found = quality.input_data_checks(spark, tables, "2021-01-04", "2021-02-01").collect()
     assert [tuple(r) for r in found] == [("fund_prices", "columns", "id,fund_id,unit_value_pounds")]
+
+
+@pytest.fixture
+def exports(spark, tmp_out):
+    """Writes small made-up export files; one weekday has no price."""
+    def write(folder, **changed):
+        tables = {
+            "Investments.csv": investments(spark, [trade(1), trade(2, date="2021-01-06", units=2.0)]),
+            "Fund prices.csv": prices(spark, [(1, "04/01/2021", 1, 1.0), (2, "06/01/2021", 1, 1.5)]),
+            "Funds.csv": funds(spark, [(1, "Two\nlines, one fund ")]).withColumnRenamed("fund_name", "Fund Name"),
+            "Employees.csv": employees(spark, [(10, "Female", None, 30000, 1990, "Retail, food")]).withColumnRenamed("dob", "DOB")}
+        for name, df in tables.items():
+            write_csv(changed.get(name.split(".")[0].lower().replace(" ", "_"), lambda same: same)(df), f"{tmp_out}/{folder}/{name}")
+        return f"{tmp_out}/{folder}"
+
+    return write
+
+
+def test_reports_from_export_files_find_columns_by_header(spark, exports, tmp_out):
+    start, end = D(2021, 1, 4), D(2021, 1, 8)
+    found = _rows(run.run_csv_reports(spark, exports("in"), f"{tmp_out}/out", start, end))
+    assert found == sorted([("units_per_fund_per_employee", 4, start, D(2021, 1, 7)), ("unit_price_per_fund_per_day", 2, start, D(2021, 1, 6)),
+                            ("aum_per_fund_per_day", 4, start, D(2021, 1, 7)), ("employee_gender_mean_salary", 1, None, None),
+                            ("industries_employing_gender", 1, None, None)], key=repr)
+    turned = exports("turned", investments=lambda df: df.select(*reversed(df.columns)).orderBy(F.desc("id")))
+    assert _rows(run.run_csv_reports(spark, turned, f"{tmp_out}/out", start, end)) == found
+
+
+def test_a_missing_column_or_an_unpriced_day_stops_the_run_before_it_writes(spark, exports, tmp_out):
+    start, end, out = D(2021, 1, 4), D(2021, 1, 8), f"{tmp_out}/out"
+    with pytest.raises(ValueError, match="lacks columns: fund_units"):
+        run.run_csv_reports(spark, exports("bad", investments=lambda df: df.drop("fund_units")), out, start, end)
+    with pytest.raises(ValueError, match="2021-01-05"):
+        run.run_csv_reports(spark, exports("in"), out, start, end, stop_on_unpriced_day=True)
+    assert not os.path.exists(out)
+
+
+def test_a_run_that_stops_between_two_reports_leaves_the_earlier_five(spark, inputs, tmp_out, monkeypatch):
+    start, end = D(2021, 3, 1), D(2021, 3, 8)
+    run.run_reports(spark, inputs, start, end, tmp_out)
+    before = {name: spark.read.parquet(run.report_path(spark, tmp_out, name)).count() for name in run.REPORT_NAMES}
+    broken = F.raise_error(F.lit("stopped on purpose")).cast("string")
+    build = run.build_reports
+    monkeypatch.setattr(run, "build_reports", lambda *args: {
+        name: df.withColumn("date", broken) if name == "aum_per_fund_per_day" else df.limit(1) for name, df in build(*args).items()})
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run.run_reports(spark, inputs, start, end, tmp_out)
+    assert before == {name: spark.read.parquet(run.report_path(spark, tmp_out, name)).count() for name in run.REPORT_NAMES}
+
+
+def test_a_session_without_settings_keeps_one_work_folder(spark):
+    from fundlens.session import checkpoint_root, work_dir
+    assert checkpoint_root(spark) == checkpoint_root(spark)
+    assert work_dir(spark, "a").startswith(checkpoint_root(spark)) and work_dir(spark, "a") != work_dir(spark, "a")
