@@ -10,7 +10,9 @@ confirmed links are closed to groups.
 
 That first search is quick but leaves pairs out. A second one therefore compares
 every two texts of a region that are not yet in one group, however many they are:
-a large region is cut into blocks, and each pair of blocks is a task's work.
+a large region is cut into blocks, and each pair of blocks is a task's work. The
+texts travel along, so likely pairs are confirmed there and then, and only links
+that join two groups leave the task.
 
 Texts with the same words are one point throughout, so thousands of copies cost
 no more than one, and a region of mutual near copies gives each member a few
@@ -39,7 +41,7 @@ SORTED = 8  # places of an order that texts are sorted by
 PREFIX = 2  # places that neighbours share at least
 CROWDED = 512  # texts of a region to compare with at first, before longer prefixes are asked for
 BLOCK = 512  # texts of a region that are compared with another block at a time
-LIKELY = 0.7  # agreement from which a pair is confirmed on the full sets
+LIKELY = 0.65  # agreement from which a pair is confirmed on the full sets
 STRONG = 0.76  # agreement from which a text counts to a group within its region
 CLOSEST = 5  # members of such a group to link a text with at first
 SURE = 0.97  # agreement from which a text needs no place of its own in the region
@@ -174,7 +176,7 @@ def neighbours(percent: int):
 
 
 def region_pairs(points: DataFrame, groups: DataFrame) -> DataFrame:
-    """The texts of each pair of blocks to compare: cell, doc_id, component, n_shingles and signature.
+    """The texts of each pair of blocks to compare: cell, tree, doc_id and component.
 
     A group with more than a block of texts in a region has blocks of its own, which
     are not compared with each other. The other texts of the region share blocks.
@@ -193,26 +195,47 @@ def region_pairs(points: DataFrame, groups: DataFrame) -> DataFrame:
     own = F.expr("filter(blocks, x -> x.owner = component)")
     own = F.when(F.size(own) > 0, own).otherwise(F.expr("filter(blocks, x -> x.owner is null)"))
     met = F.expr("filter(blocks, x -> x.owner is null or own.owner is null or x.owner != own.owner)")
-    cells = (placed.join(regions.select("tree", "head", blocks.alias("blocks")), ["tree", "head"])
-             .withColumn("own", F.get(own, F.pmod(F.xxhash64("doc_id"), F.size(own)).cast("int")))
-             .withColumn("other", F.explode(met))
-             .select("doc_id", "component", F.xxhash64("tree", "head", F.least("own", "other"), F.greatest("own", "other"))
-                     .alias("cell")))
-    return cells.join(points.select("doc_id", "n_shingles", "signature"), "doc_id")
-
-
-def compare_all(percent: int):
-    """Finds the candidate links (a, b) among all texts of a cell that are in different groups."""
-    def links(ids: np.ndarray, component: np.ndarray, counts: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-        found = []
-        for i in range(len(ids) - 1):
-            later = i + 1 + np.flatnonzero((component[i + 1:] != component[i]) & (
-                100 * np.minimum(counts[i + 1:], counts[i]) >= percent * np.maximum(counts[i + 1:], counts[i])))
-            alike = later[(places[later] == places[i]).mean(axis=1) >= LIKELY] if len(later) else later
-            if len(alike):
-                found.append(np.column_stack([np.full(len(alike), ids[i]), ids[alike]]))
-        return found
-
+    return (placed.join(regions.select("tree", "head", blocks.alias("blocks")), ["tree", "head"])
+            .withColumn("own", F.get(own, F.pmod(F.xxhash64("doc_id"), F.size(own)).cast("int")))
+            .withColumn("other", F.explode(met))
+            .select("doc_id", "component", "tree",
+                    F.xxhash64("tree", "head", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+
+
+def linked(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
+    """Whether two sets overlap by ``percent`` of their union at least."""
+    both = len(np.intersect1d(first, second, assume_unique=True))
+    return 100 * both >= percent * (len(first) + len(second) - both)
+
+
+def met_before(one: np.ndarray, others: np.ndarray, tree: int) -> np.ndarray:
+    """Which signatures share a region with ``one`` in an order before ``tree``, where they were compared already."""
+    heads = orders()[:tree, :PREFIX]
+    return (others[:, heads] == one[heads]).all(axis=2).any(axis=1)
+
+
+def join_groups(cell: pd.DataFrame, width: int, percent: int) -> list[tuple[int, int]]:
+    """Links (a, b) that join different groups among the texts of a cell."""
+    places = np.frombuffer(b"".join(cell["signature"]), "<u2").reshape(-1, PLACES)
+    ids, group, counts, texts = (cell[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "text"))
+    group, tree, found = group.copy(), int(cell["tree"].iloc[0]), []
+    known = lru_cache(maxsize=2 * BLOCK)(lambda i: shingles(texts[i], width)[0])
+    for i in range(len(ids) - 1):
+        later = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (
+            100 * np.minimum(counts[i + 1:], counts[i]) >= percent * np.maximum(counts[i + 1:], counts[i])))
+        alike = (places[later] == places[i]).mean(axis=1)
+        likely = alike >= LIKELY
+        later, alike = later[likely], alike[likely]
+        later = later[np.argsort(-alike, kind="stable")]
+        for other in later[~met_before(places[i], places[later], tree)]:
+            if group[other] != group[i] and linked(known(i), known(other), percent):
+                found.append((int(ids[i]), int(ids[other])))
+                group[group == group[other]] = group[i]
+    return found
+
+
+def compare_all(width: int, percent: int):
+    """Finds the links between groups in all cells; a cell's rows lie next to each other."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
@@ -225,14 +248,12 @@ def compare_all(percent: int):
             yield compare(rest)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [np.empty((0, 2), np.int64)]
-        if len(rows):
-            places = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, PLACES)
-            cell, *columns = (rows[c].to_numpy() for c in ("cell", "doc_id", "component", "n_shingles"))
-            cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(rows)]
-            for start, end in zip(cuts, cuts[1:]):
-                found += links(*(c[start:end] for c in (*columns, places)))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+        found: list[tuple[int, int]] = []
+        cuts = [0, *(np.flatnonzero(np.diff(rows["cell"].to_numpy())) + 1), len(rows)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end - start > 1:
+                found += join_groups(rows.iloc[start:end], width, percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return scan
 
@@ -245,9 +266,7 @@ def overlap(width: int, percent: int):
         for batch in batches:
             same = []
             for one, other in zip(batch["text_a"], batch["text_b"], strict=True):
-                first, second = known(one), known(other)
-                both = len(np.intersect1d(first, second, assume_unique=True))
-                same.append(100 * both >= percent * (len(first) + len(second) - both))
+                same.append(linked(known(one), known(other), percent))
             yield batch.loc[same, ["a", "b"]]
 
     return confirm
@@ -287,9 +306,11 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     pairs = distinct_pairs(tree.mapInPandas(neighbours(percent), "a bigint, b bigint"))
     first = staged(components(confirmed(docs, pairs, width, percent)), "components")
 
-    cells = region_pairs(points, first).repartition("cell").sortWithinPartitions("cell")
-    others = distinct_pairs(cells.mapInPandas(compare_all(percent), "a bigint, b bigint"))
-    links = confirmed(docs, others.join(pairs, ["a", "b"], "left_anti"), width, percent)
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    cells = (region_pairs(points, first).join(points.select("doc_id", "n_shingles", "signature"), "doc_id")
+             .hint("merge").join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell"))
+    links = cells.select("cell", "tree", "doc_id", "component", "n_shingles", "signature", "text").mapInPandas(
+        compare_all(width, percent), "a bigint, b bigint")
     groups = staged(components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)),
                     "components")
     classes = points.join(groups, F.col("doc_id") == F.col("node"), "left").select(

@@ -25,7 +25,7 @@ PLACES = 2**18
 TRAINING_ROWS = 12_000
 PASSES = 4
 KEEP_FROM = 0.3
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 RUNS = ((re.compile(r"[^\W\d_]*[A-ZÀ-ÖØ-Þ]{2}[^\W\d_]*"), "AA"), (re.compile(r"[A-ZÀ-ÖØ-Þ][^\W\d_A]*"), "Aa"),
         (re.compile(r"[^\W\d_A]+"), "a"), (re.compile(r"\d+"), "0"))
 

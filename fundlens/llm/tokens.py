@@ -16,7 +16,7 @@ from functools import lru_cache
 import tiktoken
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 400_000
 # Letters of a to z and the accented Latin-1 letters, then ascii punctuation other
 # than the apostrophe. The tokenizer splits such a word into these two parts.
 PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
