@@ -8,11 +8,12 @@ by side. Texts that share a prefix form a region; where a region is crowded,
 longer prefixes are asked for. Candidates are confirmed on the full sets, and
 confirmed links are closed to groups.
 
-That first search is quick but leaves pairs out. A second one therefore compares
-every two texts of a region that are not yet in one group, however many they are:
-a large region is cut into blocks, and each pair of blocks is a task's work. The
-texts travel along, so likely pairs are confirmed there and then, and only links
-that join two groups leave the task.
+That first search tries one link for each text and group, which is quick but
+leaves pairs out. A second one therefore compares every two texts of a region
+that are not yet in one group, however many they are: a large region is cut into
+blocks, and each pair of blocks is a task's work. The texts travel along, so
+likely pairs are confirmed there and then, and only links that join two groups
+leave the task.
 
 Texts with the same words are one point throughout, so thousands of copies cost
 no more than one, and a region of mutual near copies gives each member a few
@@ -43,7 +44,6 @@ CROWDED = 512  # texts of a region to compare with at first, before longer prefi
 BLOCK = 512  # texts of a region that are compared with another block at a time
 LIKELY = 0.65  # agreement from which a pair is confirmed on the full sets
 STRONG = 0.76  # agreement from which a text counts to a group within its region
-CLOSEST = 5  # members of such a group to link a text with at first
 SURE = 0.97  # agreement from which a text needs no place of its own in the region
 FACTORS = np.random.default_rng(7).integers(1, 2**63, PLACES, dtype=np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -127,21 +127,19 @@ class Region:
         self.size = len(keep)
 
     def add(self, key: np.ndarray, marks: np.ndarray, count: int, doc_id: int, percent: int) -> list[tuple[int, int]]:
-        """Candidate links of a text: the closest member of each local group that it may belong to."""
+        """Candidate links of a text: the closest member of each local group that it joins."""
         links, group, here = [], -1, slice(self.size)
         alike = (self.marks[here] == marks).mean(axis=1)
         # Sets whose sizes differ more than the overlap allows can't be linked.
         alike[100 * np.minimum(self.counts[here], count) < percent * np.maximum(self.counts[here], count)] = 0
-        near = np.flatnonzero(alike >= LIKELY)
+        near = np.flatnonzero(alike >= STRONG)
         for number in dict.fromkeys(self.group[near]):
             members = near[self.group[near] == number]
-            closest = members[np.argsort(-alike[members], kind="stable")[:CLOSEST]]
-            links += [(doc_id, int(other)) for other in self.ids[closest]]
-            if alike[closest[0]] >= STRONG:
-                if group >= 0:
-                    self.group[here][self.group[here] == number] = group
-                else:
-                    group = number
+            links.append((doc_id, int(self.ids[members[np.argmax(alike[members])]])))
+            if group >= 0:
+                self.group[here][self.group[here] == number] = group
+            else:
+                group = number
         if group < 0:
             group = self.groups = self.groups + 1
         if not (alike >= SURE).any():
