@@ -335,12 +335,13 @@ def pay_gap_returns_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 LEDGER_AS_OF = dt.datetime(2022, 6, 30, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
 
 
-def trade_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a stored ledger table and return the stored result."""
+def trade_updates_merge(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the ledger stored at ``ledger_dir`` and return the stored
+    result. A ledger that isn't there yet starts from the folder's trades."""
     inv, upd = _t(spark, data_dir, "investments", "trade_updates")
-    stored = feed_stream.FeedLedger(spark, work_dir(spark, "trade_updates_merge"))
+    stored = feed_stream.FeedLedger(spark, ledger_dir or work_dir(spark, "trade_updates_merge"))
     stored.initialise(inv, totals=False)
-    stored.merge(upd, 0)
+    stored.merge(upd)
     return stored.ledger()
 
 

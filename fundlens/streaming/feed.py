@@ -7,15 +7,19 @@ it changes in the flow and state-count totals (new contribution minus old). The
 ledger is merged on read: the newest snapshot with the changes since. Every so
 many batches the merged ledger is written as a new snapshot.
 
-A folder counts only once its write is complete, and a repeated batch writes the
-missing ones again from the same earlier state. So a stop at any point followed
-by a restart from the checkpoint applies every update exactly once. Totals are
-the sum of all deltas; keys whose trade count sums to zero disappear.
+Changes are numbered in the order in which they come, whether a batch of the
+stream brings them or a merge by hand, and a folder's name also says which. A
+folder counts only once its write is complete, and a repeated batch finds its
+number and writes the missing folders from the same earlier state. So a stop at
+any point followed by a restart from the checkpoint applies every update exactly
+once. Totals are the sum of all deltas; keys whose trade count sums to zero
+disappear. One writer works on a ledger at a time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +30,14 @@ from fundlens.plans.feed import fold_states, fold_updates, ledger_view, merge_st
 from fundlens.sources import fs
 from fundlens.sources.tables import TRADE_UPDATES
 
-START = -1  # stands for the batch before the first
+START = "000000000-start"  # stands for the change before the first
 
 
 class FeedLedger:
     """A ledger table kept current from the change feed, plus its delta tables.
 
-    ``root`` holds ``snapshots/`` (the whole ledger up to a batch), ``changes/``,
-    ``flows/`` and ``states/`` (one folder per batch) and ``checkpoint/`` for the
+    ``root`` holds ``snapshots/`` (the whole ledger up to a change), ``changes/``,
+    ``flows/`` and ``states/`` (one folder per change) and ``checkpoint/`` for the
     streaming query. Snapshots but the newest, and the changes that it includes,
     are no longer read and may be archived.
     """
@@ -42,17 +46,25 @@ class FeedLedger:
         self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
         self.checkpoint_path = f"{self.root}/checkpoint"
 
-    def _batches(self, table: str) -> list[int]:
-        """Batches whose folder in ``table`` is complete, in order."""
+    def _changes(self, table: str) -> list[str]:
+        """Changes whose folder in ``table`` is complete, in order."""
         names = fs.list_dirs(self.spark, f"{self.root}/{table}")
-        return sorted(int(n.partition("=")[2]) for n in names if fs.committed(self.spark, f"{self.root}/{table}/{n}"))
+        return sorted(n for n in names if fs.committed(self.spark, f"{self.root}/{table}/{n}"))
 
-    def _write(self, df: DataFrame, table: str, batch: int) -> None:
-        if batch not in self._batches(table):
-            df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={batch}")
+    def _name(self, source: str) -> str:
+        """The change that ``source`` made, or a new one after all that were ever begun."""
+        for name in self._changes("changes"):
+            if name.partition("-")[2] == source:
+                return name
+        begun = fs.list_dirs(self.spark, f"{self.root}/changes")
+        return f"{max((int(n.partition('-')[0]) for n in begun), default=0) + 1:09d}-{source}"
 
-    def _read(self, table: str, batches: list[int]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.root}/{table}/batch={b}" for b in batches])
+    def _write(self, df: DataFrame, table: str, change: str) -> None:
+        if change not in self._changes(table):
+            df.write.mode("overwrite").parquet(f"{self.root}/{table}/{change}")
+
+    def _read(self, table: str, changes: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{table}/{c}" for c in changes])
 
     # Writing --------------------------------------------------------------------
 
@@ -62,54 +74,64 @@ class FeedLedger:
         if totals:
             self._write_totals(None, self._read("snapshots", [START]), START)
 
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Add updates to the ledger. Updates that it already has change nothing."""
-        self._write(fold_updates(updates), "changes", batch_id)
+    def merge(self, updates: DataFrame) -> None:
+        """Add updates by hand, also between batches of the stream. Updates that the ledger already has change nothing."""
+        self._apply(updates, f"merge-{uuid.uuid4().hex[:12]}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one batch of the feed to the ledger and the totals."""
-        self.merge(batch, batch_id)
-        changes = self._read("changes", [batch_id])
-        before = self.state(batch_id).join(changes.select("id"), "id", "left_semi").persist()
-        try:
-            self._write_totals(before, merge_states(before, changes), batch_id)
-        finally:
-            before.unpersist()
-        if batch_id - self._batches("snapshots")[-1] >= self.compact_every:
-            self._write(self.state(), "snapshots", batch_id)
-
-    def _write_totals(self, before: DataFrame | None, after: DataFrame, batch: int) -> None:
+        """Add one batch of the feed's stream; repeating it changes nothing."""
+        self._apply(batch, f"stream-{batch_id}")
+
+    def _apply(self, updates: DataFrame, source: str) -> None:
+        change = self._name(source)
+        self._write(fold_updates(updates), "changes", change)
+        if START in self._changes("flows"):
+            changes = self._read("changes", [change])
+            before = self.state(change, changes.select("id")).persist()
+            try:
+                self._write_totals(before, merge_states(before, changes), change)
+            finally:
+                before.unpersist()
+        newest = self._changes("snapshots")[-1]
+        if len([c for c in self._changes("changes") if c > newest]) >= self.compact_every:
+            self._write(self.state(), "snapshots", self._changes("changes")[-1])
+
+    def _write_totals(self, before: DataFrame | None, after: DataFrame, change: str) -> None:
         for table, contributions in (("flows", flow_contributions), ("states", state_contributions)):
             parts = contributions(after, 1)
             if before is not None:
                 parts = parts.unionByName(contributions(before, -1))
             sums = [c for c in ("net_units", "trades") if c in parts.columns]
             keys = [c for c in parts.columns if c not in sums]
-            self._write(parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]), table, batch)
+            self._write(parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]), table, change)
 
     # Reading --------------------------------------------------------------------
 
-    def state(self, before: int | None = None) -> DataFrame:
-        """The ledger with field versions, on request as it was before a batch."""
-        def earlier(table: str) -> list[int]:
-            return [b for b in self._batches(table) if before is None or b < before]
+    def state(self, before: str | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """The ledger with field versions, on request as it was before a change and of some trades only."""
+        def earlier(table: str) -> list[str]:
+            return [c for c in self._changes(table) if before is None or c < before]
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            # Before they are merged, so that a small batch doesn't move the whole ledger.
+            return rows if ids is None else rows.join(ids, "id", "left_semi")
 
         newest = earlier("snapshots")[-1]
-        ledger, since = self._read("snapshots", [newest]), [b for b in earlier("changes") if b > newest]
-        return merge_states(ledger, fold_states(self._read("changes", since))) if since else ledger
+        ledger, since = wanted(self._read("snapshots", [newest])), [c for c in earlier("changes") if c > newest]
+        return merge_states(ledger, fold_states(wanted(self._read("changes", since)))) if since else ledger
 
     def ledger(self) -> DataFrame:
         return ledger_view(self.state())
 
     def fund_flows(self) -> DataFrame:
-        d = self._read("flows", self._batches("flows"))
+        d = self._read("flows", self._changes("flows"))
         out = d.groupBy("fund_id", "trade_date").agg(F.sum("net_units").alias("net_units"),
                                                      F.sum("trades").alias("trades"))
         return out.filter(F.col("trades") != 0).select(
             "fund_id", "trade_date", F.col("net_units").cast("double").alias("net_units"), "trades")
 
     def state_counts(self) -> DataFrame:
-        d = self._read("states", self._batches("states"))
+        d = self._read("states", self._changes("states"))
         out = d.groupBy("state").agg(F.sum("trades").alias("trades"))
         return out.filter(F.col("trades") != 0)
 

@@ -64,13 +64,40 @@ def test_a_stop_during_any_write_loses_and_repeats_nothing(spark, small_dir, tmp
                     ["snapshots", "states", "flows", "changes"]):
         for table in stopped:
             # What a stop leaves behind: some files of the folder, without the mark of a complete write.
-            folder = os.path.join(led.root, table, "batch=1")
+            folder = os.path.join(led.root, table, max(n for n in os.listdir(os.path.join(led.root, table)) if n.endswith("stream-1")))
             os.remove(os.path.join(folder, "_SUCCESS"))
             os.remove(os.path.join(folder, min(n for n in os.listdir(folder) if n.startswith("part"))))
         led.apply_batch(second, 1)
         assert tables() == whole
-    led.merge(upd, 2)
-    assert _rows(led.ledger()) == whole[0]
+    led.merge(upd)
+    assert tables() == whole
+
+
+def test_merges_by_hand_and_batches_of_the_stream_mix_without_loss(spark, small_dir, tmp_out):
+    inv = read_table(spark, small_dir, "investments")
+    upd = read_table(spark, small_dir, "trade_updates")
+    mixed = feed_stream.FeedLedger(spark, os.path.join(tmp_out, "mixed"), compact_every=3)
+    mixed.initialise(inv)
+    mixed.merge(upd.filter("update_id % 4 = 0"))
+    mixed.apply_batch(upd.filter("update_id % 4 = 1"), 0)
+    mixed.merge(upd.filter("update_id % 4 = 2"))
+    mixed.apply_batch(upd.filter("update_id % 4 = 3"), 1)
+    mixed.apply_batch(upd.filter("update_id % 4 = 3"), 1)
+    once = feed_stream.FeedLedger(spark, os.path.join(tmp_out, "once"))
+    once.initialise(inv)
+    once.apply_batch(upd, 0)
+    assert _rows(mixed.ledger()) == _rows(feed.trade_updates_merge(inv, upd))
+    assert _rows(mixed.fund_flows()) == _rows(once.fund_flows())
+    assert _rows(mixed.state_counts()) == _rows(once.state_counts())
+
+
+def test_a_batch_looks_up_its_own_trades_before_anything_is_merged(spark, small_dir, tmp_out):
+    upd = read_table(spark, small_dir, "trade_updates")
+    led = feed_stream.FeedLedger(spark, tmp_out)
+    led.initialise(read_table(spark, small_dir, "investments"), totals=False)
+    led.merge(upd.filter("update_id % 2 = 0"))
+    plan = led.state(ids=upd.select("investment_id").withColumnRenamed("investment_id", "id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftSemi") == 2 and plan.index("FullOuter") < plan.index("LeftSemi")
 
 
 def test_late_update_does_not_override_a_newer_one(spark):
