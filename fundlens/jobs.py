@@ -8,6 +8,7 @@ The defaults below are the scheme's standard run: reports over
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from fundlens.plans import feed, filings, forecast, gains, holdings, ledger, mod
 from fundlens.session import report_dir, work_dir
 from fundlens.sources import ingest
 from fundlens.sources.tables import read_actual, read_table, table_path
+from fundlens.sources.versions import current_version, new_version, publish
 from fundlens.streaming import feed as feed_stream
 from fundlens.streaming import incremental
 
@@ -457,21 +459,32 @@ def fit_pay_gap_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.fit_summary(rows, fitted)
 
 
+def _model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the models trained on a folder's filings are published."""
+    return report_dir(spark, f"pay_gap_model-{zlib.crc32(data_dir.encode()):08x}")
+
+
 def pay_gap_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.train(spark, _filings(spark, data_dir), work_dir(spark, "pay_gap_model"))
+    """Train the model, publish it for ``predict_pay_gap`` and return its error per split."""
+    path = new_version(spark, _model_dir(spark, data_dir))
+    errors = model.train(spark, _filings(spark, data_dir), path)
+    publish(spark, path)
+    return errors
 
 
-def _saved_model(spark: SparkSession, filings: DataFrame, path: str | None):
-    """The model at ``path``; without one, a model is first trained on the filings and saved."""
+def _saved_model(spark: SparkSession, data_dir: str, path: str | None):
+    """The model at ``path``, by default the newest one trained on the folder; if there is none, it is trained first."""
     if not path:
-        path = work_dir(spark, "pay_gap_model")
-        model.train(spark, filings, path)
+        try:
+            path = current_version(spark, _model_dir(spark, data_dir))
+        except FileNotFoundError:
+            pay_gap_model_training(spark, data_dir)
+            path = current_version(spark, _model_dir(spark, data_dir))
     return model.load_model(spark, path)
 
 
 def pay_gap_model_residuals(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    f = _filings(spark, data_dir)
-    return model.residuals_by_year_and_size(*_saved_model(spark, f, model_path), f)
+    return model.residuals_by_year_and_size(*_saved_model(spark, data_dir, model_path), _filings(spark, data_dir))
 
 
 def pay_gap_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -480,5 +493,4 @@ def pay_gap_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def predict_pay_gap(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    f = _filings(spark, data_dir)
-    return model.predict(*_saved_model(spark, f, model_path), f)
+    return model.predict(*_saved_model(spark, data_dir, model_path), _filings(spark, data_dir))

@@ -136,6 +136,12 @@ def test_prediction_from_a_saved_model_trains_nothing(spark, filings, small_dir,
     assert jobs.predict_pay_gap(spark, small_dir, tmp_out + "/model").count() > 0
 
 
+def test_prediction_takes_the_newest_model_trained_on_the_folder(spark, small_dir, monkeypatch):
+    jobs.pay_gap_model_training(spark, small_dir)
+    monkeypatch.setattr(model, "train", None)
+    assert jobs.predict_pay_gap(spark, small_dir).count() > 0
+
+
 def test_an_unproven_fit_gives_a_warning_and_a_proven_one_none(spark, filings, recwarn):
     x1, x2, _, y = _made_up_rows()
     rows = spark.createDataFrame([tuple(map(float, r)) for r in zip(x1, x2, y)], "a double, b double, gap double")
