@@ -2,9 +2,13 @@
 
 Queries and data are dealt into blocks, and every pair of blocks is searched on
 its own. Both blocks are indexed by a tree whose nodes cover their points within
-a radius that halves from level to level. A pair of nodes is left out when not
-even the best product that the two radii allow reaches the worst k-th score
-among the node's queries. The best of all blocks are then merged per query.
+a radius that shrinks from level to level. A pair of nodes, high up or low, is left
+out when not even the best product that the two radii allow reaches the worst k-th
+score among the node's queries. The best of all blocks are then merged per query.
+
+Where vectors lie in clusters, most pairs are left out. Where they point in all
+directions alike, every query has to meet every vector, and leaves are compared as
+one product of matrices.
 """
 
 from __future__ import annotations
@@ -16,9 +20,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DATA_BLOCK = 4096
-QUERY_BLOCK = 1024
-LEAF = 16
+DATA_BLOCK = 8192
+QUERY_BLOCK = 4096
+LEAF = 1024
+FAN_OUT = 16
+EXACT = 2.0**52  # whole numbers up to here keep their value as floats
 
 
 def whole_numbers(vector: str = "embedding", scale: int = 1024) -> Column:
@@ -37,69 +43,82 @@ class Node:
     rows: np.ndarray
     children: list[Node] = field(default_factory=list)
 
-    def __post_init__(self) -> None:
-        self.norm = float(np.linalg.norm(self.center))
-        self.centers = np.array([c.center for c in self.children])
-        self.norms = np.array([c.norm for c in self.children])
-        self.radii = np.array([c.radius for c in self.children])
+    def best_with(self, other: Node) -> float:
+        """No point of this node has a higher product with one of the other; rounding is allowed for."""
+        own, far = np.linalg.norm(self.center), np.linalg.norm(other.center)
+        best = self.center @ other.center + own * other.radius + self.radius * (far + other.radius)
+        return best + 1e-9 * (own + self.radius) * (far + other.radius) + 1e-6
 
 
 def cover(points: np.ndarray, rows: np.ndarray) -> Node:
-    """The tree over ``rows``; each child covers half its parent's radius, centres lie further apart."""
+    """The tree over ``rows``.
+
+    The centres of a node's children lie more than half its radius apart, and each
+    row joins the nearest. Where that takes more than FAN_OUT centres, the points are
+    so scattered that smaller balls would hold next to nothing, and no more are made.
+    """
     center = points[rows[0]]
-    radius = float(np.sqrt(((points[rows] - center) ** 2).sum(axis=1).max()))
+    off = ((points[rows] - center) ** 2).sum(axis=1)
+    radius = float(np.sqrt(off.max()))
     if len(rows) <= LEAF or not radius:
         return Node(center, radius, rows)
-    children, left = [], rows
-    while len(left):
-        near = ((points[left] - points[left[0]]) ** 2).sum(axis=1) <= (radius / 2) ** 2
-        children.append(cover(points, left[near]))
-        left = left[~near]
-    return Node(center, radius, rows, children)
+    nearest_center = np.zeros(len(rows), int)
+    for child in range(1, FAN_OUT):
+        farthest = off.argmax()
+        if off[farthest] <= (radius / 2) ** 2:
+            break
+        to_new = ((points[rows] - points[rows[farthest]]) ** 2).sum(axis=1)
+        nearest_center[to_new < off] = child
+        off = np.minimum(off, to_new)
+    parts = [rows[nearest_center == child] for child in np.unique(nearest_center)]
+    return Node(center, radius, rows, [cover(points, part) for part in parts])
 
 
 class Search:
     """The k best data rows of every query of one pair of blocks."""
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int):
-        self.queries, self.query_ids, self.data, self.ids, self.k = queries, query_ids, data, ids, k
+        self.query_ids, self.ids, self.k = query_ids, ids, k
+        self.query_points, self.points = queries.astype(float), data.astype(float)
+        longest = np.linalg.norm(self.query_points, axis=1).max() * np.linalg.norm(self.points, axis=1).max()
+        # Products of floats are many times faster, and exact as long as no partial sum passes the bound.
+        self.queries, self.data = (self.query_points, self.points) if longest < EXACT else (queries, data)
         self.scores = np.full((len(queries), k), np.iinfo(np.int64).min)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.worst = np.full(len(queries), -np.inf)
 
     def run(self) -> None:
-        tree = cover(self.data.astype(float), np.arange(len(self.data)))
-        self.visit(cover(self.queries.astype(float), np.arange(len(self.queries))), [tree])
+        self.visit(cover(self.query_points, np.arange(len(self.queries))), cover(self.points, np.arange(len(self.data))))
 
-    def visit(self, group: Node, nodes: list[Node]) -> None:
-        """Search ``nodes`` for all queries of ``group``, most promising first."""
-        if group.children:
-            for child in group.children:
-                self.visit(child, nodes)
+    def visit(self, group: Node, node: Node) -> None:
+        """Search ``node`` for all queries of ``group``, unless none can gain; the larger side is opened first."""
+        if group.best_with(node) < self.worst[group.rows].min():
             return
-        waiting = list(nodes)
-        while waiting:
-            node = waiting.pop()
-            best = group.center @ node.center + group.norm * node.radius + group.radius * (node.norm + node.radius)
-            if best * (1 + np.sign(best) * 1e-9) + 1e-6 < self.worst[group.rows].min():
-                continue
-            if not node.children:
-                self.compare(group.rows, node.rows)
-                continue
-            best = node.centers @ group.center + group.norm * node.radii + group.radius * (node.norms + node.radii)
-            waiting += [node.children[i] for i in np.argsort(best)]
+        if not group.children and not node.children:
+            self.compare(group.rows, node.rows)
+        elif not node.children or (group.children and group.radius > node.radius):
+            for child in group.children:
+                self.visit(child, node)
+        else:
+            for child in sorted(node.children, key=group.best_with, reverse=True):
+                self.visit(group, child)
 
     def compare(self, group: np.ndarray, rows: np.ndarray) -> None:
         products = self.queries[group] @ self.data[rows].T
-        for i, row in zip(group, products, strict=True):
-            near = (row >= self.worst[i]) & (self.ids[rows] != self.query_ids[i])
-            if near.any():
-                scores = np.concatenate([self.scores[i], row[near]])
-                ids = np.concatenate([self.found[i], self.ids[rows][near]])
-                first = np.lexsort([ids, ~scores])[:self.k]
-                self.scores[i], self.found[i] = scores[first], ids[first]
-                if self.found[i, -1] != np.iinfo(np.int64).max:
-                    self.worst[i] = self.scores[i, -1]
+        own = self.query_ids[group][:, None] == self.ids[rows]
+        query, row = np.nonzero((products >= self.worst[group][:, None]) & ~own)
+        if not len(query):
+            return
+        # Every query keeps the first k of its earlier and new rows, by score and then id.
+        queries = np.concatenate([np.repeat(np.arange(len(group)), self.k), query])
+        scores = np.concatenate([self.scores[group].ravel(), products[query, row].astype(np.int64)])
+        ids = np.concatenate([self.found[group].ravel(), self.ids[rows][row]])
+        order = np.lexsort([ids, ~scores, queries])
+        first = np.searchsorted(queries[order], np.arange(len(group)))
+        best = order[first[:, None] + np.arange(self.k)]
+        self.scores[group], self.found[group] = scores[best], ids[best]
+        full = self.found[group, -1] != np.iinfo(np.int64).max
+        self.worst[group] = np.where(full, self.scores[group, -1], -np.inf)
 
 
 def matrix(vectors: pd.Series, width: int) -> np.ndarray:

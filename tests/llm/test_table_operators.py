@@ -200,8 +200,35 @@ def test_nearest_equals_brute_force(spark):
     assert len(found) == 450
 
 
+@pytest.mark.parametrize("size", [3, 2**20], ids=["as floats", "beyond floats"])
+def test_node_pairs_left_out_change_no_neighbour(monkeypatch, size):
+    monkeypatch.setattr(topk, "LEAF", 8)
+    made, compared = np.random.default_rng(8), []
+    # Tight clusters in different directions, with repeated vectors and thus ties.
+    centres = np.repeat(made.integers(-300, 300, (20, 6)), 40, axis=0)
+    points = (centres + made.integers(-2, 3, centres.shape)) * size
+    ids, queries = made.permutation(len(points)), np.arange(0, len(points), 7)
+    task = topk.Search(points[queries], ids[queries], points, ids, 10)
+    compare = task.compare
+    monkeypatch.setattr(task, "compare", lambda group, rows: (compared.append(len(group) * len(rows)), compare(group, rows)))
+    task.run()
+    scores = points[queries] @ points.T
+    for place, query in enumerate(queries):
+        best = [i for i in np.lexsort([ids, -scores[place]]) if i != query][:10]
+        assert task.found[place].tolist() == ids[best].tolist()
+        assert task.scores[place].tolist() == scores[place, best].tolist()
+    assert sum(compared) < scores.size / 3
+
+
 def test_empty_tables(documents):
     none = documents([(1, "x")]).where("doc_id = 2")
     for operator in (exact.exact_groups, near.near_groups, mixing.mix, mixing.mixed_documents, shards.shuffle_into_shards,
                      scoring.backoff_scores):
         assert operator(none).count() == 0, operator.__name__
+    assert exact.drop_exact_copies(none).count() == near.drop_near_copies(none).count() == 0
+
+
+def test_neighbours_of_empty_tables(spark):
+    some = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "vec_id bigint, vector array<bigint>")
+    none = some.where("vec_id = 0")
+    assert topk.nearest(none, some).count() == topk.nearest(some, none).count() == topk.nearest(none, none).count() == 0
