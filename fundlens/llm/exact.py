@@ -83,7 +83,8 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     """
     rows = staged(docs.select("doc_id", digest(normalised()).cast("string").alias("digest"),
                               F.input_file_name().alias("file")), "texts")
-    members = staged(rows.drop("file").join(first_copies(rows), "digest"), "members")
+    # Both sides are stored tables, so Spark can split the join of a digest with very many rows.
+    members = staged(rows.drop("file").join(staged(first_copies(rows), "first-copies"), "digest"), "members")
 
     # A repeated digest is a hit: all its whole texts must be the same.
     hits = members.where("group_size > 1 and doc_id is not null").select("doc_id", "digest").distinct()
@@ -112,7 +113,7 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     repeated = staged(docs.groupBy(digest.alias("repeated")).count().where("count > 1").select("repeated"), "repeated")
     if repeated.isEmpty():
         return docs
-    again = digest == F.col("repeated")
+    again = digest == repeated["repeated"]
     # Partial minima leave one row of a text in each task before the shuffle.
     chosen = docs.join(repeated, again, "left_semi").groupBy(normalised().alias("whole")).agg(
         F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row"))

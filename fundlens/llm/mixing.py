@@ -162,33 +162,39 @@ def block_of(key: str, blocks: str) -> Column:
     return F.pmod(F.xxhash64(key), F.col(blocks))
 
 
+def drawn(docs: DataFrame, weights: Sequence[float], shards: int, seed: int) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with its size, its source's plan, copies and shards."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("own_source"), word_count().alias("size"),
+                       document_key(seed).alias("key"))
+    planned = rows.join(plan_mix(docs, weights, shards, seed), F.col("own_source").eqNullSafe(F.col("source")))
+    planned = planned.withColumn("block", block_of("key", "blocks"))
+    once_more = F.coalesce((F.col("block") < F.col("last_block")) | (
+        (F.col("block") == F.col("last_block")) & F.array_contains("last_keys", F.col("key"))), F.lit(False))
+    shard = F.expr("""transform(if(copies > 0, sequence(0, copies - 1), cast(array() as array<int>)),
+        pass -> size(filter(bounds, upto -> upto <= pass * blocks + block)))""")
+    return planned.withColumn("copies", F.col("passes") + once_more.cast("int")).withColumn("shards", shard)
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shards: int = SHARDS, seed: int = 17) -> DataFrame:
     """``docs`` with what the mix does to each: its size, source_size, target, copies and shards.
 
-    The new columns begin with ``mix_``. ``mix_copies`` is how often a document is
-    taken, from 0 to 3; ``mix_shards`` has one shard for each copy. Documents without
-    a source are a source of their own, and sizes count words. Empty texts come
-    along in whole passes and add no words. An empty table gives an empty result.
+    The new columns begin with ``mix_`` and replace own columns of their names.
+    ``mix_copies`` is how often a document is taken, from 0 to 3; ``mix_shards`` has
+    one shard for each copy. Documents without a source are a source of their own,
+    and sizes count words. Empty texts come along in whole passes and add no words.
+    An empty table gives an empty result.
     """
-    plan = plan_mix(docs, weights, shards, seed)
-    plan = plan.select(*[F.col(c).alias(f"mix_{c}") for c in plan.columns])
-    joined = docs.withColumn("mix_key", document_key(seed)).join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
-    joined = joined.withColumn("mix_block", block_of("mix_key", "mix_blocks"))
-    once_more = F.coalesce((F.col("mix_block") < F.col("mix_last_block")) | (
-        (F.col("mix_block") == F.col("mix_last_block")) & F.array_contains("mix_last_keys", F.col("mix_key"))), F.lit(False))
-    joined = joined.withColumn("mix_copies", F.col("mix_passes") + once_more.cast("int"))
-    shard = F.expr("""transform(if(mix_copies > 0, sequence(0, mix_copies - 1), cast(array() as array<int>)),
-        pass -> size(filter(mix_bounds, upto -> upto <= pass * mix_blocks + mix_block)))""")
-    return joined.select(*docs.columns, word_count().alias("mix_size"), "mix_source_size", "mix_target", "mix_copies",
-                         shard.alias("mix_shards"))
+    made = ["size", "source_size", "target", "copies", "shards"]
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in {f"mix_{m}" for m in made}]
+    return drawn(docs, weights, shards, seed).select(*own, *[F.col(m).alias(f"mix_{m}") for m in made])
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shards: int = SHARDS,
                     seed: int = 17) -> DataFrame:
     """The mix itself: each document as often as it is taken, by shard, shuffled within it."""
-    drawn = mix(docs, weights, shards, seed).select(*docs.columns, F.posexplode("mix_shards").alias("mix_pass", "mix_shard"))
+    copies = drawn(docs, weights, shards, seed).select("row", F.posexplode("shards").alias("pass", "shard"))
     # A shard may be far larger than a task, so tasks take ranges of its random order.
-    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "mix_pass")
-    return (drawn.withColumn("mix_place", place)
-            .repartitionByRange("mix_shard", "mix_place").sortWithinPartitions("mix_shard", "mix_place")
-            .select(docs.columns))
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "row.doc_id", "pass")
+    return (copies.withColumn("place", place)
+            .repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
+            .select("row.*"))

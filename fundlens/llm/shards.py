@@ -48,14 +48,13 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 23,
                             F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), "key", "salt"), F.lit(buckets)).alias("bucket"),
                             F.struct("row.*", shard_of(F.col("key"), shards + 1, seed).alias("grown_shard")).alias("row"))
     gathered = scattered.groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows"))
-    written = staged(gathered.select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
-                     .select("shard", "bucket", "place", "row.*"), "shards")
+    written = staged(gathered.select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row")), "shards")
 
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = staged(written.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
                     .select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")), "starts")
     return written.join(starts, ["shard", "bucket"]).select(
-        *own, "shard", (F.col("start") + F.col("place")).alias("slot"), "grown_shard")
+        *[F.col("row")[c].alias(c) for c in own], "shard", (F.col("start") + F.col("place")).alias("slot"), "row.grown_shard")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -228,6 +228,54 @@ def test_empty_tables(documents):
     assert exact.drop_exact_copies(none).count() == near.drop_near_copies(none).count() == 0
 
 
+def test_columns_named_like_those_of_an_operator_stay(documents):
+    rows = [(1, "a b", "x"), (2, "a b", "x"), (3, "c d e", None), (4, None, "y")]
+    names = ["bucket", "place", "start", "row", "rows", "key", "salt", "repeated", "gone", "digest", "whole", "block", "bounds",
+             "copies", "shards", "mix_source", "target", "low", "blocks"]
+    docs = documents(rows).withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for operator in (shards.shuffle_into_shards, mixing.mix, mixing.mixed_documents, exact.drop_exact_copies, near.drop_near_copies):
+        found = operator(docs).select(docs.columns).collect()
+        assert found, operator.__name__
+        assert all(r[name] == f"{name}{r.doc_id}" for r in found for name in names), operator.__name__
+
+
+def test_exact_groups_and_shards_equal_plain_code(documents):
+    made = np.random.default_rng(9)
+    texts = {i: " ".join(made.choice(["a", "b", " ", "\t"], made.integers(0, 5))) for i in range(400)}
+    docs = documents(list(texts.items()))
+    whole = {i: re.sub(r"[ \t-\r]+", " ", t) for i, t in texts.items()}
+    groups = {}
+    for i, t in whole.items():
+        groups.setdefault(t, []).append(i)
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact.exact_groups(docs).collect()}
+    assert found == {i: (min(groups[t]), len(groups[t]), i == min(groups[t])) for i, t in whole.items()}
+    kept = exact.drop_exact_copies(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted((min(g), texts[min(g)]) for g in groups.values())
+    placed = shards.shuffle_into_shards(docs, shards=5, bucket_bytes=100).collect()
+    assert {r.doc_id: r.text for r in placed} == texts and len(placed) == len(texts)
+
+
+def plain_targets(sizes, weights):
+    """Targets of a mix, shared out again as long as a source passes three times its size."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    found, rest = {}, sum(sizes.values())
+    while len(found) < len(order):
+        open_ones = [s for s in order if s not in found]
+        share = {s: rest * weight[s] / sum(weight[o] for o in open_ones) for s in open_ones}
+        full = [s for s in open_ones if share[s] > 3 * sizes[s]]
+        found |= {s: 3 * sizes[s] for s in full} if full else share
+        rest -= sum(3 * sizes[s] for s in full)
+    return found
+
+
+def test_mix_targets_equal_repeated_sharing(spark):
+    for sizes in ({"a": 10, "b": 1000, "c": 20, None: 5, "d": 400}, {"a": 1, "b": 1, "c": 10_000}, {"z": 7}):
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+        found = {r.source: r.target for r in mixing.targets(table).collect()}
+        assert found == pytest.approx(plain_targets(sizes, (1, 2, 3)))
+
+
 def test_neighbours_of_empty_tables(spark):
     some = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "vec_id bigint, vector array<bigint>")
     none = some.where("vec_id = 0")
