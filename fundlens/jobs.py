@@ -12,13 +12,14 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.plans import feed, filings, forecast, gains, holdings, ledger, model, prices, quality, reports, restatement, run, workforce
+from fundlens.plans import (adjusted_gap, feed, filings, forecast, gains, holdings, lapse, ledger, model, performance, prices,
+                            quality, reports, restatement, run, workforce)
 from fundlens.session import report_dir, work_dir
 from fundlens.sources import ingest
 from fundlens.sources.tables import read_actual, read_table, table_path
 from fundlens.sources.versions import current_version, new_version, publish
+from fundlens.streaming import alerts, incremental
 from fundlens.streaming import feed as feed_stream
-from fundlens.streaming import incremental
 
 REPORT_START = dt.date(2021, 1, 4)
 REPORT_END = dt.date(2024, 1, 1)
@@ -75,6 +76,26 @@ def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.realised_gains(read_table(spark, data_dir, "investments"), _clean_prices(spark, data_dir))
 
 
+def employee_annual_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.annual_returns(read_table(spark, data_dir, "investments"), _clean_prices(spark, data_dir), VALUATION_DATE)
+
+
+def employee_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses over the weekdays of the standard run, of which the eighth-worst leaves under 1% of days worse."""
+    inv = read_table(spark, data_dir, "investments")
+    return performance.value_at_risk(spark, inv, _clean_prices(spark, data_dir), REPORT_START, VALUATION_DATE)
+
+
+def pricing_error_compensation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.pricing_error_compensation(*_t(spark, data_dir, "investments", "fund_prices"))
+
+
+def saver_lapse_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Who will buy nothing in the last quarter of 2023; the model and its error are published."""
+    return lapse.lapse_forecast(spark, read_table(spark, data_dir, "investments"), dt.date(2023, 10, 1),
+                                out_dir or report_dir(spark, "saver_lapse_forecast"))
+
+
 def fund_flows_by_holder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inv, emp = _t(spark, data_dir, "investments", "employees")
     return ledger.fund_flows_by_holder_profile(inv, emp)
@@ -288,6 +309,10 @@ def pay_gap_returns_latest(spark: SparkSession, data_dir: str) -> DataFrame:
                     "diff_mean_hourly_percent", "diff_median_hourly_percent")
 
 
+def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adjusted_gap.adjusted_pay_gap(spark, read_table(spark, data_dir, "employees"))
+
+
 def pay_gap_by_employer_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.pay_gap_by_employer_size(read_table(spark, data_dir, "pay_gap_returns"))
 
@@ -369,6 +394,13 @@ def streaming_trade_state_counts(spark: SparkSession, data_dir: str) -> DataFram
     return _streamed_ledger(spark, data_dir, "streaming_trade_state_counts").state_counts()
 
 
+def stalled_trade_alerts(spark: SparkSession, data_dir: str, alerts_dir: str | None = None) -> DataFrame:
+    """Trades undecided for over five days, after the feed is drained; ``alerts_dir`` keeps what was read for the next run."""
+    found = alerts.TradeAlerts(spark, alerts_dir or work_dir(spark, "stalled_trade_alerts"))
+    found.run(feed_stream.feed_stream(spark, table_path(data_dir, "trade_updates"))).awaitTermination()
+    return found.stalled()
+
+
 # Report run and checks ------------------------------------------------------------
 
 INPUT_TABLES = ("investments", "fund_prices", "funds", "employees")

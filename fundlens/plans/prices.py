@@ -85,6 +85,14 @@ def price_each_day(prices: DataFrame) -> DataFrame:
         "fund_id", "unit_price", F.explode(F.sequence("price_date", "until", F.expr("interval 1 day"))).alias("price_day"))
 
 
+def price_then(days: DataFrame, prices: DataFrame) -> DataFrame:
+    """Adds to rows with fund_id and trade_date the fund's latest price on or before
+    that day as ``unit_price``, null where there is none."""
+    last = prices.agg(F.max("price_date")).scalar()
+    return (days.withColumn("price_day", F.least("trade_date", last))
+            .join(price_each_day(prices), ["fund_id", "price_day"], "left"))
+
+
 def price_on_or_before(prices: DataFrame, day) -> DataFrame:
     """Per fund, the latest clean price dated on or before ``day``."""
     return (prices.filter(F.col("price_date") <= F.lit(day))
@@ -182,3 +190,16 @@ def duplicate_price_conflicts(fund_prices: DataFrame) -> DataFrame:
                  F.min("unit_value_pounds").alias("min_price"), F.max("unit_value_pounds").alias("max_price"),
                  F.max("id").alias("winning_id"), F.max_by("unit_value_pounds", "id").alias("winning_price"))
             .filter(F.col("__prices") >= 2).drop("__prices"))
+
+
+def corrected_prices(fund_prices: DataFrame) -> DataFrame:
+    """fund_id, priced_on, dealt_price, right_price and until: the prices that a later
+    row of the same date corrected, and the last day that used them (null: no end).
+
+    The lowest id of a fund's date is the price that trades were dealt at, the highest the right one.
+    """
+    row = F.struct("id", "unit_value_pounds")
+    both = usable_prices(fund_prices).groupBy("fund_id", F.col("price_date").alias("priced_on")).agg(
+        F.min(row)["unit_value_pounds"].alias("dealt_price"), F.max(row)["unit_value_pounds"].alias("right_price"))
+    following = F.lead("priced_on").over(Window.partitionBy("fund_id").orderBy("priced_on"))
+    return both.withColumn("until", F.date_sub(following, 1)).where("dealt_price != right_price")
