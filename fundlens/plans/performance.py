@@ -7,7 +7,7 @@ busy account is as small as any other: at most one row per fund and day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ from fundlens.plans.prices import corrected_prices, latest_price, price_on_or_be
 ACCOUNT = ["employee_id", "fund_id"]
 OVERSOLD = -0.000001
 LOWEST_RATE, HIGHEST_RATE = -0.99, 10.0
+BLOCK = 2048  # employees whose losses are worked out together
 
 
 def _days(investments: DataFrame) -> DataFrame:
@@ -118,6 +119,22 @@ def annual_returns(investments: DataFrame, prices: DataFrame, valuation_date) ->
         F.when(F.col("began") <= F.lit(a_year_ago), F.col("rate")).alias("annual_return"))
 
 
+def _block_losses(worst: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The worst losses of one block of employees, from a row per fund with its daily
+    changes and its holders: their places in the block, ids, portfolio and position values."""
+    def losses_of(block: pd.DataFrame) -> pd.DataFrame:
+        losses = np.zeros((BLOCK, len(block["changes"].iloc[0])))
+        staff, totals, seen = np.empty(BLOCK, object), np.zeros(BLOCK), np.zeros(BLOCK, bool)
+        for fund in block.sort_values("fund_id").itertuples():
+            losses[fund.place] -= np.outer(fund.value, fund.changes)
+            staff[fund.place], totals[fund.place], seen[fund.place] = fund.employee_id, fund.portfolio_value, True
+        count = min(worst, losses.shape[1])
+        largest = np.partition(losses[seen], -count, axis=1)[:, -count:]
+        return pd.DataFrame({"employee_id": staff[seen], "portfolio_value": totals[seen],
+                             "value_at_risk": largest.min(axis=1), "expected_shortfall": largest.mean(axis=1)})
+    return losses_of
+
+
 def value_at_risk(spark: SparkSession, investments: DataFrame, prices: DataFrame, start, valuation_date,
                   worst: int = 8) -> DataFrame:
     """Per employee with a priced position: portfolio_value, value_at_risk (the ``worst``-th
@@ -134,20 +151,19 @@ def value_at_risk(spark: SparkSession, investments: DataFrame, prices: DataFrame
     change = F.when(before != 0, F.col("unit_price") / before - 1)
     changes = (weekdays.withColumn("change", F.coalesce(change, F.lit(0.0))).where(F.col("price_date") > F.lit(as_date(start)))
                .groupBy("fund_id").agg(F.array_sort(F.collect_list(F.struct("price_date", "change")))["change"].alias("changes")))
-    closing = price_on_or_before(prices, day)
-    # Positions are dealt by employee while they are narrow. Where the table of changes is small
-    # enough for Spark to broadcast it, the long arrays then never travel.
-    positions = (held_positions(investments, day).join(closing, "fund_id").where("unit_price is not null")
-                 .select("employee_id", "fund_id", (F.col("balance") * F.col("unit_price")).alias("value"))
-                 .repartition("employee_id").join(changes, "fund_id"))
-    held = positions.groupBy("employee_id").agg(
-        exact_sum("value").alias("portfolio_value"),
-        F.array_sort(F.collect_list(F.struct("fund_id", "value", "changes"))).alias("held"))
-    losses = F.expr("""sort_array(aggregate(slice(held, 2, size(held)), transform(held[0].changes, c -> -held[0].value * c),
-        (sums, x) -> zip_with(sums, x.changes, (s, c) -> s - x.value * c)), false)""")
-    return held.select("employee_id", "portfolio_value", F.slice(losses, 1, worst).alias("losses")).select(
-        "employee_id", "portfolio_value", F.element_at("losses", -1).alias("value_at_risk"),
-        F.expr("aggregate(losses, 0D, (s, x) -> s + x) / size(losses)").alias("expected_shortfall"))
+    held = (held_positions(investments, day).join(price_on_or_before(prices, day), "fund_id").where("unit_price is not null")
+            .select("employee_id", "fund_id", (F.col("balance") * F.col("unit_price")).alias("value"))
+            .groupBy("employee_id").agg(exact_sum("value").alias("portfolio_value"),
+                                        F.collect_list(F.struct("fund_id", "value")).alias("held")))
+    # A fund's long row of changes travels once per block of employees, not once per position.
+    # In order of their ids, employees get the same places when a task is repeated.
+    number = held.sortWithinPartitions("employee_id").withColumn("number", F.monotonically_increasing_id())
+    holder = ["place", "employee_id", "portfolio_value", "value"]
+    blocks = (number.select(F.floor(F.col("number") / BLOCK).alias("block"), (F.col("number") % BLOCK).alias("place"),
+                            "employee_id", "portfolio_value", F.inline("held"))
+              .groupBy("block", "fund_id").agg(F.collect_list(F.struct(*holder)).alias("holders")).join(changes, "fund_id"))
+    return blocks.select("block", "fund_id", "changes", *[F.col("holders")[c].alias(c) for c in holder]).groupBy("block").applyInPandas(
+        _block_losses(worst), "employee_id bigint, portfolio_value double, value_at_risk double, expected_shortfall double")
 
 
 def pricing_error_compensation(investments: DataFrame, fund_prices: DataFrame) -> DataFrame:

@@ -69,6 +69,12 @@ def test_value_at_risk_equals_replayed_days(spark, small_dir):
         assert tuple(found[employee])[1:] == pytest.approx((sum(values.values()), losses[7], sum(losses[:8]) / 8))
 
 
+def test_a_funds_changes_are_not_repeated_for_each_position(spark, small_dir):
+    plan = jobs.employee_value_at_risk(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    by_employee = [line for line in plan.splitlines() if "Aggregate [employee_id" in line]
+    assert by_employee and not any("changes" in line for line in by_employee)
+
+
 def test_corrections_reach_later_trades_at_the_same_price(spark):
     px = prices(spark, [(1, "04/01/2021", 1, 1.0), (5, "04/01/2021", 1, 1.5), (5, "04/01/2021", 1, 1.5), (3, "04/01/2021", 1, 9.0),
                         (2, "06/01/2021", 1, 2.0), (6, "06/01/2021", 2, 1.0), (7, "06/01/2021", 2, 2.0)])
