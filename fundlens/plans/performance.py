@@ -24,6 +24,7 @@ from fundlens.plans.prices import corrected_prices, latest_price, price_on_or_be
 ACCOUNT = ["employee_id", "fund_id"]
 OVERSOLD = -0.000001
 LOWEST_RATE, HIGHEST_RATE = -0.99, 10.0
+PAYMENTS = 5000
 BLOCK = 2048  # employees whose losses are worked out together
 
 
@@ -37,54 +38,82 @@ def _days(investments: DataFrame) -> DataFrame:
         exact_sum("signed_units").alias("flow"))
 
 
-def only_rate(years: np.ndarray, money: np.ndarray, low: float = LOWEST_RATE, high: float = HIGHEST_RATE) -> float | None:
-    """The one rate r from ``low`` to ``high`` with sum(money * (1 + r) ** years) = 0; None if there is none, or several.
+def only_rates(counts: np.ndarray, years: np.ndarray, money: np.ndarray, low: float, high: float) -> np.ndarray:
+    """For many lists of payments at once, the one rate r from ``low`` to ``high`` with
+    sum(money * (1 + r) ** years) = 0; NaN if there is none, or several.
 
+    ``years`` and ``money`` hold the lists one after another, ``counts`` their lengths (1 or more).
     Money in and money out both grow with the rate, so their values at the ends of a
     range of rates bound them within it. A range is halved until these bounds show
     that it has no solution, or that the sum only rises or only falls in it.
     """
+    first = np.cumsum(counts) - counts
     paid, taken = np.maximum(money, 0), np.maximum(-money, 0)
-    if not paid.any() or not taken.any():
-        return None
-
-    def at(growth: np.ndarray) -> np.ndarray:
-        return np.exp(np.outer(growth, years)) @ np.column_stack([paid, taken, paid * years, taken * years])
-
+    weights = np.stack([paid, taken, paid * years, taken * years])
+
+    def payments(who: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The payments of these lists, one list after another; where each begins, and its length."""
+        size = counts[who]
+        begin = np.cumsum(size) - size
+        return np.arange(size.sum()) + np.repeat(first[who] - begin, size), begin, size
+
+    who = np.flatnonzero((np.add.reduceat(paid, first) > 0) & (np.add.reduceat(taken, first) > 0))
+    lowest, highest = np.full(len(counts), np.inf), np.full(len(counts), -np.inf)
+    if not len(who):
+        return np.full(len(counts), np.nan)
     ends = np.linspace(np.log1p(low), np.log1p(high), 33)
-    left, right, found = ends[:-1], ends[1:], []
+    # Money in, money out and how fast each grows, for every list at every end.
+    grown = np.exp(np.outer(ends, years))
+    values = np.stack([np.add.reduceat(w * grown, first, axis=1)[:, who] for w in weights])
+    a, b = values[:, :-1].reshape(4, -1), values[:, 1:].reshape(4, -1)
+    left, right, who = np.repeat(ends[:-1], len(who)), np.repeat(ends[1:], len(who)), np.tile(who, 32)
+    found = []
     for _ in range(32):
-        a, b = at(left), at(right)
-        possible = (a[:, 0] <= b[:, 1]) & (a[:, 1] <= b[:, 0])
-        one_way = (a[:, 2] >= b[:, 3]) | (a[:, 3] >= b[:, 2])
-        crosses = (a[:, 0] - a[:, 1]) * (b[:, 0] - b[:, 1]) <= 0
-        found += list(zip(left[possible & one_way & crosses], right[possible & one_way & crosses], strict=True))
-        left, right = left[possible & ~one_way], right[possible & ~one_way]
-        if not len(left):
+        possible = (a[0] <= b[1]) & (a[1] <= b[0])
+        one_way = (a[2] >= b[3]) | (a[3] >= b[2])
+        crosses = (a[0] - a[1]) * (b[0] - b[1]) <= 0
+        hit, unclear = possible & one_way & crosses, possible & ~one_way
+        found.append((who[hit], left[hit], right[hit], (b[0] - b[1] > a[0] - a[1])[hit]))
+        who, left, right, a, b = who[unclear], left[unclear], right[unclear], a[:, unclear], b[:, unclear]
+        if not len(who):
             break
         middle = (left + right) / 2
-        left, right = np.concatenate([left, middle]), np.concatenate([middle, right])
+        rows, begin, size = payments(who)
+        between = np.add.reduceat(weights[:, rows] * np.exp(np.repeat(middle, size) * years[rows]), begin, axis=1)
+        who, left, right = np.tile(who, 2), np.concatenate([left, middle]), np.concatenate([middle, right])
+        a, b = np.hstack([a, between]), np.hstack([between, b])
     # What is left is too narrow to tell apart: the sum touches zero there without crossing it.
-    roots = [*((left + right) / 2)]
-    for a, b in found:
-        rising = np.subtract(*at(np.array([b]))[0, :2]) > np.subtract(*at(np.array([a]))[0, :2])
-        for _ in range(60):
-            middle = (a + b) / 2
-            if (np.subtract(*at(np.array([middle]))[0, :2]) > 0) == rising:
-                b = middle
-            else:
-                a = middle
-        roots.append((a + b) / 2)
-    if not roots or max(roots) - min(roots) > 1e-7:
-        return None
-    return float(np.expm1(roots[0]))
+    touching = who, (left + right) / 2
+    who, left, right, rising = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    rows, begin, size = payments(who)
+    then, amount = years[rows], money[rows]
+    for _ in range(60 if len(who) else 0):
+        middle = (left + right) / 2
+        beyond = (np.add.reduceat(amount * np.exp(np.repeat(middle, size) * then), begin) > 0) == rising
+        left, right = np.where(beyond, left, middle), np.where(beyond, middle, right)
+    for owners, roots in (touching, (who, (left + right) / 2)):
+        np.minimum.at(lowest, owners, roots)
+        np.maximum.at(highest, owners, roots)
+    one = (lowest <= highest) & (highest - lowest <= 1e-7)
+    return np.expm1(np.where(one, lowest, np.nan))
+
+
+def only_rate(years: np.ndarray, money: np.ndarray, low: float = LOWEST_RATE, high: float = HIGHEST_RATE) -> float | None:
+    """``only_rates`` for one list of payments; None if there is no such rate, or several."""
+    rate = only_rates(np.array([len(years)]), years, money, low, high)[0]
+    return None if np.isnan(rate) else float(rate)
 
 
 @F.pandas_udf(DoubleType())
 def _rates(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     for years, money in batches:
-        yield pd.Series([only_rate(np.asarray(y, float), np.asarray(m, float)) for y, m in zip(years, money, strict=True)],
-                        dtype="float64")
+        counts = years.map(len).to_numpy()
+        # Some thousand payments at a time, so that the tried rates of all fit in memory.
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // PAYMENTS)) + 1
+        rates = [only_rates(counts[i], np.concatenate(years.iloc[i].array).astype(float),
+                            np.concatenate(money.iloc[i].array).astype(float), LOWEST_RATE, HIGHEST_RATE)
+                 for i in np.split(np.arange(len(counts)), cuts) if len(i)]
+        yield pd.Series(np.concatenate(rates) if rates else [], dtype="float64").replace(np.nan, None)
 
 
 def annual_returns(investments: DataFrame, prices: DataFrame, valuation_date) -> DataFrame:

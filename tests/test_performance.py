@@ -6,6 +6,7 @@ All trades, prices, staff and updates are made up, except where a test reads the
 import datetime as dt
 import math
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -35,6 +36,20 @@ def test_only_rate(years, money, rate):
     assert found == (None if rate is None else pytest.approx(rate, abs=1e-4))
 
 
+def test_rates_of_many_accounts_are_found_together():
+    made = np.random.default_rng(3)
+    counts = made.integers(2, 40, 5000)
+    years = np.concatenate([np.append(np.sort(made.random(n - 1))[::-1] * 3, 0) for n in counts])
+    rates = made.uniform(-0.5, 2, len(counts))
+    paid = [made.uniform(1, 100, n - 1) for n in counts]
+    starts = np.cumsum(counts) - counts
+    money = np.concatenate([np.append(p, -(p * (1 + r) ** years[i:i + len(p)]).sum()) for p, r, i in zip(paid, rates, starts)])
+    began = time.process_time()
+    found = performance.only_rates(counts, years, money, -0.99, 10.0)
+    assert time.process_time() - began < 5
+    assert found == pytest.approx(rates, abs=1e-6)
+
+
 def test_annual_return_leaves_out_unsound_funds(spark):
     inv = investments(spark, [
         trade(date="2022-12-29", units=100.0), trade(date="2022-12-29", fund=2, units=5.0),  # fund 2 has no price then
