@@ -55,6 +55,12 @@ def _balances(flows: DataFrame, keys: list[str], start, end) -> DataFrame:
     return periods.select(*keys, F.inline("periods")).filter("valid_from <= valid_to")
 
 
+def fund_flows(investments: DataFrame) -> DataFrame:
+    """Net signed units per fund and trade date: all that the daily fund reports need of the ledger."""
+    return settled_flows(investments).groupBy("fund_id", "trade_date").agg(
+        F.sum(F.col("signed_units").cast("decimal(28,10)")).alias("signed_units"))
+
+
 def daily_fund_holdings(investments: DataFrame, start, end, report_end=None) -> DataFrame:
     """Units held per fund on every day of ``[start, end)``, accumulating all
     earlier flows (including those before ``start``); 0 before the first.
@@ -63,7 +69,11 @@ def daily_fund_holdings(investments: DataFrame, start, end, report_end=None) ->
     ``end``), so a slice of a longer report lists the same funds as the
     whole report does.
     """
-    flows = _folded_flows(settled_flows(investments), ["fund_id"], start, end, report_end)
+    return _daily_holdings(settled_flows(investments), start, end, report_end)
+
+
+def _daily_holdings(flows: DataFrame, start, end, report_end=None) -> DataFrame:
+    flows = _folded_flows(flows, ["fund_id"], start, end, report_end)
     days = F.sequence("valid_from", "valid_to", F.expr("interval 1 day"))
     return _balances(flows, ["fund_id"], start, end).select(
         "fund_id", F.explode(days).alias("holding_date"), "units_held")
@@ -316,7 +326,12 @@ def daily_fund_aum(investments: DataFrame, prices: DataFrame, funds: DataFrame,
     """Per fund and day: name, units held, latest price on or before the day
     (looking back before ``start``) and assets under management. ``report_end``
     is as in ``daily_fund_holdings``."""
-    h = daily_fund_holdings(investments, start, end, report_end)
+    return daily_aum_of_flows(settled_flows(investments), prices, funds, start, end, report_end)
+
+
+def daily_aum_of_flows(flows: DataFrame, prices: DataFrame, funds: DataFrame, start, end, report_end=None) -> DataFrame:
+    """``daily_fund_aum`` from ``fund_flows``, or from single settled flows."""
+    h = _daily_holdings(flows, start, end, report_end)
     valued = asof_lookup(h, prices, ["fund_id"], "holding_date", "price_date", ["unit_price"])
     return (valued.join(fund_names(funds), "fund_id", "left")
             .select("fund_id", "holding_date", "fund_name", "units_held", "unit_price",

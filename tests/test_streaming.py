@@ -8,6 +8,9 @@ from fundlens.sources.tables import read_table
 from fundlens.streaming import feed as feed_stream
 from fundlens.streaming import incremental
 
+from builders import funds, investments, trade
+from builders import prices as fund_prices
+
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
@@ -148,3 +151,20 @@ def test_incremental_run_counts_late_trades_and_new_funds(spark, tmp_out):
     incremental.run_day(spark.createDataFrame(first + late, columns), prices, funds, day, store, end)
     held = {r.fund_id: r.units_held for r in incremental.read_store(spark, store).where(f"holding_date = '{day}'").collect()}
     assert held == {1: 15.0, 2: 7.0}
+
+
+def test_runs_that_follow_one_another_read_the_ledger_once(spark, tmp_out):
+    # Made-up ledger of three trades.
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    ledger = investments(spark, [trade(date="2021-03-01"), trade(date="2021-03-02", units=2.0), trade(date="2021-03-03", fund=2)])
+    px = prices.clean_prices(fund_prices(spark, [(1, "01/03/2021", 1, 1.0)]))
+    runs = incremental.resume(spark, ledger.mapInPandas(counted, ledger.schema), px, funds(spark), dt.date(2021, 3, 1),
+                              dt.date(2021, 3, 5), tmp_out + "/store")
+    assert (runs, seen.value) == (4, 3)
+    assert incremental.read_store(spark, tmp_out + "/store").where("holding_date = '2021-03-04' and fund_id = 1").first().aum == 3
