@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundlens.plans import ledger
 
-from builders import funds, investments, trade
+from builders import employees, funds, investments, trade
 
 D = dt.date
 
@@ -117,3 +117,13 @@ def test_stratified_sample_is_repeatable_and_near_fraction(spark):
         n = 5000
         k = a.filter(F.col("fund_id") == f).count()
         assert abs(k - n * 0.05) <= 3 * (n * 0.05) ** 0.5 + 1
+
+
+def test_a_busy_account_meets_the_staff_without_a_sort(spark):
+    trades = investments(spark, [trade(id=1, emp=10), trade(id=1, emp=10), trade(id=2, emp=11)])
+    staff = employees(spark, [(10, "Female", "North", 5, 1, "a"), (10, "Female", "North", 5, 1, "a")])
+    found = ledger.join_trades_employees(trades, staff)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Aggregate")  # repeats are gone before rows get wide
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, 10, "Female", "a", 5), (2, 11, None, None, None)]
