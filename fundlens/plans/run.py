@@ -110,6 +110,13 @@ def run_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end, o
     return _counts(spark, [(n, spark.read.parquet(f"{version}/{n}")) for n in REPORT_NAMES])
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether both hold the same rows, each as often. Every row of either side is read and moved once."""
+    both = one.withColumn("__times", F.lit(1)).unionAll(other.withColumn("__times", F.lit(-1)))
+    columns = [F.col(f"`{c}`") for c in one.columns]
+    return both.groupBy(*columns).agg(F.sum("__times").alias("__times")).where("__times != 0").isEmpty()
+
+
 def _publish_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> dict[str, DataFrame]:
     """Publish the five reports as labelled CSV files and return them as read back.
     A report that reads back other rows than were written stops the run."""
@@ -121,7 +128,7 @@ def _publish_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end,
             labelled = reports.label(df, LABELS[name])
             write_csv(labelled.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in labelled.columns]), f"{version}/{name}")
             read[name] = back = read_csv(spark, f"{version}/{name}", labelled.schema)
-            if labelled.exceptAll(back).limit(1).count() + back.exceptAll(labelled).limit(1).count():
+            if not same_rows(labelled, back):
                 raise ValueError(f"CSV round trip changed rows of {name}")
     finally:
         for df in cached:

@@ -169,3 +169,17 @@ def test_a_session_without_settings_keeps_one_work_folder(spark):
     from fundlens.session import checkpoint_root, work_dir
     assert checkpoint_root(spark) == checkpoint_root(spark)
     assert work_dir(spark, "a").startswith(checkpoint_root(spark)) and work_dir(spark, "a") != work_dir(spark, "a")
+
+
+def test_rows_are_compared_with_their_repeats_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(1, "a, b"), (1, "a, b"), (2, None)], "number bigint, name string")
+    assert run.same_rows(rows.mapInPandas(counted, rows.schema), rows)
+    assert seen.value == 3
+    assert not run.same_rows(rows, rows.distinct()) and not run.same_rows(rows.distinct(), rows)
