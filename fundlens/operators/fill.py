@@ -11,7 +11,9 @@ single task. Here it is done in levels:
 
 Block and day summaries are aggregations (partial, map-side combined), and
 the per-day table has one row per day of the report range, so its single
-window and its broadcast are bounded by the range, not by the data.
+window and its broadcast are bounded by the range, not by the data. Spark sorts
+rows to find the first or last text, so the outer rows of each block are picked
+by their numbers before.
 """
 
 from __future__ import annotations
@@ -22,6 +24,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _outer_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """The first and last row of all that share ``keys``, texts and empty cells.
+
+    Among them are the first and last non-null value of every column. As texts are
+    grouped by and only numbers compared, Spark hashes the rows and need not sort them.
+    """
+    texts = [f.name for f in df.schema if f.name in cols and f.dataType.typeName() == "string"]
+    shared = list(dict.fromkeys([*keys, *order[1:], *texts]))
+    numbers = [c for c in dict.fromkeys([order[0], *cols]) if c not in shared]
+    # Rows without a place come first; they form groups of their own.
+    place = F.coalesce(F.col(order[0]), F.lit(0))
+    ends = df.groupBy(*shared, *[F.col(c).isNull().alias(f"__no_{c}") for c in numbers]).agg(
+        F.struct(*[F.min_by(c, place).alias(c) for c in numbers]).alias("__first"),
+        F.struct(*[F.max_by(c, place).alias(c) for c in numbers]).alias("__last"))
+    return ends.select(*shared, F.inline(F.array("__first", "__last")))
+
+
 def _edges(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], prefix: str):
     """Per group of ``keys``: first and last non-null value of each column in ``order``."""
     aggs = []
@@ -46,13 +65,14 @@ def _carry(df: DataFrame, partition: Sequence[str], order: Sequence[str], cols:
 def fill_gaps(df: DataFrame, day: str, group: str, row_order: Sequence[str], cols: Sequence[str],
               within_block: bool = True) -> DataFrame:
     """Forward- then backward-fill ``cols`` in (day, group, *row_order) order.
+    The first column of ``row_order`` is a number.
 
     ``within_block=False`` skips the in-block window; that is exact when every
     filled column is constant inside a (day, group) block or is null only in
     blocks holding a single row, as in the daily reports.
     """
     row_order, cols = list(row_order), list(cols)
-    blocks = _edges(df, [day, group], row_order, cols, "b_")
+    blocks = _edges(_outer_rows(df, [day, group], row_order, cols), [day, group], row_order, cols, "b_")
 
     # Day edges: the first and last non-null block value in group order.
     day_aggs = []

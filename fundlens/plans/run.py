@@ -119,17 +119,20 @@ def same_rows(one: DataFrame, other: DataFrame) -> bool:
 
 def _publish_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> dict[str, DataFrame]:
     """Publish the five reports as labelled CSV files and return them as read back.
-    A report that reads back other rows than were written stops the run."""
+    A report that reads back other rows than were written stops the run. Each report
+    is persisted while it is sorted, written and compared, so that it is worked out once."""
     cached: list[DataFrame] = []
     built = build_reports(spark, tables, start, end, cached)
     version, read = new_version(spark, out_dir), {}
     try:
         for name, df in built.items():
-            labelled = reports.label(df, LABELS[name])
+            labelled = reports.label(df, LABELS[name]).persist()
+            cached.append(labelled)
             write_csv(labelled.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in labelled.columns]), f"{version}/{name}")
             read[name] = back = read_csv(spark, f"{version}/{name}", labelled.schema)
             if not same_rows(labelled, back):
                 raise ValueError(f"CSV round trip changed rows of {name}")
+            labelled.unpersist()
     finally:
         for df in cached:
             df.unpersist()

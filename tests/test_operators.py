@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from fundlens.operators.fill import fill_gaps
 from fundlens.operators.rank import value_at
 
 
@@ -18,3 +19,19 @@ def test_value_at_a_position_equals_the_sorted_column(spark, made):
         value = ordered[position - 1]
         assert value_at(df, "x", position) == (value, ordered.index(value))
 
+
+def test_gaps_take_the_nearest_value_above_or_else_below(spark):
+    rng = random.Random(5)
+    # Made-up rows: a third of the cells are empty, and so is the first place of some blocks.
+    rows = [(day, group, place, rng.choice([None, "a", "b"]), rng.choice([None, 1.5, 2.5]))
+            for day in range(8) for group in range(3) for place in (None, *range(-2, 3)) if rng.random() < 0.4]
+    rows.sort(key=lambda r: (r[0], r[1], r[2] is not None, r[2] or 0))
+    want = [list(r) for r in rows]
+    for c in (3, 4):
+        for order in (want, want[::-1]):
+            last = None
+            for row in order:
+                row[c] = last = last if row[c] is None else row[c]
+    df = spark.createDataFrame(rows, "day int, block int, place bigint, name string, value double").repartition(5)
+    found = fill_gaps(df, "day", "block", ["place"], ["name", "value"]).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(repr(tuple(r)) for r in want)

@@ -183,3 +183,18 @@ def test_rows_are_compared_with_their_repeats_in_one_pass(spark):
     assert run.same_rows(rows.mapInPandas(counted, rows.schema), rows)
     assert seen.value == 3
     assert not run.same_rows(rows, rows.distinct()) and not run.same_rows(rows.distinct(), rows)
+
+
+def test_a_csv_run_works_out_each_report_once(spark, inputs, tmp_out, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    build = run.build_reports
+    monkeypatch.setattr(run, "build_reports", lambda *args: {
+        name: df.mapInPandas(counted, df.schema) for name, df in build(*args).items()})
+    written = run.export_csv(spark, inputs, D(2021, 3, 1), D(2021, 3, 15), tmp_out).collect()
+    assert seen.value == sum(r.row_count for r in written) > 0
