csv_report_run: count report files while they are compared

Symptom: Each report file was read back twice, first to compare it with the report and then to count its rows and dates.
Evidence: csv_report_run over 300,000 trades read 1,540,661 rows, among them every written row twice.
Fix: The comparison already groups all rows that it reads back, so it now also returns their number and their first and last date. report_csv_export shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 1662 s, shuffle 6.05 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 14.53 -> 9.43 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6257 -> 5554 s, shuffle 27.60 -> 26.57 GB, spill 1.26 -> 1.09 GB, read 87.16 -> 56.57 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 549 -> 738 MB; with hot keys, at 1 GB of input CPU 1795 -> 1419 s, shuffle 5.41 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 8.49 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.dates import as_date
@@ -81,10 +81,13 @@ def build_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end,
     }
 
 
-def _counts(spark: SparkSession, counted: list[tuple[str, DataFrame]]) -> DataFrame:
+def _counts(spark: SparkSession, counted: list[tuple[str, DataFrame | int]]) -> DataFrame:
+    """One row per report with its number of rows, which is counted unless it is known."""
     out = None
-    for name, df in counted:
-        c = df.groupBy().agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+    for name, rows in counted:
+        count = spark.range(1).select(F.lit(rows).cast("bigint").alias("row_count")) if isinstance(rows, int) \
+            else rows.groupBy().agg(F.count("*").alias("row_count"))
+        c = count.select(F.lit(name).alias("report"), "row_count")
         out = c if out is None else out.unionByName(c)
     return out
 
@@ -110,40 +113,47 @@ def run_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end, o
     return _counts(spark, [(n, spark.read.parquet(f"{version}/{n}")) for n in REPORT_NAMES])
 
 
-def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether both hold the same rows, each as often. Every row of either side is read and moved once."""
+def same_rows(one: DataFrame, other: DataFrame, *figures: Column) -> Row | None:
+    """``row_count`` and other ``figures`` of the rows, or None unless both sides hold
+    the same rows, each as often. Every row of either side is read and moved once."""
     both = one.withColumn("__times", F.lit(1)).unionAll(other.withColumn("__times", F.lit(-1)))
     columns = [F.col(f"`{c}`") for c in one.columns]
-    return both.groupBy(*columns).agg(F.sum("__times").alias("__times")).where("__times != 0").isEmpty()
+    rows = both.groupBy(*columns).agg(F.sum("__times").alias("__times"), F.count_if(F.col("__times") < 0).alias("__others"))
+    found = rows.agg(F.count_if(F.col("__times") != 0).alias("__differ"), F.coalesce(F.sum("__others"), F.lit(0)).alias("row_count"),
+                     *figures).first()
+    return None if found["__differ"] else found
 
 
-def _publish_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> dict[str, DataFrame]:
-    """Publish the five reports as labelled CSV files and return them as read back.
-    A report that reads back other rows than were written stops the run. Each report
-    is persisted while it is sorted, written and compared, so that it is worked out once."""
+def _publish_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> dict[str, Row]:
+    """Publish the five reports as labelled CSV files and return the row_count, first_date
+    and last_date that each has as read back. A report that reads back other rows than were
+    written stops the run. Each report is persisted while it is sorted, written and compared,
+    so that it is worked out once; its files are counted while they are compared."""
     cached: list[DataFrame] = []
     built = build_reports(spark, tables, start, end, cached)
-    version, read = new_version(spark, out_dir), {}
+    version, found = new_version(spark, out_dir), {}
     try:
         for name, df in built.items():
             labelled = reports.label(df, LABELS[name]).persist()
             cached.append(labelled)
             write_csv(labelled.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in labelled.columns]), f"{version}/{name}")
-            read[name] = back = read_csv(spark, f"{version}/{name}", labelled.schema)
-            if not same_rows(labelled, back):
+            back = read_csv(spark, f"{version}/{name}", labelled.schema)
+            day = F.col("Date") if "Date" in back.columns else F.lit(None).cast("date")
+            found[name] = same_rows(labelled, back, F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+            if not found[name]:
                 raise ValueError(f"CSV round trip changed rows of {name}")
             labelled.unpersist()
     finally:
         for df in cached:
             df.unpersist()
     publish(spark, version)
-    return read
+    return found
 
 
 def export_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end, out_dir: str) -> DataFrame:
     """Publish the five reports as CSV files in ``out_dir``. Returns one row per
     report with the number of data lines read back."""
-    return _counts(spark, list(_publish_csv(spark, tables, start, end, out_dir).items()))
+    return _counts(spark, [(name, found.row_count) for name, found in _publish_csv(spark, tables, start, end, out_dir).items()])
 
 
 def run_csv_reports(spark: SparkSession, in_dir: str, out_dir: str, start, end,
@@ -159,9 +169,7 @@ def run_csv_reports(spark: SparkSession, in_dir: str, out_dir: str, start, end,
         gap = prices.missing_price_days(prices.clean_prices(tables["fund_prices"]), spark, start, end).orderBy("calendar_day").first()
         if gap:
             raise ValueError(f"no fund has a price for {gap.calendar_day}")
-    summaries = []
-    for name, report in _publish_csv(spark, tables, start, end, out_dir).items():
-        day = F.col("Date") if "Date" in report.columns else F.lit(None).cast("date")
-        summaries.append(report.agg(F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
-                         .select(F.lit(name).alias("report"), "row_count", "first_date", "last_date"))
+    types = {"row_count": "bigint", "first_date": "date", "last_date": "date"}
+    summaries = [spark.range(1).select(F.lit(name).alias("report"), *[F.lit(found[c]).cast(kind).alias(c) for c, kind in types.items()])
+                 for name, found in _publish_csv(spark, tables, start, end, out_dir).items()]
     return reduce(DataFrame.unionByName, summaries)

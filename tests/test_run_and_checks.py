@@ -198,3 +198,25 @@ def test_a_csv_run_works_out_each_report_once(spark, inputs, tmp_out, monkeypatc
         name: df.mapInPandas(counted, df.schema) for name, df in build(*args).items()})
     written = run.export_csv(spark, inputs, D(2021, 3, 1), D(2021, 3, 15), tmp_out).collect()
     assert seen.value == sum(r.row_count for r in written) > 0
+
+
+def test_report_files_are_read_back_once(spark, inputs, tmp_out, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    read = run.read_csv
+    monkeypatch.setattr(run, "read_csv", lambda *args: read(*args).mapInPandas(counted, args[-1]))
+    written = run.export_csv(spark, inputs, D(2021, 3, 1), D(2021, 3, 15), tmp_out).collect()
+    assert seen.value == sum(r.row_count for r in written) > 0
+
+
+def test_compared_rows_are_counted_with_repeats_nulls_and_no_rows(spark):
+    rows = spark.createDataFrame([(3, None), (3, None), (None, "")], "number bigint, name string")
+    found = run.same_rows(rows, rows, F.min("number").alias("least"))
+    assert (found.row_count, found.least) == (3, 3)
+    assert run.same_rows(rows.limit(0), rows.limit(0), F.min("number").alias("least")).row_count == 0
+    assert not run.same_rows(rows, rows.limit(0))
