@@ -89,6 +89,7 @@ class FeedLedger:
             changes = self._read("changes", [change])
             before = self.state(change, changes.select("id")).persist()
             try:
+                before.count()  # two steps read these trades at the same time; if not stored by then, each scans the ledger
                 self._write_totals(before, merge_states(before, changes), change)
             finally:
                 before.unpersist()
@@ -97,13 +98,17 @@ class FeedLedger:
             self._write(self.state(), "snapshots", self._changes("changes")[-1])
 
     def _write_totals(self, before: DataFrame | None, after: DataFrame, change: str) -> None:
-        for table, contributions in (("flows", flow_contributions), ("states", state_contributions)):
-            parts = contributions(after, 1)
-            if before is not None:
-                parts = parts.unionByName(contributions(before, -1))
-            sums = [c for c in ("net_units", "trades") if c in parts.columns]
-            keys = [c for c in parts.columns if c not in sums]
-            self._write(parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]), table, change)
+        """Both totals come from one pass over the trades, summed up to a row per fund and day and per other state."""
+        trades = contributions(after, 1)
+        if before is not None:
+            trades = trades.unionByName(contributions(before, -1))
+        sums = trades.groupBy("state", "fund_id", "trade_date").agg(
+            F.sum("net_units").alias("net_units"), F.sum("trades").alias("trades")).persist()
+        try:
+            self._write(flow_contributions(sums), "flows", change)
+            self._write(state_contributions(sums), "states", change)
+        finally:
+            sums.unpersist()
 
     # Reading --------------------------------------------------------------------
 
@@ -146,19 +151,24 @@ class FeedLedger:
         return w.start()
 
 
-def flow_contributions(state: DataFrame, sign: int) -> DataFrame:
-    """Signed units and trade counts per (fund, trade date) of settled trades."""
-    t = state.withColumn("trade_date", parse_iso("fund_price_on"))
-    t = t.filter((F.col("state") == "completed") & F.col("trade_date").isNotNull()
-                 & F.col("type").isin(*BUY_TYPES, *SELL_TYPES))
+def contributions(state: DataFrame, sign: int) -> DataFrame:
+    """Each trade's state and count, with its fund, date and signed units if it counts in the flows; the others have no date."""
+    day = parse_iso("fund_price_on")
+    flows = (F.col("state") == "completed") & day.isNotNull() & F.col("type").isin(*BUY_TYPES, *SELL_TYPES)
     units = F.coalesce(F.col("fund_units"), F.lit(0.0)).cast("decimal(28,10)")
     signed = F.when(F.col("type").isin(*BUY_TYPES), units).otherwise(-units)
-    return t.select("fund_id", "trade_date", (signed * sign).cast("decimal(28,10)").alias("net_units"),
-                    F.lit(sign).cast("bigint").alias("trades"))
+    return state.select("state", F.when(flows, F.col("fund_id")).alias("fund_id"), F.when(flows, day).alias("trade_date"),
+                        F.when(flows, (signed * sign).cast("decimal(28,10)")).alias("net_units"),
+                        F.lit(sign).cast("bigint").alias("trades"))
 
 
-def state_contributions(state: DataFrame, sign: int) -> DataFrame:
-    return state.select("state", F.lit(sign).cast("bigint").alias("trades"))
+def flow_contributions(sums: DataFrame) -> DataFrame:
+    """Signed units and trade counts per (fund, trade date); all of these trades are in one state."""
+    return sums.where(F.col("trade_date").isNotNull()).select("fund_id", "trade_date", "net_units", "trades")
+
+
+def state_contributions(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("state").agg(F.sum("trades").alias("trades"))
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from fundlens.sources.tables import read_table
 from fundlens.streaming import feed as feed_stream
 from fundlens.streaming import incremental
 
-from builders import funds, investments, trade
+from builders import funds, investments, trade, updates
 from builders import prices as fund_prices
 
 
@@ -103,6 +103,44 @@ def test_a_batch_looks_up_its_own_trades_before_anything_is_merged(spark, small_
     assert plan.count("LeftSemi") == 2 and plan.index("FullOuter") < plan.index("LeftSemi")
 
 
+def test_both_totals_come_from_one_read_of_the_ledger(spark, small_dir, tmp_out, monkeypatch):
+    inv, upd = read_table(spark, small_dir, "investments"), read_table(spark, small_dir, "trade_updates")
+    seen, read = spark.sparkContext.accumulator(0), feed_stream.FeedLedger._read
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def counting(ledger, table, changes):
+        rows = read(ledger, table, changes)
+        return rows.mapInArrow(counted, rows.schema) if table == "snapshots" else rows
+
+    monkeypatch.setattr(feed_stream.FeedLedger, "_read", counting)
+    led, trades = feed_stream.FeedLedger(spark, tmp_out), inv.select("id").distinct().count()
+    led.initialise(inv)
+    assert seen.value == trades
+    led.apply_batch(upd, 0)
+    assert seen.value == 2 * trades
+
+
+def test_totals_of_trades_with_empty_and_odd_fields(spark, tmp_out):
+    # Made-up trades with missing and unknown values.
+    day = dt.date(2021, 1, 4)
+    led = feed_stream.FeedLedger(spark, tmp_out)
+    led.initialise(investments(spark, [
+        trade(1, units=2.0), trade(1, units=2.0), trade(2, units=None), trade(3, fund=None, type="SellInvestment"), trade(4, type="Gift"),
+        trade(5, type=None), trade(6, date="2021-02-30"), trade(7, date=None), trade(8, state=None), trade(9, state="rejected")]))
+    assert set(led.fund_flows().collect()) == {(1, day, 2.0, 2), (None, day, -1.0, 1)}
+    assert set(led.state_counts().collect()) == {("completed", 7), (None, 1), ("rejected", 1)}
+    at = dt.datetime(2021, 1, 6)
+    led.apply_batch(updates(spark, [(1, 1, "rejected", None, None, None, None, None, None, at),
+                                    (2, 3, None, 2, "2021-01-05", None, None, None, None, at),
+                                    (3, 10, "created", None, None, None, None, None, None, at)]), 0)
+    assert set(led.fund_flows().collect()) == {(1, day, 0.0, 1), (2, dt.date(2021, 1, 5), -1.0, 1)}
+    assert set(led.state_counts().collect()) == {("completed", 6), (None, 1), ("rejected", 2), ("created", 1)}
+
+
 def test_late_update_does_not_override_a_newer_one(spark):
     # Made-up ledger row and feed updates.
     inv = spark.createDataFrame([(1, "created", 1, "2021-01-04", "BuyInvestment", 1.0, 100, 10)],
