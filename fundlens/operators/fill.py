@@ -63,16 +63,22 @@ def _carry(df: DataFrame, partition: Sequence[str], order: Sequence[str], cols:
 
 
 def fill_gaps(df: DataFrame, day: str, group: str, row_order: Sequence[str], cols: Sequence[str],
-              within_block: bool = True) -> DataFrame:
+              within_block: bool = True, cached: list[DataFrame] | None = None) -> DataFrame:
     """Forward- then backward-fill ``cols`` in (day, group, *row_order) order.
     The first column of ``row_order`` is a number.
 
     ``within_block=False`` skips the in-block window; that is exact when every
     filled column is constant inside a (day, group) block or is null only in
     blocks holding a single row, as in the daily reports.
+
+    The block summary is used twice. With ``cached`` it is worked out once, right
+    away, and persisted; the caller releases what is added to that list.
     """
     row_order, cols = list(row_order), list(cols)
     blocks = _edges(_outer_rows(df, [day, group], row_order, cols), [day, group], row_order, cols, "b_")
+    if cached is not None:
+        cached.append(blocks.persist())
+        blocks.count()  # both uses start at the same time, and each would work out what isn't stored yet
 
     # Day edges: the first and last non-null block value in group order.
     day_aggs = []

@@ -62,8 +62,8 @@ def build_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end,
                   cached: list[DataFrame] | None = None) -> dict[str, DataFrame]:
     """The five reports as DataFrames (snake_case columns). Fails on an
     empty range or on input tables whose columns differ from the expected.
-    The persisted shared inputs are added to ``cached`` so the caller can
-    release them once the reports are written."""
+    The persisted shared inputs and steps are added to ``cached`` so the caller
+    can release them once the reports are written."""
     start, end = as_date(start), as_date(end)
     if end <= start:
         raise ValueError(f"empty report range: {start} to {end}")
@@ -73,9 +73,9 @@ def build_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end,
     if cached is not None:
         cached.extend([net, clean])
     return {
-        "units_per_fund_per_employee": reports.units_per_fund_per_employee(net, spark, start, end),
+        "units_per_fund_per_employee": reports.units_per_fund_per_employee(net, spark, start, end, cached),
         "unit_price_per_fund_per_day": prices.unit_price_per_fund_per_day(clean, spark, start, end),
-        "aum_per_fund_per_day": reports.aum_per_fund_per_day(net, clean, spark, start, end),
+        "aum_per_fund_per_day": reports.aum_per_fund_per_day(net, clean, spark, start, end, cached),
         "employee_gender_mean_salary": workforce.salary_by_gender(tables["employees"]),
         "industries_employing_gender": workforce.industry_gender_headcount(tables["employees"]),
     }
@@ -101,9 +101,9 @@ def run_reports(spark: SparkSession, tables: dict[str, DataFrame], start, end, o
     """Publish the five reports as Parquet in ``out_dir`` and return one row
     per report with its written row count."""
     cached: list[DataFrame] = []
-    built = build_reports(spark, tables, start, end, cached)
-    version = new_version(spark, out_dir)
     try:
+        built = build_reports(spark, tables, start, end, cached)
+        version = new_version(spark, out_dir)
         for name, df in built.items():
             df.write.parquet(f"{version}/{name}")
     finally:
@@ -130,9 +130,9 @@ def _publish_csv(spark: SparkSession, tables: dict[str, DataFrame], start, end,
     written stops the run. Each report is persisted while it is sorted, written and compared,
     so that it is worked out once; its files are counted while they are compared."""
     cached: list[DataFrame] = []
-    built = build_reports(spark, tables, start, end, cached)
-    version, found = new_version(spark, out_dir), {}
     try:
+        built = build_reports(spark, tables, start, end, cached)
+        version, found = new_version(spark, out_dir), {}
         for name, df in built.items():
             labelled = reports.label(df, LABELS[name]).persist()
             cached.append(labelled)

@@ -35,3 +35,25 @@ def test_gaps_take_the_nearest_value_above_or_else_below(spark):
     df = spark.createDataFrame(rows, "day int, block int, place bigint, name string, value double").repartition(5)
     found = fill_gaps(df, "day", "block", ["place"], ["name", "value"]).collect()
     assert sorted(map(repr, map(tuple, found))) == sorted(repr(tuple(r)) for r in want)
+
+
+def test_stored_summaries_give_the_same_fill_with_fewer_reads(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Made-up rows: names are missing in whole blocks, numbers in blocks of one row; some keys are empty.
+    rows = [(1, None, None, None, None), (2, 1, 5, "a", 1.5), (2, 1, 6, "a", 2.5), (2, 1, 6, "a", 2.5), (2, 2, 5, None, 3.5),
+            (2, 2, 7, None, 4.5), (2, None, 5, "c", 5.5), (3, None, None, None, None), (4, 3, None, "d", 6.5)]
+    df = spark.createDataFrame(rows, "day int, block int, place bigint, name string, value double")
+    cached = []
+    plain = fill_gaps(df, "day", "block", ["place"], ["name", "value"], within_block=False).collect()
+    found = fill_gaps(df.mapInArrow(counted, df.schema), "day", "block", ["place"], ["name", "value"],
+                      within_block=False, cached=cached).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, plain)) and len(found) == len(rows)
+    assert seen.value == 3 * len(rows)  # to sum up the blocks, for complete rows and for rows with gaps
+    for step in cached:
+        step.unpersist()
